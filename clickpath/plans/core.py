@@ -88,3 +88,131 @@ def campaign_revenue_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, visitors, mean length and engaged sessions per campaign."""
     return R.campaign_traffic(sessions_of(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their feed names) stating what
+# the jobs above return.  Written in a different form from the Spark code:
+# one window per visitor, a plain OR join, impressions joined afterwards.
+
+SESSIONS_CTE = """
+ev AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC NULLS LAST) AS rn
+    FROM web_events WHERE event_timestamp IS NOT NULL)
+  WHERE rn = 1),
+seq AS (
+  SELECT *, coalesce(user_id, anonymous_id) AS visitor_id,
+    lag(event_timestamp) OVER (PARTITION BY coalesce(user_id, anonymous_id)
+                               ORDER BY event_timestamp, event_id) AS prev_ts
+  FROM ev),
+tagged AS (
+  SELECT *,
+    date_diff('microsecond', prev_ts, event_timestamp) / 1e6 AS seconds_since_previous,
+    sum(CASE WHEN prev_ts IS NULL OR date_diff('microsecond', prev_ts, event_timestamp) > 1800000000
+             THEN 1 ELSE 0 END)
+      OVER (PARTITION BY visitor_id ORDER BY event_timestamp, event_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS session_number
+  FROM seq),
+agg AS (
+  SELECT visitor_id, session_number, max(user_id) AS user_id,
+    min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,
+    count(*) AS event_count, count(DISTINCT page_url) AS unique_pages_viewed,
+    arg_min({'s': utm_source, 'm': utm_medium, 'c': utm_campaign, 'r': referrer_url,
+             'd': device_type, 'g': geo_country}, {'t': event_timestamp, 'e': event_id}) AS f,
+    arg_max({'s': utm_source, 'm': utm_medium, 'c': utm_campaign}, {'t': event_timestamp, 'e': event_id}) AS l
+  FROM tagged GROUP BY visitor_id, session_number),
+sessions AS (
+  SELECT md5(visitor_id || '-' || session_number::VARCHAR) AS session_id, visitor_id, user_id, session_number,
+    session_start, session_end, date_diff('microsecond', session_start, session_end) / 1e6 AS session_duration_seconds,
+    event_count, unique_pages_viewed,
+    f.s AS first_touch_source, f.m AS first_touch_medium, f.c AS first_touch_campaign, f.r AS landing_page_referrer,
+    l.s AS last_touch_source, l.m AS last_touch_medium, l.c AS last_touch_campaign,
+    f.d AS device_type, f.g AS geo_country,
+    CASE WHEN event_count >= 10 AND date_diff('microsecond', session_start, session_end) > 300000000 THEN 'high'
+         WHEN event_count >= 5 AND date_diff('microsecond', session_start, session_end) > 120000000 THEN 'medium'
+         ELSE 'low' END AS engagement_level
+  FROM agg)
+"""
+
+SESSIONS_SQL = f"WITH {SESSIONS_CTE} SELECT * FROM sessions"
+
+SESSIONIZED_EVENTS_SQL = f"""WITH {SESSIONS_CTE}
+SELECT event_id, visitor_id, event_timestamp, seconds_since_previous, session_number,
+  md5(visitor_id || '-' || session_number::VARCHAR) AS session_id
+FROM tagged"""
+
+JOURNEYS_CTE = SESSIONS_CTE + """,
+conv AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY conversion_id ORDER BY loaded_at DESC NULLS LAST) AS rn
+    FROM conversions)
+  WHERE rn = 1 AND conversion_timestamp IS NOT NULL),
+imp AS (SELECT DISTINCT ON (impression_id) * FROM ad_impressions),
+session_cost AS (
+  SELECT s.session_id, s.visitor_id, count(i.impression_id) AS ad_impressions_count, sum(i.impression_cost) AS ad_cost
+  FROM sessions s LEFT JOIN imp i
+    ON i.anonymous_id = s.visitor_id AND i.impression_timestamp BETWEEN s.session_start AND s.session_end
+  WHERE s.visitor_id IS NOT NULL
+  GROUP BY s.session_id, s.visitor_id),
+touch AS (
+  SELECT c.conversion_id, c.conversion_timestamp, c.conversion_value, s.session_id, s.session_start,
+    s.first_touch_source AS touchpoint_source, s.first_touch_medium AS touchpoint_medium,
+    s.first_touch_campaign AS touchpoint_campaign, s.device_type, s.engagement_level,
+    coalesce(k.ad_impressions_count, 0) AS ad_impressions_count, k.ad_cost AS ad_cost_at_touchpoint
+  FROM conv c
+  JOIN sessions s
+    ON (c.user_id = s.user_id OR c.anonymous_id = s.visitor_id)
+   AND s.session_start <= c.conversion_timestamp
+   AND s.session_start >= c.conversion_timestamp - INTERVAL 90 DAY
+  LEFT JOIN session_cost k ON k.session_id = s.session_id),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY conversion_id ORDER BY session_start, session_id) AS p,
+    count(*) OVER (PARTITION BY conversion_id) AS n,
+    date_diff('microsecond', session_start, conversion_timestamp) / 86400e6 AS d
+  FROM touch),
+journeys AS (
+  SELECT conversion_id, conversion_timestamp, conversion_value, session_id, session_start,
+    touchpoint_source, touchpoint_medium, touchpoint_campaign, device_type, engagement_level,
+    p AS touchpoint_position, n AS total_touchpoints, d AS days_before_conversion,
+    ad_impressions_count, ad_cost_at_touchpoint,
+    CASE WHEN p = 1 THEN conversion_value ELSE 0 END AS first_touch_value,
+    CASE WHEN p = n THEN conversion_value ELSE 0 END AS last_touch_value,
+    conversion_value::DOUBLE / n AS linear_attribution_value,
+    conversion_value::DOUBLE * exp(-0.1 * d) / sum(exp(-0.1 * d)) OVER (PARTITION BY conversion_id) AS time_decay_value,
+    CASE WHEN n = 1 THEN conversion_value::DOUBLE
+         WHEN p = 1 THEN conversion_value::DOUBLE * 0.4
+         WHEN p = n THEN conversion_value::DOUBLE * 0.4
+         ELSE conversion_value::DOUBLE * 0.2 / (n - 2) END AS position_based_value,
+    CASE WHEN p = 1 THEN 'acquisition' WHEN p = n THEN 'conversion' ELSE 'nurture' END AS touchpoint_role
+  FROM ranked)
+"""
+
+JOURNEYS_SQL = f"WITH {JOURNEYS_CTE} SELECT * FROM journeys"
+
+SESSION_AD_COST_SQL = f"WITH {JOURNEYS_CTE} SELECT session_id, visitor_id, ad_impressions_count, ad_cost FROM session_cost"
+
+CONVERSION_SESSION_MATCH_SQL = f"""WITH {JOURNEYS_CTE}
+SELECT c.conversion_id, c.conversion_timestamp, s.session_id, s.session_start
+FROM conv c LEFT JOIN sessions s
+  ON coalesce(c.user_id, c.anonymous_id) = s.visitor_id
+ AND c.conversion_timestamp BETWEEN s.session_start AND s.session_end + INTERVAL 5 MINUTE"""
+
+LINEAR_CAMPAIGN_REVENUE_SQL = f"""WITH {JOURNEYS_CTE}
+SELECT touchpoint_campaign AS campaign_name, sum(linear_attribution_value) AS linear_attribution_revenue
+FROM journeys WHERE touchpoint_campaign IS NOT NULL AND touchpoint_campaign <> ''
+GROUP BY 1"""
+
+CAMPAIGN_REVENUE_BY_MODEL_SQL = f"""WITH {JOURNEYS_CTE}
+SELECT touchpoint_campaign AS campaign_name, touchpoint_source AS source, touchpoint_medium AS medium,
+  sum(first_touch_value)::DOUBLE AS first_touch_revenue, sum(last_touch_value)::DOUBLE AS last_touch_revenue,
+  sum(linear_attribution_value) AS linear_attribution_revenue, sum(time_decay_value) AS time_decay_revenue,
+  sum(position_based_value) AS position_based_revenue
+FROM journeys WHERE touchpoint_campaign IS NOT NULL AND touchpoint_campaign <> ''
+GROUP BY 1, 2, 3"""
+
+CAMPAIGN_TRAFFIC_SQL = f"""WITH {SESSIONS_CTE}
+SELECT first_touch_campaign AS campaign_name, count(*) AS total_sessions,
+  count(DISTINCT visitor_id) AS unique_visitors, avg(session_duration_seconds) AS avg_session_duration,
+  count(*) FILTER (WHERE engagement_level = 'high') AS high_engagement_sessions
+FROM sessions WHERE first_touch_campaign IS NOT NULL GROUP BY 1"""
