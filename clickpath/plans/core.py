@@ -94,12 +94,15 @@ def campaign_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 # the jobs above return.  Written in a different form from the Spark code:
 # one window per visitor, a plain OR join, impressions joined afterwards.
 
-SESSIONS_CTE = """
+# One current row per event: latest loaded_at, then the higher feed priority.
+EVENTS_ONCE_TEMPLATE = """
 ev AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC NULLS LAST) AS rn
-    FROM web_events WHERE event_timestamp IS NOT NULL)
-  WHERE rn = 1),
+  SELECT * EXCLUDE (rn, prio) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC NULLS LAST, prio DESC) AS rn
+    FROM ({source}) WHERE event_timestamp IS NOT NULL)
+  WHERE rn = 1),"""
+
+SESSIONS_FROM_EV = """
 seq AS (
   SELECT *, coalesce(user_id, anonymous_id) AS visitor_id,
     lag(event_timestamp) OVER (PARTITION BY coalesce(user_id, anonymous_id)
@@ -134,6 +137,8 @@ sessions AS (
   FROM agg)
 """
 
+SESSIONS_CTE = EVENTS_ONCE_TEMPLATE.format(source="SELECT *, 0 AS prio FROM web_events") + SESSIONS_FROM_EV
+
 SESSIONS_SQL = f"WITH {SESSIONS_CTE} SELECT * FROM sessions"
 
 SESSIONIZED_EVENTS_SQL = f"""WITH {SESSIONS_CTE}

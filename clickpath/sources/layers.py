@@ -1,7 +1,8 @@
 """Storing pipeline layers as Parquet.
 
-A *layer* is a folder of numbered versions (``v000001``, ``v000002``, ...).
-Spark marks a version complete with its ``_SUCCESS`` file when the write job
+A *layer* is a folder of numbered versions (``v000001``, ``v000002``, ...),
+optionally tagged with the run that wrote them (``v000003-<run>``).  Spark
+marks a version complete with its ``_SUCCESS`` file when the write job
 commits; readers take the newest complete version.  Rewriting a layer adds a
 version, so a rerun or an upsert replaces the visible table without deleting
 anything, and a write cut off half-way is never read: the next attempt takes
@@ -30,27 +31,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
+    """(number, tag, complete) of each version folder, oldest first."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX) and name[1:].isdigit():
+        number, _, tag = name[len(VERSION_PREFIX):].partition("-")
+        if st.isDirectory() and name.startswith(VERSION_PREFIX) and number.isdigit():
             done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            out.append((int(name[1:]), done))
+            out.append((int(number), tag, done))
     return sorted(out)
 
 
-def version_path(root: str, number: int) -> str:
-    return f"{root.rstrip('/')}/{VERSION_PREFIX}{number:06d}"
+def version_path(root: str, number: int, tag: str = "") -> str:
+    suffix = f"-{tag}" if tag else ""
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{number:06d}{suffix}"
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete version of a layer, or None."""
-    done = [n for n, ok in _versions(spark, root) if ok]
-    return version_path(root, done[-1]) if done else None
+def current_version(spark: SparkSession, root: str, tag: str | None = None) -> str | None:
+    """Path of the newest complete version of a layer (of run ``tag`` if
+    given), or None."""
+    done = [(n, t) for n, t, ok in _versions(spark, root) if ok and (tag is None or t == tag)]
+    return version_path(root, *done[-1]) if done else None
 
 
 def laid_out(df: DataFrame, date_col: str | None = None, date_of: str | None = None,
@@ -93,17 +98,17 @@ def store_and_read(df: DataFrame, path: str, date_col: str | None = None, date_o
 
 
 def publish(df: DataFrame, root: str, date_col: str | None = None, date_of: str | None = None,
-            sort_by: tuple[str, ...] = ()) -> str:
+            sort_by: tuple[str, ...] = (), tag: str = "") -> str:
     """Write ``df`` as the next version of the layer at ``root``; return its path."""
     spark = df.sparkSession
-    taken = [n for n, _ in _versions(spark, root)]
-    path = version_path(root, (taken[-1] + 1) if taken else 1)
+    taken = [n for n, _, _ in _versions(spark, root)]
+    path = version_path(root, (taken[-1] + 1) if taken else 1, tag)
     write_parquet(df, path, date_col, date_of, sort_by)
     return path
 
 
-def read_layer(spark: SparkSession, root: str, columns: list[str], schema=None) -> DataFrame:
-    path = current_version(spark, root)
+def read_layer(spark: SparkSession, root: str, columns: list[str], schema=None, tag: str | None = None) -> DataFrame:
+    path = current_version(spark, root, tag)
     if path is None:
         raise FileNotFoundError(f"no complete version under {root}")
     return read_parquet(spark, path, columns, schema)
