@@ -254,3 +254,68 @@ def unattributed(conversions: DataFrame, sessions: DataFrame, lookback_days: int
     return missing.join(known, "conversion_id", "left").select(
         "conversion_id", "conversion_timestamp", "conversion_value", reason.alias("reason")
     )
+
+
+def touchpoints_on_key(conversions: DataFrame, sessions: DataFrame, key: str, lookback_days: int = LOOKBACK_DAYS,
+                       bucket_days: int = LOOKBACK_BUCKET_DAYS) -> DataFrame:
+    """(conversion, session) pairs that share ``key`` with the session started
+    in ``[t - lookback_days, t]``.  Both sides carry ``key``; it is kept once."""
+    span_us = lookback_days * MICROS_PER_DAY
+    bucket_us = bucket_days * MICROS_PER_DAY
+    c_us = epoch_micros("conversion_timestamp")
+    conv = conversions.withColumn(
+        "_bucket",
+        F.explode(F.sequence(F.floor((c_us - F.lit(span_us)) / F.lit(bucket_us)), F.floor(c_us / F.lit(bucket_us)))),
+    )
+    sess = sessions.withColumn("_bucket", F.floor(epoch_micros("session_start") / F.lit(bucket_us)))
+    in_band = (sess["session_start"] <= conv["conversion_timestamp"]) & (
+        (epoch_micros(conv["conversion_timestamp"]) - epoch_micros(sess["session_start"])) <= span_us
+    )
+    return conv.join(sess, [key, "_bucket"]).filter(in_band).drop("_bucket")
+
+
+def build_journeys_by_person(conversions: DataFrame, sessions: DataFrame, impressions: DataFrame,
+                             persons: DataFrame, lookback_days: int = LOOKBACK_DAYS, decay_rate: float = DECAY_RATE,
+                             weights=POSITION_WEIGHTS) -> DataFrame:
+    """Journeys in which a conversion pairs with every session of the same
+    person, so a login no longer splits a journey.
+
+    ``persons`` maps (``id_type``, ``id``) to ``person_id`` for linked ids;
+    an id without links is a person of its own.  A session's node is its
+    visitor as a user id when the session has a user id, else as a cookie; a
+    conversion's node is its user id, else its cookie.
+    """
+    lookup = persons.select(
+        F.struct(F.col("id_type").alias("t"), F.col("id").alias("i")).alias("_node"),
+        F.struct(F.lit("person").alias("t"), F.col("person_id").alias("i")).alias("_linked"),
+    )
+
+    def with_person(df: DataFrame, node) -> DataFrame:
+        keyed = df.withColumn("_node", node).join(lookup, "_node", "left")
+        return keyed.withColumn("_person", F.coalesce("_linked", "_node")).drop("_node", "_linked")
+
+    conv = clean_conversions(conversions).select(
+        "conversion_id", "user_id", "anonymous_id", "conversion_timestamp", "conversion_value"
+    ).filter(F.col("user_id").isNotNull() | F.col("anonymous_id").isNotNull())
+    conv_node = F.when(F.col("user_id").isNotNull(), F.struct(F.lit("user").alias("t"), F.col("user_id").alias("i"))) \
+        .otherwise(F.struct(F.lit("anonymous").alias("t"), F.col("anonymous_id").alias("i")))
+    cost = session_ad_cost(sessions, clean_impressions(impressions))
+    sess = (
+        sessions.filter(F.col("visitor_id").isNotNull())
+        .select(
+            "session_id", "visitor_id", F.col("user_id").alias("_s_user"), "session_start",
+            F.col("first_touch_source").alias("touchpoint_source"),
+            F.col("first_touch_medium").alias("touchpoint_medium"),
+            F.col("first_touch_campaign").alias("touchpoint_campaign"),
+            "device_type", "engagement_level",
+        )
+        .join(cost.drop("visitor_id"), "session_id", "left")
+        .withColumn("ad_impressions_count", F.coalesce(F.col("ad_impressions_count"), F.lit(0)).cast("long"))
+        .withColumnRenamed("ad_cost", "ad_cost_at_touchpoint")
+    )
+    sess_node = F.struct(
+        F.when(F.col("_s_user").isNotNull(), F.lit("user")).otherwise(F.lit("anonymous")).alias("t"),
+        F.col("visitor_id").alias("i"),
+    )
+    pairs = touchpoints_on_key(with_person(conv, conv_node), with_person(sess, sess_node), "_person", lookback_days)
+    return credit(pairs, decay_rate, weights).select(*JOURNEY_COLUMNS)

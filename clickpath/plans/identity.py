@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import identity as I
+from clickpath.operators import journeys as J
+from clickpath.operators import sessions as S
 from clickpath.plans import inputs
 
 
@@ -20,3 +22,12 @@ def identity_link_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person key per linked cookie or user id."""
     return I.identity_stitching(_all_events(spark, data_dir), inputs.conversions(spark, data_dir))
+
+
+def stitched_customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys over persons: each conversion pairs with the sessions of all
+    cookies and user ids linked to it."""
+    persons = identity_stitching(spark, data_dir)
+    sessions = S.build_sessions(inputs.web_events(spark, data_dir))
+    return J.build_journeys_by_person(inputs.conversions(spark, data_dir), sessions,
+                                      inputs.ad_impressions(spark, data_dir), persons)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import journeys as J
+from clickpath.operators import models as M
 from clickpath.operators import paths as P
 from clickpath.operators import sessions as S
 from clickpath.operators import traffic as T
@@ -134,3 +135,27 @@ def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions with no touchpoint, and why."""
     conv = J.clean_conversions(inputs.conversions(spark, data_dir))
     return J.unattributed(conv, sessions_of(spark, data_dir))
+
+
+def markov_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign credit from the removal effect in a Markov chain of paths."""
+    sessions = sessions_of(spark, data_dir)
+    return M.markov_removal_attribution(journeys_of(spark, data_dir, sessions), sessions)
+
+
+def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign credit by Shapley value over campaign coalitions."""
+    return M.shapley_attribution(journeys_of(spark, data_dir))
+
+
+def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Touchpoint credit from learned conversion odds."""
+    sessions = sessions_of(spark, data_dir)
+    return M.data_driven_attribution(journeys_of(spark, data_dir, sessions), sessions)
+
+
+def session_conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion probability of every session from its own features."""
+    sessions = sessions_of(spark, data_dir)
+    matches = J.match_sessions(J.clean_conversions(inputs.conversions(spark, data_dir)), sessions)
+    return M.session_conversion_propensity(sessions, matches)
