@@ -146,7 +146,7 @@ SELECT event_id, visitor_id, event_timestamp, seconds_since_previous, session_nu
   md5(visitor_id || '-' || session_number::VARCHAR) AS session_id
 FROM tagged"""
 
-JOURNEYS_CTE = SESSIONS_CTE + """,
+JOURNEYS_FROM_EV = SESSIONS_FROM_EV + """,
 conv AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY conversion_id ORDER BY loaded_at DESC NULLS LAST) AS rn
@@ -193,6 +193,8 @@ journeys AS (
   FROM ranked)
 """
 
+JOURNEYS_CTE = EVENTS_ONCE_TEMPLATE.format(source="SELECT *, 0 AS prio FROM web_events") + JOURNEYS_FROM_EV
+
 JOURNEYS_SQL = f"WITH {JOURNEYS_CTE} SELECT * FROM journeys"
 
 SESSION_AD_COST_SQL = f"WITH {JOURNEYS_CTE} SELECT session_id, visitor_id, ad_impressions_count, ad_cost FROM session_cost"

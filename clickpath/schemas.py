@@ -157,3 +157,29 @@ JOURNEY_COLUMNS = [
     "position_based_value",
     "touchpoint_role",
 ]
+
+JOURNEYS = T.StructType(
+    [
+        T.StructField("conversion_id", _S),
+        T.StructField("conversion_timestamp", _TS),
+        T.StructField("conversion_value", T.DecimalType(10, 2)),
+        T.StructField("session_id", _S),
+        T.StructField("session_start", _TS),
+        T.StructField("touchpoint_source", _S),
+        T.StructField("touchpoint_medium", _S),
+        T.StructField("touchpoint_campaign", _S),
+        T.StructField("device_type", _S),
+        T.StructField("engagement_level", _S),
+        T.StructField("touchpoint_position", T.LongType()),
+        T.StructField("total_touchpoints", T.LongType()),
+        T.StructField("days_before_conversion", T.DoubleType()),
+        T.StructField("ad_impressions_count", T.LongType()),
+        T.StructField("ad_cost_at_touchpoint", T.DecimalType(20, 4)),
+        T.StructField("first_touch_value", T.DecimalType(10, 2)),
+        T.StructField("last_touch_value", T.DecimalType(10, 2)),
+        T.StructField("linear_attribution_value", T.DoubleType()),
+        T.StructField("time_decay_value", T.DoubleType()),
+        T.StructField("position_based_value", T.DoubleType()),
+        T.StructField("touchpoint_role", _S),
+    ]
+)

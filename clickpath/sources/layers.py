@@ -51,10 +51,13 @@ def version_path(root: str, number: int, tag: str = "") -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{number:06d}{suffix}"
 
 
-def current_version(spark: SparkSession, root: str, tag: str | None = None) -> str | None:
-    """Path of the newest complete version of a layer (of run ``tag`` if
-    given), or None."""
-    done = [(n, t) for n, t, ok in _versions(spark, root) if ok and (tag is None or t == tag)]
+def current_version(spark: SparkSession, root: str, tag: str | None = None,
+                    before: str | None = None) -> str | None:
+    """Path of the newest complete version of a layer, or None.  ``tag``
+    keeps only versions with that tag; ``before`` only versions whose tag
+    sorts before it."""
+    done = [(n, t) for n, t, ok in _versions(spark, root)
+            if ok and (tag is None or t == tag) and (before is None or t < before)]
     return version_path(root, *done[-1]) if done else None
 
 

@@ -7,7 +7,8 @@ from clickpath.session import get_spark
 
 @pytest.fixture(scope="session")
 def spark():
-    return get_spark("local[4]", app="clickpath-tests", shuffle_partitions=4)
+    return get_spark("local[4]", app="clickpath-tests", shuffle_partitions=4,
+                     extra={"spark.driver.memory": "4g"})
 
 
 @pytest.fixture(scope="session")

@@ -31,3 +31,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
     first = streams.stream_sessions(spark, sf001, root=root).collect()
     again = streams.stream_sessions(spark, sf001, root=root).collect()
     assert sorted(map(repr, first)) == sorted(map(repr, again))
+
+
+def test_stream_journeys_match_batch_over_both_deliveries(spark, sf001):
+    assert_same(streams.stream_journey_attribution(spark, sf001), duckdb_frame(sf001, streams.JOURNEYS_OVER_BOTH_SQL))
