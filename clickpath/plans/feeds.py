@@ -142,3 +142,98 @@ def duplicate_order_conversions(spark: SparkSession, data_dir: str) -> DataFrame
 def campaign_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign tag spellings that differ only in case or surrounding space."""
     return Q.campaign_name_variants(S.clean_events(inputs.web_events(spark, data_dir)))
+
+
+# Reference SQL (DuckDB, feeds as views under their names) stating what the
+# feed-check jobs above return.
+
+
+def _audit_sql(table: str) -> str:
+    cols = schemas.LANDING[table]
+    key = schemas.KEYS[table]
+    parts = [
+        f"SELECT 'duplicate_key' AS rule, '{key}' AS column_name, "
+        f"coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT AS violations "
+        f"FROM (SELECT {key}, count(*) AS n FROM {table} WHERE {key} IS NOT NULL GROUP BY 1)"
+    ]
+    parts += [f"SELECT 'not_null', '{c.name}', count(*) FILTER (WHERE {c.name} IS NULL) FROM {table}"
+              for c in cols if c.not_null]
+    parts += [f"SELECT 'too_long', '{c.name}', count(*) FILTER (WHERE length({c.name}) > {c.max_length}) FROM {table}"
+              for c in cols if c.max_length]
+    return "\nUNION ALL ".join(parts)
+
+
+AUDIT_WEB_EVENTS_SQL = _audit_sql("web_events")
+AUDIT_AD_IMPRESSIONS_SQL = _audit_sql("ad_impressions")
+AUDIT_CONVERSIONS_SQL = _audit_sql("conversions")
+
+LATE_ARRIVAL_REPORT_SQL = """WITH e AS (
+  SELECT event_timestamp, date_diff('microsecond', event_timestamp, loaded_at) AS d
+  FROM (SELECT * FROM web_events UNION ALL SELECT * FROM web_events_late)
+  WHERE event_timestamp IS NOT NULL AND loaded_at IS NOT NULL)
+SELECT event_timestamp::DATE AS event_date, count(*) AS row_count, count(*) FILTER (WHERE d > 86400000000) AS late_rows,
+  max(d) / 1e6 AS max_delay_seconds, count(*) FILTER (WHERE d < 0) AS clock_ahead_rows
+FROM e GROUP BY 1"""
+
+LATEST_CONVERSION_PER_ID_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY conversion_id ORDER BY loaded_at DESC NULLS LAST) AS rn
+  FROM conversions WHERE conversion_id IS NOT NULL) WHERE rn = 1"""
+
+CONVERSIONS_DAILY_BY_TYPE_SQL = f"""WITH c AS ({LATEST_CONVERSION_PER_ID_SQL})
+SELECT conversion_timestamp::DATE AS conversion_date, conversion_type, count(*) AS conversions,
+  sum(conversion_value) AS value_total, count(*) FILTER (WHERE conversion_value IS NULL) AS null_values
+FROM c WHERE conversion_timestamp IS NOT NULL GROUP BY 1, 2"""
+
+DUPLICATE_ORDER_CONVERSIONS_SQL = """SELECT order_id, list_sort(list(DISTINCT conversion_id)) AS conversion_ids,
+  count(DISTINCT conversion_id) AS conversion_count
+FROM conversions WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT conversion_id) > 1"""
+
+CAMPAIGN_NAME_VARIANTS_SQL = """WITH ev AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC NULLS LAST) AS rn
+    FROM web_events WHERE event_timestamp IS NOT NULL) WHERE rn = 1),
+t AS (SELECT utm_campaign, lower(regexp_replace(utm_campaign, '^\\s+|\\s+$', '', 'g')) AS canonical
+      FROM ev WHERE utm_campaign IS NOT NULL)
+SELECT canonical, list_sort(list(DISTINCT utm_campaign)) AS variants, count(DISTINCT utm_campaign) AS variant_count,
+  count(*) AS events
+FROM t WHERE canonical <> '' GROUP BY 1"""
+
+QUARANTINE_REASONS_SQL = """WITH r AS (
+  SELECT event_id, loaded_at,
+    CASE WHEN event_id IS NULL THEN 'null_key'
+         WHEN event_timestamp IS NULL THEN 'null_timestamp'
+         WHEN length(event_id) > 50 OR length(anonymous_id) > 50 OR length(user_id) > 50 OR length(session_id) > 50
+           OR length(event_type) > 50 OR length(page_title) > 200 OR length(utm_source) > 100
+           OR length(utm_medium) > 100 OR length(utm_campaign) > 100 OR length(utm_term) > 200
+           OR length(utm_content) > 200 OR length(device_type) > 20 OR length(browser) > 50
+           OR length(operating_system) > 50 OR length(geo_country) > 50 OR length(geo_city) > 100
+           OR length(ip_address) > 45 THEN 'too_long' END AS early
+  FROM web_events)
+SELECT event_id, loaded_at,
+  CASE WHEN early IS NOT NULL THEN early
+       WHEN row_number() OVER (PARTITION BY event_id, early IS NULL ORDER BY loaded_at DESC NULLS LAST) > 1
+         THEN 'duplicate_key' END AS reason
+FROM r"""
+
+APPEND_WEB_EVENTS_BATCH_SQL = """WITH clash AS (
+  SELECT 1 FROM web_events_late b WHERE b.event_id IS NULL OR b.event_timestamp IS NULL
+    OR b.event_id IN (SELECT event_id FROM web_events WHERE event_id IS NOT NULL)
+    OR b.event_id IN (SELECT event_id FROM web_events_late GROUP BY 1 HAVING count(*) > 1))
+SELECT * FROM web_events
+UNION ALL SELECT * FROM web_events_late WHERE NOT EXISTS (SELECT 1 FROM clash)"""
+
+APPEND_WEB_EVENTS_NEW_ONLY_SQL = """SELECT * FROM web_events
+UNION ALL
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC NULLS LAST) AS rn
+  FROM web_events_late
+  WHERE event_id IS NOT NULL AND event_id NOT IN (SELECT event_id FROM web_events WHERE event_id IS NOT NULL))
+WHERE rn = 1"""
+
+UPSERT_WEB_EVENTS_BATCH_SQL = """SELECT * EXCLUDE (rn, prio) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC NULLS LAST, prio DESC) AS rn
+  FROM (SELECT *, 0 AS prio FROM web_events UNION ALL SELECT *, 1 AS prio FROM web_events_late)
+  WHERE event_id IS NOT NULL)
+WHERE rn = 1"""
+
+MATERIALIZE_LAYER_IF_ABSENT_SQL = "SELECT * FROM web_events"

@@ -31,3 +31,13 @@ def stitched_customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = S.build_sessions(inputs.web_events(spark, data_dir))
     return J.build_journeys_by_person(inputs.conversions(spark, data_dir), sessions,
                                       inputs.ad_impressions(spark, data_dir), persons)
+
+
+# Reference SQL (DuckDB) for the cookie-to-user links.
+IDENTITY_LINK_PAIRS_SQL = """WITH l AS (
+  SELECT anonymous_id, user_id, event_id, NULL::VARCHAR AS conversion_id, event_timestamp AS ts FROM web_events
+  UNION ALL SELECT anonymous_id, user_id, event_id, NULL, event_timestamp FROM web_events_late
+  UNION ALL SELECT anonymous_id, user_id, NULL, conversion_id, conversion_timestamp FROM conversions)
+SELECT anonymous_id, user_id, count(DISTINCT event_id) AS events, count(DISTINCT conversion_id) AS conversions,
+  min(ts) AS first_seen
+FROM l WHERE anonymous_id IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2"""
