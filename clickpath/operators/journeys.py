@@ -33,14 +33,25 @@ LOOKBACK_BUCKET_DAYS = 7
 COST = "decimal(20,4)"
 
 
-def clean_conversions(conversions: DataFrame) -> DataFrame:
+CONVERSION_INPUTS = ("conversion_id", "user_id", "anonymous_id", "conversion_timestamp", "conversion_value",
+                     "loaded_at")
+IMPRESSION_INPUTS = ("impression_id", "anonymous_id", "impression_timestamp", "impression_cost")
+
+
+def clean_conversions(conversions: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per conversion_id (latest ``loaded_at``, NULL oldest), rows
-    without a timestamp dropped."""
+    without a timestamp dropped.  ``columns`` limits the columns kept (it
+    must include the key, timestamp and ``loaded_at``)."""
+    if columns is not None:
+        conversions = conversions.select(*columns)
     return latest_per_key(conversions, "conversion_id").filter(F.col("conversion_timestamp").isNotNull())
 
 
-def clean_impressions(impressions: DataFrame) -> DataFrame:
-    """One row per impression_id; repeated ids are exact copies."""
+def clean_impressions(impressions: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per impression_id; repeated ids are exact copies, so
+    ``columns`` may prune the others before de-duplicating."""
+    if columns is not None:
+        impressions = impressions.select(*columns)
     return once_per_key(impressions, "impression_id")
 
 
@@ -179,10 +190,10 @@ def build_journeys(conversions: DataFrame, sessions: DataFrame, impressions: Dat
     impression product is formed.  Spend on a session in k journeys appears k
     times.
     """
-    conv = clean_conversions(conversions).select(
+    conv = clean_conversions(conversions, CONVERSION_INPUTS).select(
         "conversion_id", "user_id", "anonymous_id", "conversion_timestamp", "conversion_value"
     )
-    cost = session_ad_cost(sessions, clean_impressions(impressions))
+    cost = session_ad_cost(sessions, clean_impressions(impressions, IMPRESSION_INPUTS))
     sess = (
         sessions.select(
             "session_id", "visitor_id", "user_id", "session_start",
@@ -294,12 +305,12 @@ def build_journeys_by_person(conversions: DataFrame, sessions: DataFrame, impres
         keyed = df.withColumn("_node", node).join(lookup, "_node", "left")
         return keyed.withColumn("_person", F.coalesce("_linked", "_node")).drop("_node", "_linked")
 
-    conv = clean_conversions(conversions).select(
+    conv = clean_conversions(conversions, CONVERSION_INPUTS).select(
         "conversion_id", "user_id", "anonymous_id", "conversion_timestamp", "conversion_value"
     ).filter(F.col("user_id").isNotNull() | F.col("anonymous_id").isNotNull())
     conv_node = F.when(F.col("user_id").isNotNull(), F.struct(F.lit("user").alias("t"), F.col("user_id").alias("i"))) \
         .otherwise(F.struct(F.lit("anonymous").alias("t"), F.col("anonymous_id").alias("i")))
-    cost = session_ad_cost(sessions, clean_impressions(impressions))
+    cost = session_ad_cost(sessions, clean_impressions(impressions, IMPRESSION_INPUTS))
     sess = (
         sessions.filter(F.col("visitor_id").isNotNull())
         .select(

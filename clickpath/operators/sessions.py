@@ -30,9 +30,21 @@ HIGH = (10, 300)
 MEDIUM = (5, 120)
 
 
-def clean_events(events: DataFrame) -> DataFrame:
+# Event columns a session is built from; the rest are pruned at the scan.
+SESSION_INPUTS = ("event_id", "anonymous_id", "user_id", "event_timestamp", "page_url", "referrer_url",
+                  "utm_source", "utm_medium", "utm_campaign", "device_type", "geo_country", "loaded_at")
+
+
+def clean_events(events: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Drop events without a timestamp, then keep one row per event_id
-    (latest ``loaded_at``, NULL oldest)."""
+    (latest ``loaded_at``, NULL oldest).
+
+    ``columns`` (which must include ``event_id``, ``event_timestamp`` and
+    ``loaded_at``) limits the columns kept, so that the Parquet scan reads
+    only those: picking the latest row carries every kept column.
+    """
+    if columns is not None:
+        events = events.select(*columns)
     return latest_per_key(events.filter(F.col("event_timestamp").isNotNull()), "event_id")
 
 
@@ -157,7 +169,7 @@ def rollup_sessions(tagged: DataFrame, high=HIGH, medium=MEDIUM) -> DataFrame:
 def build_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES, high=HIGH, medium=MEDIUM,
                    bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """The sessions table (19 columns) from raw tracked events."""
-    tagged = sessionize(clean_events(events), gap_minutes, bucket_minutes)
+    tagged = sessionize(clean_events(events, SESSION_INPUTS), gap_minutes, bucket_minutes)
     return rollup_sessions(tagged, high, medium).select(*SESSION_COLUMNS)
 
 
@@ -170,7 +182,7 @@ def build_sessions_event_grain(events: DataFrame, gap_minutes: int = GAP_MINUTES
     First and last touch are taken over the whole session (full window frame),
     and identical result rows are merged.
     """
-    tagged = sessionize(clean_events(events), gap_minutes)
+    tagged = sessionize(clean_events(events, SESSION_INPUTS), gap_minutes)
     order = F.struct("event_timestamp", "event_id")
     # First and last touch over the whole session, as an aggregate joined back
     # rather than a window, so a very long session is combined map-side.

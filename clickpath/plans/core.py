@@ -41,7 +41,9 @@ def build_sessions(spark: SparkSession, data_dir: str, out_path: str | None = No
 
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept event with its visitor, session number and session id."""
-    tagged = S.sessionize(S.clean_events(inputs.web_events(spark, data_dir)))
+    events = S.clean_events(inputs.web_events(spark, data_dir), ("event_id", "user_id", "anonymous_id",
+                                                                   "event_timestamp", "loaded_at"))
+    tagged = S.sessionize(events)
     return tagged.select("event_id", "visitor_id", "event_timestamp", "seconds_since_previous",
                          "session_number", "session_id")
 
@@ -53,7 +55,8 @@ def sessions_event_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_ad_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions and their cost inside each visitor session."""
-    cost = J.session_ad_cost(sessions_of(spark, data_dir), J.clean_impressions(inputs.ad_impressions(spark, data_dir)))
+    imps = J.clean_impressions(inputs.ad_impressions(spark, data_dir), J.IMPRESSION_INPUTS)
+    cost = J.session_ad_cost(sessions_of(spark, data_dir), imps)
     return cost.select("session_id", "visitor_id", "ad_impressions_count", "ad_cost")
 
 
@@ -66,7 +69,8 @@ def build_customer_journeys(spark: SparkSession, data_dir: str, out_path: str |
 
 def conversion_session_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session each conversion happened in, allowing five minutes after its end."""
-    return J.match_sessions(J.clean_conversions(inputs.conversions(spark, data_dir)), sessions_of(spark, data_dir))
+    conv = J.clean_conversions(inputs.conversions(spark, data_dir), J.CONVERSION_INPUTS)
+    return J.match_sessions(conv, sessions_of(spark, data_dir))
 
 
 def build_campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,8 @@ def duplicate_order_conversions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def campaign_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign tag spellings that differ only in case or surrounding space."""
-    return Q.campaign_name_variants(S.clean_events(inputs.web_events(spark, data_dir)))
+    columns = ("event_id", "event_timestamp", "utm_campaign", "loaded_at")
+    return Q.campaign_name_variants(S.clean_events(inputs.web_events(spark, data_dir), columns))
 
 
 # Reference SQL (DuckDB, feeds as views under their names) stating what the

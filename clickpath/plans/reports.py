@@ -65,7 +65,8 @@ def attribution_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_linear_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear credit per product and campaign."""
-    conv = J.clean_conversions(inputs.conversions(spark, data_dir))
+    conv = J.clean_conversions(inputs.conversions(spark, data_dir),
+                               ("conversion_id", "conversion_timestamp", "product_ids", "loaded_at"))
     return P.product_linear_revenue(journeys_of(spark, data_dir), conv)
 
 
@@ -96,28 +97,28 @@ def cohort_conversion_by_first_week(spark: SparkSession, data_dir: str) -> DataF
 
 def top_visitors_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten visitors with the most events."""
-    events = S.clean_events(inputs.web_events(spark, data_dir))
-    tagged = S.sessionize(events)
-    sessions = S.rollup_sessions(tagged)
-    return T.top_visitors_by_events(tagged, sessions)
+    tagged = S.sessionize(S.clean_events(inputs.web_events(spark, data_dir), S.SESSION_INPUTS))
+    return T.top_visitors_by_events(tagged, S.rollup_sessions(tagged))
 
 
 def tracker_session_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions by number of distinct tracker session ids."""
-    tagged = S.sessionize(S.clean_events(inputs.web_events(spark, data_dir)))
+    columns = ("event_id", "user_id", "anonymous_id", "session_id", "event_timestamp", "loaded_at")
+    tagged = S.sessionize(S.clean_events(inputs.web_events(spark, data_dir), columns))
     return T.tracker_session_agreement(tagged)
 
 
 def impressions_outside_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions to site visitors that fall in none of their sessions."""
-    imps = J.clean_impressions(inputs.ad_impressions(spark, data_dir))
+    columns = J.IMPRESSION_INPUTS + ("campaign_id",)
+    imps = J.clean_impressions(inputs.ad_impressions(spark, data_dir), columns)
     return T.impressions_outside_sessions(sessions_of(spark, data_dir), imps)
 
 
 def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed spend against session and journey spend per campaign."""
     sessions = sessions_of(spark, data_dir)
-    imps = J.clean_impressions(inputs.ad_impressions(spark, data_dir))
+    imps = J.clean_impressions(inputs.ad_impressions(spark, data_dir), J.IMPRESSION_INPUTS + ("campaign_id",))
     return T.spend_reconciliation(imps, sessions, journeys_of(spark, data_dir, sessions))
 
 
@@ -133,7 +134,7 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions with no touchpoint, and why."""
-    conv = J.clean_conversions(inputs.conversions(spark, data_dir))
+    conv = J.clean_conversions(inputs.conversions(spark, data_dir), J.CONVERSION_INPUTS)
     return J.unattributed(conv, sessions_of(spark, data_dir))
 
 
@@ -157,7 +158,7 @@ def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion probability of every session from its own features."""
     sessions = sessions_of(spark, data_dir)
-    matches = J.match_sessions(J.clean_conversions(inputs.conversions(spark, data_dir)), sessions)
+    matches = J.match_sessions(J.clean_conversions(inputs.conversions(spark, data_dir), J.CONVERSION_INPUTS), sessions)
     return M.session_conversion_propensity(sessions, matches)
 
 
