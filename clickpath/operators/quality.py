@@ -146,3 +146,30 @@ def campaign_name_variants(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("variant_count"),
         F.sum("_events").cast("long").alias("events"),
     )
+
+
+def billed_ad_spend(impressions: DataFrame) -> DataFrame:
+    """What the platforms bill per campaign, platform and impression date,
+    with impression and click counts.  ``impressions`` must hold one row per
+    impression."""
+    return (
+        impressions.filter(F.col("impression_timestamp").isNotNull())
+        .groupBy("campaign_id", "ad_platform", F.to_date("impression_timestamp").alias("impression_date"))
+        .agg(
+            F.count(F.lit(1)).alias("impressions"),
+            F.count_if(F.col("was_clicked")).alias("clicks"),
+            F.sum("impression_cost").cast("decimal(20,4)").alias("spend"),
+        )
+    )
+
+
+def ad_click_through(impressions: DataFrame) -> DataFrame:
+    """Click-through rate per campaign, platform and ad format, over
+    impressions whose click flag is known.  ``impressions`` must hold one row
+    per impression."""
+    return (
+        impressions.filter(F.col("was_clicked").isNotNull())
+        .groupBy("campaign_id", "ad_platform", "ad_format")
+        .agg(F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("was_clicked")).alias("clicks"))
+        .withColumn("ctr", F.col("clicks") / F.col("impressions"))
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath import schemas
+from clickpath.operators import journeys as J
 from clickpath.operators import landing as L
 from clickpath.operators import quality as Q
 from clickpath.operators import sessions as S
@@ -139,6 +140,18 @@ def duplicate_order_conversions(spark: SparkSession, data_dir: str) -> DataFrame
     return Q.duplicate_order_conversions(inputs.conversions(spark, data_dir))
 
 
+def billed_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed spend, impressions and clicks per campaign, platform and day."""
+    columns = ("impression_id", "campaign_id", "ad_platform", "impression_timestamp", "was_clicked", "impression_cost")
+    return Q.billed_ad_spend(J.clean_impressions(inputs.ad_impressions(spark, data_dir), columns))
+
+
+def ad_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through rate per campaign, platform and ad format."""
+    columns = ("impression_id", "campaign_id", "ad_platform", "ad_format", "was_clicked")
+    return Q.ad_click_through(J.clean_impressions(inputs.ad_impressions(spark, data_dir), columns))
+
+
 def campaign_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign tag spellings that differ only in case or surrounding space."""
     columns = ("event_id", "event_timestamp", "utm_campaign", "loaded_at")
@@ -238,3 +251,13 @@ UPSERT_WEB_EVENTS_BATCH_SQL = """SELECT * EXCLUDE (rn, prio) FROM (
 WHERE rn = 1"""
 
 MATERIALIZE_LAYER_IF_ABSENT_SQL = "SELECT * FROM web_events"
+
+BILLED_AD_SPEND_SQL = """SELECT campaign_id, ad_platform, impression_timestamp::DATE AS impression_date,
+  count(*) AS impressions, count(*) FILTER (WHERE was_clicked) AS clicks, sum(impression_cost) AS spend
+FROM (SELECT DISTINCT ON (impression_id) * FROM ad_impressions)
+WHERE impression_timestamp IS NOT NULL GROUP BY 1, 2, 3"""
+
+AD_CLICK_THROUGH_SQL = """SELECT campaign_id, ad_platform, ad_format, count(*) AS impressions,
+  count(*) FILTER (WHERE was_clicked) AS clicks, (count(*) FILTER (WHERE was_clicked))::DOUBLE / count(*) AS ctr
+FROM (SELECT DISTINCT ON (impression_id) * FROM ad_impressions)
+WHERE was_clicked IS NOT NULL GROUP BY 1, 2, 3"""
