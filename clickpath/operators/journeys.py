@@ -143,24 +143,40 @@ def credit(touches: DataFrame, decay_rate: float = DECAY_RATE, weights=POSITION_
     the zeros first and last touch give to rows they do not credit.  With two
     touchpoints, position-based gives each ``weights[0]`` / ``weights[2]`` and
     the middle share goes to nobody.
+
+    Scale: a conversion whose identity has a great many sessions must not be
+    ranked in one task.  Touchpoints are ranked within (conversion, day of
+    session start); a small per-day summary, windowed per conversion, gives
+    each day's offset, the journey length and the decay-weight total, and is
+    merge-joined back on the same partitioning.
     """
-    journey = Window.partitionBy("conversion_id")
-    ordered = journey.orderBy("session_start", "session_id")
     v = F.col("conversion_value")
     vd = v.cast("double")
     p = F.col("touchpoint_position")
     n = F.col("total_touchpoints")
     zero = F.lit(0).cast("decimal(10,2)")
     first_w, middle_w, last_w = weights
+    in_day = Window.partitionBy("conversion_id", "_day").orderBy("session_start", "session_id")
     staged = (
-        touches.withColumn("touchpoint_position", F.row_number().over(ordered).cast("long"))
-        .withColumn("total_touchpoints", F.count(F.lit(1)).over(journey))
+        touches.withColumn("_day", _day("session_start"))
         .withColumn("days_before_conversion", days_between("session_start", "conversion_timestamp"))
         .withColumn("_w", F.exp(F.lit(-decay_rate) * F.col("days_before_conversion")))
-        .withColumn("_wsum", F.sum("_w").over(journey))
+        .withColumn("_local", F.row_number().over(in_day))
+    )
+    per_conversion = Window.partitionBy("conversion_id")
+    days = (
+        staged.groupBy("conversion_id", "_day")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_wday"))
+        .withColumn("_offset", F.sum("_n").over(per_conversion.orderBy("_day")) - F.col("_n"))
+        .withColumn("total_touchpoints", F.sum("_n").over(per_conversion).cast("long"))
+        .withColumn("_wsum", F.sum("_wday").over(per_conversion))
+        .select("conversion_id", "_day", "_offset", "total_touchpoints", "_wsum")
+    )
+    ranked = staged.join(days, ["conversion_id", "_day"]).withColumn(
+        "touchpoint_position", (F.col("_offset") + F.col("_local")).cast("long")
     )
     return (
-        staged.withColumn("first_touch_value", F.when(p == 1, v).otherwise(zero))
+        ranked.withColumn("first_touch_value", F.when(p == 1, v).otherwise(zero))
         .withColumn("last_touch_value", F.when(p == n, v).otherwise(zero))
         .withColumn("linear_attribution_value", vd / n)
         .withColumn("time_decay_value", vd * F.col("_w") / F.col("_wsum"))
@@ -175,7 +191,7 @@ def credit(touches: DataFrame, decay_rate: float = DECAY_RATE, weights=POSITION_
             "touchpoint_role",
             F.when(p == 1, "acquisition").when(p == n, "conversion").otherwise("nurture"),
         )
-        .drop("_w", "_wsum")
+        .drop("_w", "_wsum", "_day", "_local", "_offset")
     )
 
 

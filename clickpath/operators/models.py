@@ -40,50 +40,39 @@ def _campaign_label(col: str = "touchpoint_campaign"):
     return F.when(c.isNull() | (c == ""), F.lit(NO_CAMPAIGN)).otherwise(c)
 
 
-def journey_paths(journeys: DataFrame) -> DataFrame:
-    """Converting paths: (path array of campaign labels, conversions)."""
-    steps = F.array_sort(F.collect_list(F.struct(F.col("touchpoint_position").alias("p"),
-                                                 _campaign_label().alias("c"))))
-    return (
-        journeys.groupBy("conversion_id")
-        .agg(F.transform(steps, lambda s: s["c"]).alias("path"))
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("converted", F.lit(True))
+def journey_steps(journeys: DataFrame) -> DataFrame:
+    """Converting paths as steps: (path_id, step, label, converted)."""
+    return journeys.select(
+        F.col("conversion_id").alias("path_id"), F.col("touchpoint_position").alias("step"),
+        _campaign_label().alias("label"), F.lit(True).alias("converted"),
     )
 
 
-def visitor_paths(sessions: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Non-converting paths: the campaign sequence of each visitor none of
-    whose sessions is a touchpoint of any conversion."""
+def visitor_steps(sessions: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Non-converting paths as steps: the sessions, in order, of each visitor
+    none of whose sessions is a touchpoint of any conversion."""
     used = journeys.select("session_id").distinct()
-    label = _campaign_label("first_touch_campaign")
-    steps = F.array_sort(F.collect_list(F.struct(F.col("session_number").alias("p"), label.alias("c"))))
     idle = sessions.filter(F.col("visitor_id").isNotNull())
     visitors_used = idle.join(used, "session_id", "left_semi").select("visitor_id").distinct()
-    return (
-        idle.join(visitors_used, "visitor_id", "left_anti")
-        .groupBy("visitor_id")
-        .agg(F.transform(steps, lambda s: s["c"]).alias("path"))
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("converted", F.lit(False))
+    return idle.join(visitors_used, "visitor_id", "left_anti").select(
+        F.col("visitor_id").alias("path_id"), F.col("session_number").alias("step"),
+        _campaign_label("first_touch_campaign").alias("label"), F.lit(False).alias("converted"),
     )
 
 
-def transition_counts(paths: DataFrame) -> DataFrame:
-    """(src, dst, n) over consecutive steps of start + path + end state."""
-    full = paths.select(
-        F.concat(F.array(F.lit(START)), "path",
-                 F.array(F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL)))).alias("s"),
-        "n",
-    )
-    pairs = F.arrays_zip(F.slice("s", 1, F.size("s") - 1).alias("src"), F.slice("s", 2, F.size("s")).alias("dst"))
-    return (
-        full.select(F.explode(pairs).alias("t"), "n")
-        .groupBy(F.col("t.src").alias("src"), F.col("t.dst").alias("dst"))
-        .agg(F.sum("n").alias("n"))
-    )
+def transition_counts(steps: DataFrame) -> DataFrame:
+    """(src, dst, n) over start -> steps -> conversion or null.
+
+    Steps are numbered 1..k per path.  Consecutive steps are paired by an
+    equi-join on (path, step + 1), which is unique on both sides, so no path
+    is ever collected into one task however long it is.
+    """
+    nxt = steps.select(F.col("path_id").alias("_p"), (F.col("step") - 1).alias("_s"), F.col("label").alias("dst"))
+    pairs = steps.join(nxt, (steps["path_id"] == nxt["_p"]) & (steps["step"] == nxt["_s"]), "left")
+    end = F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL))
+    inner = pairs.select(F.col("label").alias("src"), F.coalesce(F.col("dst"), end).alias("dst"))
+    starts = steps.filter(F.col("step") == 1).select(F.lit(START).alias("src"), F.col("label").alias("dst"))
+    return inner.unionByName(starts).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _conversion_probability(states: list[str], counts: dict[tuple[str, str], float], removed: str | None) -> float:
@@ -114,9 +103,8 @@ def markov_removal_attribution(journeys: DataFrame, sessions: DataFrame) -> Data
     """Credit per campaign in proportion to its removal effect: the relative
     drop in conversion probability when the campaign's state is removed."""
     spark = journeys.sparkSession
-    converting = journey_paths(journeys)
-    paths = converting.unionByName(visitor_paths(sessions, journeys))
-    counts = {(r["src"], r["dst"]): float(r["n"]) for r in transition_counts(paths).collect()}
+    steps = journey_steps(journeys).unionByName(visitor_steps(sessions, journeys))
+    counts = {(r["src"], r["dst"]): float(r["n"]) for r in transition_counts(steps).collect()}
     totals = journeys.filter(F.col("touchpoint_position") == 1).agg(
         F.count(F.lit(1)).alias("c"), F.sum(F.col("conversion_value").cast("double")).alias("v")
     ).first()
@@ -141,7 +129,7 @@ def shapley_attribution(journeys: DataFrame) -> DataFrame:
     equally over the distinct campaigns of its journey."""
     sets = (
         journeys.groupBy("conversion_id")
-        .agg(F.array_distinct(F.collect_list(_campaign_label())).alias("campaigns"),
+        .agg(F.array_sort(F.collect_set(_campaign_label())).alias("campaigns"),
              F.first(F.col("conversion_value").cast("double")).alias("value"))
         .groupBy("campaigns")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("value"))

@@ -91,6 +91,10 @@ def sessionize(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_minutes
         )
         .select("_vk", "_vn", "_bucket", "_prev_last", "_base")
     )
+    # The summary grows with the data (one row per visitor-hour).  Spark
+    # broadcasts it only while its measured size is under the broadcast
+    # threshold; beyond that the merge join shuffles only the summary, as the
+    # events are already hash-partitioned on (visitor, bucket) by the window.
     tagged = local.join(summary, ["_vk", "_vn", "_bucket"])
     number = (F.col("_base") + F.col("_local")).cast("long")
     gap = F.coalesce(F.col("_gap"), F.col("_us") - F.col("_prev_last"))

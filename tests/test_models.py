@@ -93,9 +93,9 @@ def test_shapley_matches_coalition_enumeration(spark, sf001):
 
 def test_markov_removal_on_a_tiny_chain(spark):
     # Two converting paths and one that is lost; made-up campaigns.
-    paths = spark.createDataFrame([(["a", "b"], 1, True), (["b"], 1, True), (["a"], 1, False)],
-                                  "path array<string>, n bigint, converted boolean")
-    counts = {(r.src, r.dst): float(r.n) for r in M.transition_counts(paths).collect()}
+    steps = spark.createDataFrame([("p1", 1, "a", True), ("p1", 2, "b", True), ("p2", 1, "b", True),
+                                   ("p3", 1, "a", False)], "path_id string, step bigint, label string, converted boolean")
+    counts = {(r.src, r.dst): float(r.n) for r in M.transition_counts(steps).collect()}
     states = [M.START] + sorted({s for s, _ in counts} - {M.START})
     base = M._conversion_probability(states, counts, None)
     # start->a 2/3, start->b 1/3; a->b 1/2, a->null 1/2; b->conv 1
