@@ -83,7 +83,8 @@ def materialize_layer_if_absent(spark: SparkSession, data_dir: str, out_path: st
     """Store the events at a new target, then ask to store the late batch
     there too: the second request finds the target and changes nothing."""
     path = out_path or scratch_path(spark, "layer")
-    layout = dict(date_col="event_date", date_of="event_timestamp", sort_by=("anonymous_id", "event_timestamp"))
+    visitor = F.coalesce(F.col("user_id"), F.col("anonymous_id"))
+    layout = dict(date_col="event_date", date_of="event_timestamp", sort_by=(visitor, F.col("event_timestamp")))
     layers.materialize(inputs.web_events(spark, data_dir), path, **layout)
     layers.materialize(inputs.web_events_late(spark, data_dir), path, **layout)
     return layers.read_parquet(spark, path, schemas.column_names("web_events"), schemas.struct_type("web_events"))
@@ -261,3 +262,13 @@ AD_CLICK_THROUGH_SQL = """SELECT campaign_id, ad_platform, ad_format, count(*) A
   count(*) FILTER (WHERE was_clicked) AS clicks, (count(*) FILTER (WHERE was_clicked))::DOUBLE / count(*) AS ctr
 FROM (SELECT DISTINCT ON (impression_id) * FROM ad_impressions)
 WHERE was_clicked IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def _landed_sql(table: str) -> str:
+    ts = schemas.TIME_COLUMNS[table]
+    return f"SELECT * FROM {table} WHERE {ts} >= CAST(current_date - INTERVAL 90 DAY AS TIMESTAMP)"
+
+
+LAND_WEB_EVENTS_SQL = _landed_sql("web_events")
+LAND_AD_IMPRESSIONS_SQL = _landed_sql("ad_impressions")
+LAND_CONVERSIONS_SQL = _landed_sql("conversions")

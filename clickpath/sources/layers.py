@@ -62,12 +62,12 @@ def current_version(spark: SparkSession, root: str, tag: str | None = None,
 
 
 def laid_out(df: DataFrame, date_col: str | None = None, date_of: str | None = None,
-             sort_by: tuple[str, ...] = ()) -> DataFrame:
+             sort_by: tuple = ()) -> DataFrame:
     """Arrange rows for a layout partitioned by a date and sorted within files.
 
     Rows are range-partitioned on (date, sort keys), so each task writes a
     contiguous slice: a busy date is split over several tasks and a task
-    touches few date folders.
+    touches few date folders.  Sort keys are column names or expressions.
     """
     if date_col:
         df = df.withColumn(date_col, F.to_date(F.col(date_of)))

@@ -163,3 +163,49 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert schemas
     for schema in schemas:
         assert "user_agent" not in schema and "ip_address" not in schema
+
+
+def test_days_to_conversion_quantiles_within_rank_error(spark, sf001):
+    journeys = duckdb_frame(sf001, core.JOURNEYS_SQL)
+    journeys = journeys[journeys.touchpoint_campaign.notna() & (journeys.touchpoint_campaign != "")]
+    rows = reports.approx_days_to_conversion_quantiles(spark, sf001).collect()
+    assert {r.campaign_name for r in rows} == set(journeys.touchpoint_campaign)
+    for r in rows:
+        vals = sorted(journeys[journeys.touchpoint_campaign == r.campaign_name].days_before_conversion)
+        n = len(vals)
+        assert r.touchpoints == n
+        for q, got in [(0.5, r.p50_days), (0.9, r.p90_days)]:
+            ranks = [i + 1 for i, v in enumerate(vals) if math.isclose(v, got, rel_tol=1e-12, abs_tol=1e-12)]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= math.ceil(0.01 * n)
+
+
+def test_stitched_journeys_match_sql_over_union_find_persons(spark, sf001):
+    links = duckdb_frame(sf001, identity.IDENTITY_LINK_PAIRS_SQL)
+    edges = [(("anonymous", a), ("user", u)) for a, u in zip(links.anonymous_id, links.user_id)]
+    persons = []
+    for comp in _components(edges):
+        users = sorted(i for t, i in comp if t == "user")
+        person = users[0] if users else sorted(i for _, i in comp)[0]
+        persons += [(t, i, person) for t, i in comp]
+    con = duckdb.connect()
+    for name in ("web_events", "ad_impressions", "conversions", "web_events_late"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+    con.execute("CREATE TABLE persons (id_type VARCHAR, id VARCHAR, person_id VARCHAR)")
+    con.executemany("INSERT INTO persons VALUES (?, ?, ?)", persons)
+    stitched_sql = core.JOURNEYS_SQL.replace(
+        """JOIN sessions s
+    ON (c.user_id = s.user_id OR c.anonymous_id = s.visitor_id)""",
+        """JOIN sessions s
+    ON (SELECT coalesce(max('person:' || p.person_id),
+                        CASE WHEN c.user_id IS NOT NULL THEN 'user:' || c.user_id ELSE 'anonymous:' || c.anonymous_id END)
+        FROM persons p WHERE (p.id_type, p.id) = (CASE WHEN c.user_id IS NOT NULL THEN 'user' ELSE 'anonymous' END,
+                                                  coalesce(c.user_id, c.anonymous_id)))
+     = (SELECT coalesce(max('person:' || p.person_id),
+                        CASE WHEN s.user_id IS NOT NULL THEN 'user:' ELSE 'anonymous:' END || s.visitor_id)
+        FROM persons p WHERE (p.id_type, p.id) = (CASE WHEN s.user_id IS NOT NULL THEN 'user' ELSE 'anonymous' END,
+                                                  s.visitor_id))
+    AND s.visitor_id IS NOT NULL""")
+    assert stitched_sql != core.JOURNEYS_SQL
+    from tests.compare import assert_same
+
+    assert_same(identity.stitched_customer_journeys(spark, sf001), con.sql(stitched_sql).df())

@@ -13,9 +13,24 @@ CASES = {
     "append_web_events_new_only": (feeds.append_web_events_new_only, feeds.APPEND_WEB_EVENTS_NEW_ONLY_SQL),
     "upsert_web_events_batch": (feeds.upsert_web_events_batch, feeds.UPSERT_WEB_EVENTS_BATCH_SQL),
     "materialize_layer_if_absent": (feeds.materialize_layer_if_absent, feeds.MATERIALIZE_LAYER_IF_ABSENT_SQL),
+    "land_web_events": (feeds.land_web_events, feeds.LAND_WEB_EVENTS_SQL),
+    "land_ad_impressions": (feeds.land_ad_impressions, feeds.LAND_AD_IMPRESSIONS_SQL),
+    "land_conversions": (feeds.land_conversions, feeds.LAND_CONVERSIONS_SQL),
 }
 
 
+@pytest.mark.parametrize("table", ["web_events", "ad_impressions", "conversions"])
+def test_landing_with_an_earlier_as_of_keeps_the_window(spark, sf001, table):
+    import datetime as dt
+
+    job = {"web_events": feeds.land_web_events, "ad_impressions": feeds.land_ad_impressions,
+           "conversions": feeds.land_conversions}[table]
+    ts = {"web_events": "event_timestamp", "ad_impressions": "impression_timestamp",
+          "conversions": "conversion_timestamp"}[table]
+    sql = f"SELECT * FROM {table} WHERE {ts} >= TIMESTAMP '2026-06-03 00:00:00'"
+    assert_same(job(spark, sf001, as_of=dt.date(2026, 9, 1)), duckdb_frame(sf001, sql))
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, name):
     job, sql = CASES[name]
