@@ -3,10 +3,12 @@
 A touchpoint is a session of the converting identity that started in the
 ``lookback_days`` up to the conversion.  A conversion matches a session when
 its user id equals the session's user id, or its cookie id equals the
-session's visitor id.  The disjunction is planned as two equi-joins whose
-results are disjoint: Spark would otherwise fall back to a nested-loop join.
+session's visitor id.  The disjunction is planned as one equi-join on a
+(kind, id) key that each side carries once per id it has, with the cookie
+match dropped where the user ids match too: Spark would otherwise fall back
+to a nested-loop join.
 
-Scale: both equi-joins also key on a time bucket.  Sessions carry the bucket
+Scale: the equi-join also keys on a time bucket.  Sessions carry the bucket
 of their start; each conversion is repeated once per bucket its look-back
 window overlaps.  A hot identity (one cookie with a third of all sessions) is
 so spread over many join partitions, and the look-back band is checked as a
@@ -103,32 +105,38 @@ def touchpoints(conversions: DataFrame, sessions: DataFrame, lookback_days: int
 
     ``conversions`` needs ``conversion_id``, ``user_id``, ``anonymous_id`` and
     ``conversion_timestamp``; all other columns of both sides are kept.
+
+    The disjunction "same user id or conversion cookie = session visitor" is
+    one equi-join: each side carries up to two keys, ``("u", user id)`` and
+    ``("c", cookie / visitor)``, so sessions shuffle once.  A cookie match is
+    kept only when the user ids do not also match, so no pair is repeated.
     """
     span_us = lookback_days * MICROS_PER_DAY
     bucket_us = bucket_days * MICROS_PER_DAY
     c_us = epoch_micros("conversion_timestamp")
-    conv = conversions.withColumn(
+
+    def keyed(df: DataFrame, user: str, cookie: str) -> DataFrame:
+        keys = F.array(F.struct(F.lit("u").alias("k"), F.col(user).alias("id")),
+                       F.struct(F.lit("c").alias("k"), F.col(cookie).alias("id")))
+        return df.withColumn("_key", F.explode(F.filter(keys, lambda x: x["id"].isNotNull())))
+
+    conv = keyed(conversions, "user_id", "anonymous_id").withColumn(
         "_bucket",
         F.explode(F.sequence(F.floor((c_us - F.lit(span_us)) / F.lit(bucket_us)), F.floor(c_us / F.lit(bucket_us)))),
     ).withColumnRenamed("user_id", "_c_user").withColumnRenamed("anonymous_id", "_c_anon")
-    sess = sessions.withColumn("_sbucket", F.floor(epoch_micros("session_start") / F.lit(bucket_us)))
+    sess = keyed(sessions, "user_id", "visitor_id").withColumn(
+        "_bucket", F.floor(epoch_micros("session_start") / F.lit(bucket_us))
+    )
     # Compare the band in whole microseconds to keep the boundary exact.
     in_band = (sess["session_start"] <= conv["conversion_timestamp"]) & (
         (epoch_micros(conv["conversion_timestamp"]) - epoch_micros(sess["session_start"])) <= span_us
     )
-    by_user = conv.join(
-        sess, (conv["_c_user"] == sess["user_id"]) & (conv["_bucket"] == sess["_sbucket"]) & in_band
-    )
-    by_cookie = conv.join(
-        sess,
-        (conv["_c_anon"] == sess["visitor_id"])
-        & (conv["_bucket"] == sess["_sbucket"])
-        & in_band
-        & ~F.coalesce(conv["_c_user"] == sess["user_id"], F.lit(False)),
+    once = (conv["_key.k"] == "u") | ~F.coalesce(conv["_c_user"] == sess["user_id"], F.lit(False))
+    pairs = conv.join(
+        sess, (conv["_key"] == sess["_key"]) & (conv["_bucket"] == sess["_bucket"]) & in_band & once
     )
     return (
-        by_user.unionByName(by_cookie)
-        .drop("_bucket", "_sbucket")
+        pairs.drop("_key", "_bucket")
         .withColumnRenamed("_c_user", "conversion_user_id")
         .withColumnRenamed("_c_anon", "conversion_anonymous_id")
     )
