@@ -68,12 +68,14 @@ def quarantine_reasons(events: DataFrame) -> DataFrame:
         .when(too_long, "too_long")
     )
     staged = events.withColumn("reason", early)
-    # Rank only the rows that pass the early checks; others keep their reason.
-    by_key = Window.partitionBy("event_id", F.col("reason").isNull()).orderBy(F.desc_nulls_last("loaded_at"))
-    return staged.withColumn(
-        "reason",
-        F.when(F.col("reason").isNull() & (F.row_number().over(by_key) > 1), "duplicate_key").otherwise(F.col("reason")),
+    # Only rows passing the early checks are ranked per event_id (all of them
+    # have a key); rows already failing, NULL keys included, skip the window,
+    # so they never crowd into one partition.
+    by_key = Window.partitionBy("event_id").orderBy(F.desc_nulls_last("loaded_at"))
+    passing = staged.filter(F.col("reason").isNull()).withColumn(
+        "reason", F.when(F.row_number().over(by_key) > 1, F.lit("duplicate_key"))
     )
+    return staged.filter(F.col("reason").isNotNull()).unionByName(passing)
 
 
 def late_arrival_report(events: DataFrame) -> DataFrame:
