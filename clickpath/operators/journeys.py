@@ -165,12 +165,12 @@ def credit(touches: DataFrame, decay_rate: float = DECAY_RATE, weights=POSITION_
     zero = F.lit(0).cast("decimal(10,2)")
     first_w, middle_w, last_w = weights
     in_day = Window.partitionBy("conversion_id", "_day").orderBy("session_start", "session_id")
-    staged = (
-        touches.withColumn("_day", _day("session_start"))
-        .withColumn("days_before_conversion", days_between("session_start", "conversion_timestamp"))
-        .withColumn("_w", F.exp(F.lit(-decay_rate) * F.col("days_before_conversion")))
-        .withColumn("_local", F.row_number().over(in_day))
-    )
+    days_before = days_between("session_start", "conversion_timestamp")
+    staged = touches.withColumns({
+        "_day": _day("session_start"),
+        "days_before_conversion": days_before,
+        "_w": F.exp(F.lit(-decay_rate) * days_before),
+    }).withColumn("_local", F.row_number().over(in_day))
     per_conversion = Window.partitionBy("conversion_id")
     days = (
         staged.groupBy("conversion_id", "_day")
@@ -183,24 +183,16 @@ def credit(touches: DataFrame, decay_rate: float = DECAY_RATE, weights=POSITION_
     ranked = staged.join(days, ["conversion_id", "_day"]).withColumn(
         "touchpoint_position", (F.col("_offset") + F.col("_local")).cast("long")
     )
-    return (
-        ranked.withColumn("first_touch_value", F.when(p == 1, v).otherwise(zero))
-        .withColumn("last_touch_value", F.when(p == n, v).otherwise(zero))
-        .withColumn("linear_attribution_value", vd / n)
-        .withColumn("time_decay_value", vd * F.col("_w") / F.col("_wsum"))
-        .withColumn(
-            "position_based_value",
-            F.when(n == 1, vd)
-            .when(p == 1, vd * first_w)
-            .when(p == n, vd * last_w)
-            .otherwise(vd * middle_w / (n - 2)),
-        )
-        .withColumn(
-            "touchpoint_role",
-            F.when(p == 1, "acquisition").when(p == n, "conversion").otherwise("nurture"),
-        )
-        .drop("_w", "_wsum", "_day", "_local", "_offset")
-    )
+    return ranked.withColumns({
+        "first_touch_value": F.when(p == 1, v).otherwise(zero),
+        "last_touch_value": F.when(p == n, v).otherwise(zero),
+        "linear_attribution_value": vd / n,
+        "time_decay_value": vd * F.col("_w") / F.col("_wsum"),
+        "position_based_value": (
+            F.when(n == 1, vd).when(p == 1, vd * first_w).when(p == n, vd * last_w).otherwise(vd * middle_w / (n - 2))
+        ),
+        "touchpoint_role": F.when(p == 1, "acquisition").when(p == n, "conversion").otherwise("nurture"),
+    }).drop("_w", "_wsum", "_day", "_local", "_offset")
 
 
 def build_journeys(conversions: DataFrame, sessions: DataFrame, impressions: DataFrame,

@@ -60,21 +60,20 @@ def sessionize(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_minutes
     bucket_us = bucket_minutes * MICROS_PER_MINUTE
     if "session_id" in events.columns:
         events = events.withColumnRenamed("session_id", "tracker_session_id")
-    keyed = (
-        events.withColumn("visitor_id", visitor_id())
+    us = epoch_micros("event_timestamp")
+    keyed = events.withColumns({
+        "visitor_id": visitor_id(),
         # A non-NULL pair standing for the visitor, so that the NULL visitor
         # is one group in joins as it is in windows.
-        .withColumn("_vk", F.coalesce(F.col("visitor_id"), F.lit("")))
-        .withColumn("_vn", F.col("visitor_id").isNull())
-        .withColumn("_us", epoch_micros("event_timestamp"))
-        .withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_us)))
-    )
+        "_vk": F.coalesce(visitor_id(), F.lit("")),
+        "_vn": visitor_id().isNull(),
+        "_us": us,
+        "_bucket": F.floor(us / F.lit(bucket_us)),
+    })
     in_bucket = Window.partitionBy("_vk", "_vn", "_bucket").orderBy("event_timestamp", "event_id")
-    local = (
-        keyed.withColumn("_gap", F.col("_us") - F.lag("_us").over(in_bucket))
-        .withColumn("_break", F.when(F.col("_gap") > gap_us, 1).otherwise(0))
+    gap_col = F.col("_us") - F.lag("_us").over(in_bucket)
+    local = keyed.withColumn("_gap", gap_col).withColumn("_break", F.when(F.col("_gap") > gap_us, 1).otherwise(0)) \
         .withColumn("_local", F.sum("_break").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    )
     per_bucket = Window.partitionBy("_vk", "_vn").orderBy("_bucket")
     summary = (
         local.groupBy("_vk", "_vn", "_bucket")
@@ -98,12 +97,11 @@ def sessionize(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_minutes
     tagged = local.join(summary, ["_vk", "_vn", "_bucket"])
     number = (F.col("_base") + F.col("_local")).cast("long")
     gap = F.coalesce(F.col("_gap"), F.col("_us") - F.col("_prev_last"))
-    return (
-        tagged.withColumn("session_number", number)
-        .withColumn("seconds_since_previous", gap / 1e6)
-        .withColumn("session_id", session_key(F.col("visitor_id"), F.col("session_number")))
-        .drop("_vk", "_vn", "_us", "_bucket", "_gap", "_break", "_local", "_prev_last", "_base")
-    )
+    return tagged.withColumns({
+        "session_number": number,
+        "seconds_since_previous": gap / 1e6,
+        "session_id": session_key(F.col("visitor_id"), number),
+    }).drop("_vk", "_vn", "_us", "_bucket", "_gap", "_break", "_local", "_prev_last", "_base")
 
 
 def engagement_level(event_count, duration_us, high=HIGH, medium=MEDIUM):
