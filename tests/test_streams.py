@@ -50,3 +50,13 @@ def test_resumed_run_matches_a_full_run(spark, sf001, tmp_path):
     cols = [c for c in pipeline.REPORT_COLUMNS if c != "report_generated_at"]
     assert [tuple(r) for r in full.report(spark).select(*cols).collect()] == \
         [tuple(r) for r in resumed.report(spark).select(*cols).collect()]
+
+
+@pytest.mark.parametrize("job", [streams.incremental_sessions_with_late_events, streams.stream_sessions])
+def test_sessions_over_both_deliveries_on_odd_rows(spark, odd_untied, job):
+    assert_same(job(spark, odd_untied), duckdb_frame(odd_untied, streams.SESSIONS_OVER_BOTH_SQL))
+
+
+def test_stream_journeys_on_odd_rows(spark, odd_untied):
+    assert_same(streams.stream_journey_attribution(spark, odd_untied),
+                duckdb_frame(odd_untied, streams.JOURNEYS_OVER_BOTH_SQL))
