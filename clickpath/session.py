@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of a shuffle partition after adaptive coalescing.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -38,6 +40,20 @@ def get_spark(master: str | None = None, app: str = "clickpath", shuffle_partiti
     return spark
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
+                           minimum: int = 8) -> int:
+    """Shuffle partitions for a job reading ``input_bytes`` of compressed
+    Parquet: enough that each partition holds about ``target_bytes`` after
+    decompression (taken as three times the file size), so partitions fit in
+    executor memory.  Adaptive execution coalesces small ones at run time,
+    so erring high is cheap and erring low spills."""
+    expanded = 3 * max(int(input_bytes), 0)
+    return max(minimum, -(-expanded // target_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

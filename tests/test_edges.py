@@ -155,3 +155,10 @@ def test_retention_cutoff_and_defaults(spark):
     assert landed.was_clicked is None and landed.loaded_at == dt.datetime(2024, 4, 1)
     shorter = short.drop("k")
     assert conform(shorter, "ad_impressions").collect()[0].was_clicked is False
+
+
+def test_shuffle_partitions_scale_with_input():
+    from clickpath.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 3 * 100 * 1024 ** 4 // (256 * 1024 ** 2)
