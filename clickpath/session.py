@@ -43,15 +43,20 @@ def get_spark(master: str | None = None, app: str = "clickpath", shuffle_partiti
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
-                           minimum: int = 8) -> int:
+                           minimum: int = 8, maximum: int = MAX_SHUFFLE_PARTITIONS) -> int:
     """Shuffle partitions for a job reading ``input_bytes`` of compressed
     Parquet: enough that each partition holds about ``target_bytes`` after
     decompression (taken as three times the file size), so partitions fit in
     executor memory.  Adaptive execution coalesces small ones at run time,
-    so erring high is cheap and erring low spills."""
+    so erring high is cheap and erring low spills.  Capped at ``maximum``:
+    shuffle bookkeeping grows with maps x partitions, and past the cap larger
+    partitions spill to disk instead."""
     expanded = 3 * max(int(input_bytes), 0)
-    return max(minimum, -(-expanded // target_bytes))
+    return min(maximum, max(minimum, -(-expanded // target_bytes)))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -161,4 +161,5 @@ def test_shuffle_partitions_scale_with_input():
     from clickpath.session import shuffle_partitions_for
 
     assert shuffle_partitions_for(0) == 8
-    assert shuffle_partitions_for(100 * 1024 ** 4) == 3 * 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert shuffle_partitions_for(10 * 1024 ** 3) == 120
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 100_000
