@@ -8,7 +8,6 @@ working folder and return the stored table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickpath.operators import journeys as J
 from clickpath.operators import reporting as R
