@@ -78,6 +78,12 @@ def build_campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.build_campaign_roi(journeys_of(spark, data_dir, sessions), sessions)
 
 
+def campaign_roi_by_canonical_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign report with campaign tags folded to one spelling."""
+    sessions = sessions_of(spark, data_dir)
+    return R.build_campaign_roi_canonical(journeys_of(spark, data_dir, sessions), sessions)
+
+
 def linear_campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per campaign under linear attribution."""
     return R.linear_campaign_revenue(journeys_of(spark, data_dir))

@@ -106,3 +106,28 @@ def test_report(golden):
     assert (retarget.acquisition_touchpoints, retarget.nurture_touchpoints, retarget.conversion_touchpoints) == (0, 1, 1)
     assert (spring.acquisition_touchpoints, spring.nurture_touchpoints) == (2, 0)
     assert (retarget.performance_tier, spring.performance_tier) == ("profitable", "excellent")
+
+
+def test_canonical_report_merges_spelling_variants(spark):
+    # campaign tags made up for the test: three spellings of one campaign
+    events = feed(spark, "web_events", [
+        _event("e1", "a1", None, "03-01 10:00:00", "/home", "search", "cpc", "Spring"),
+        _event("e2", "a2", None, "03-01 11:00:00", "/home", "search", "cpc", " spring "),
+        _event("e3", "a3", None, "03-01 12:00:00", "/home", "search", "cpc", "spring"),
+    ])
+    imps = feed(spark, "ad_impressions", [
+        dict(impression_id=f"i{i}", anonymous_id=a, campaign_id="spring",
+             impression_timestamp=f"2024-03-01 {h}:00:00", impression_cost=10)
+        for i, (a, h) in enumerate([("a1", "10"), ("a2", "11"), ("a3", "12")])
+    ])
+    conv = feed(spark, "conversions", [
+        dict(conversion_id=f"c{i}", anonymous_id=a, conversion_timestamp="2024-03-02 00:00:00",
+             conversion_value=100, loaded_at="2024-04-01 00:00:00") for i, a in enumerate(["a1", "a2", "a3"])
+    ])
+    sessions = S.build_sessions(events)
+    journeys = J.build_journeys(conv, sessions, imps)
+    assert len(R.build_campaign_roi(journeys, sessions).collect()) == 3
+    rows = R.build_campaign_roi_canonical(journeys, sessions).collect()
+    assert len(rows) == 1 and rows[0].campaign_name == "spring"
+    assert rows[0].total_conversions == 3 and rows[0].total_sessions == 3
+    assert float(rows[0].total_ad_spend) == 30 and float(rows[0].linear_attribution_revenue) == 300
