@@ -38,6 +38,8 @@ CASES = {
     "campaign_name_variants": (feeds.campaign_name_variants, feeds.CAMPAIGN_NAME_VARIANTS_SQL),
     "quarantine_invalid_web_events": (feeds.quarantine_invalid_web_events, feeds.QUARANTINE_REASONS_SQL),
     "identity_link_pairs": (identity.identity_link_pairs, identity.IDENTITY_LINK_PAIRS_SQL),
+    "identity_stitching": (identity.identity_stitching, identity.IDENTITY_STITCHING_SQL),
+    "stitched_customer_journeys": (identity.stitched_customer_journeys, identity.STITCHED_JOURNEYS_SQL),
     "billed_ad_spend": (feeds.billed_ad_spend, feeds.BILLED_AD_SPEND_SQL),
     "ad_click_through": (feeds.ad_click_through, feeds.AD_CLICK_THROUGH_SQL),
 }
