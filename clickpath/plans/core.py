@@ -232,3 +232,23 @@ SELECT first_touch_campaign AS campaign_name, count(*) AS total_sessions,
   count(DISTINCT visitor_id) AS unique_visitors, avg(session_duration_seconds) AS avg_session_duration,
   count(*) FILTER (WHERE engagement_level = 'high') AS high_engagement_sessions
 FROM sessions WHERE first_touch_campaign IS NOT NULL GROUP BY 1"""
+
+SESSIONS_EVENT_GRAIN_SQL = f"""WITH {SESSIONS_CTE},
+g AS (
+  SELECT visitor_id, session_number, utm_source, utm_medium, utm_campaign, referrer_url, user_id, device_type,
+    geo_country, event_timestamp, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,
+    count(*) AS event_count, count(DISTINCT page_url) AS unique_pages_viewed, max(user_id) AS grouped_user
+  FROM tagged
+  GROUP BY visitor_id, session_number, utm_source, utm_medium, utm_campaign, referrer_url, user_id, device_type,
+    geo_country, event_timestamp)
+SELECT DISTINCT md5(g.visitor_id || '-' || g.session_number::VARCHAR) AS session_id, g.visitor_id,
+  g.grouped_user AS user_id, g.session_number, g.session_start, g.session_end,
+  date_diff('microsecond', g.session_start, g.session_end) / 1e6 AS session_duration_seconds,
+  g.event_count, g.unique_pages_viewed,
+  a.f.s AS first_touch_source, a.f.m AS first_touch_medium, a.f.c AS first_touch_campaign,
+  a.f.r AS landing_page_referrer, a.l.s AS last_touch_source, a.l.m AS last_touch_medium,
+  a.l.c AS last_touch_campaign, a.f.d AS device_type, a.f.g AS geo_country,
+  CASE WHEN g.event_count >= 10 AND date_diff('microsecond', g.session_start, g.session_end) > 300000000 THEN 'high'
+       WHEN g.event_count >= 5 AND date_diff('microsecond', g.session_start, g.session_end) > 120000000 THEN 'medium'
+       ELSE 'low' END AS engagement_level
+FROM g JOIN agg a ON a.visitor_id IS NOT DISTINCT FROM g.visitor_id AND a.session_number = g.session_number"""

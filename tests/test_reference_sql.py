@@ -8,6 +8,7 @@ from tests.compare import assert_same, duckdb_frame
 CASES = {
     "build_sessions": (core.build_sessions, core.SESSIONS_SQL),
     "sessionize_events": (core.sessionize_events, core.SESSIONIZED_EVENTS_SQL),
+    "sessions_event_grain": (core.sessions_event_grain, core.SESSIONS_EVENT_GRAIN_SQL),
     "session_ad_cost": (core.session_ad_cost, core.SESSION_AD_COST_SQL),
     "build_customer_journeys": (core.build_customer_journeys, core.JOURNEYS_SQL),
     "conversion_session_match": (core.conversion_session_match, core.CONVERSION_SESSION_MATCH_SQL),
