@@ -214,7 +214,7 @@ def data_driven_attribution(journeys: DataFrame, sessions: DataFrame) -> DataFra
     data = data.checkpoint()
     model = _logistic_pipeline("label").fit(data)
     p = _prob1()
-    odds = model.transform(data).select("session_id", (p / (1 - p)).alias("_odds"))
+    odds = model.transform(data).select("session_id", (p / F.greatest(1 - p, F.lit(1e-12))).alias("_odds"))
     per_conversion = Window.partitionBy("conversion_id")
     weighted = journeys.join(odds, "session_id", "left").withColumn("_odds", F.coalesce("_odds", F.lit(1.0)))
     return weighted.select(
