@@ -7,7 +7,7 @@ enforced row by row; they are counted here, or used to set bad rows aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath import schemas
@@ -67,15 +67,21 @@ def quarantine_reasons(events: DataFrame) -> DataFrame:
         .when(F.col("event_timestamp").isNull(), "null_timestamp")
         .when(too_long, "too_long")
     )
-    staged = events.withColumn("reason", early)
-    # Only rows passing the early checks are ranked per event_id (all of them
-    # have a key); rows already failing, NULL keys included, skip the window,
-    # so they never crowd into one partition.
-    by_key = Window.partitionBy("event_id").orderBy(F.desc_nulls_last("loaded_at"))
-    passing = staged.filter(F.col("reason").isNull()).withColumn(
-        "reason", F.when(F.row_number().over(by_key) > 1, F.lit("duplicate_key"))
+    # A row id (stable for a given scan of the feed) tells exact copies apart.
+    staged = events.withColumn("reason", early).withColumn("_row", F.monotonically_increasing_id())
+    passing = staged.filter(F.col("reason").isNull())
+    # The kept row per event_id is picked by an aggregate, which combines
+    # map-side, rather than a window: a group of copies holding a large share
+    # of the feed is reduced before the shuffle instead of sorted in one task.
+    kept = (
+        passing.groupBy("event_id")
+        .agg(F.max_by("_row", F.struct("loaded_at", "_row")).alias("_row"))
+        .select("_row", F.lit(True).alias("_kept"))
     )
-    return staged.filter(F.col("reason").isNotNull()).unionByName(passing)
+    marked = passing.join(kept, "_row", "left").withColumn(
+        "reason", F.when(F.col("_kept").isNull(), F.lit("duplicate_key"))
+    ).drop("_kept")
+    return staged.filter(F.col("reason").isNotNull()).unionByName(marked).drop("_row")
 
 
 def late_arrival_report(events: DataFrame) -> DataFrame:

@@ -78,3 +78,18 @@ def test_upsert_again_changes_nothing(spark, sf001, tmp_path):
     second = L.upsert_batch(batch, root)
     assert second.inserted_keys == 0
     assert sorted(map(repr, layers.read_layer(spark, root, inputs.web_events(spark, sf001).columns).collect())) == once
+
+
+def test_quarantine_laws_on_odd_rows(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    odd = os.path.join(data_root, "odd")
+    checked = feeds.quarantine_invalid_web_events(spark, odd)
+    events = inputs.web_events(spark, odd)
+    assert checked.count() == events.count()
+    kept = checked.filter(F.col("reason").isNull()).groupBy("event_id").count()
+    assert kept.filter("count > 1").count() == 0
+    passing = checked.filter(F.col("reason").isNull() | (F.col("reason") == "duplicate_key"))
+    assert kept.count() == passing.select("event_id").distinct().count()
