@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import identity as I
 from clickpath.operators import journeys as J
+from clickpath.operators import reporting as R
 from clickpath.operators import sessions as S
 from clickpath.plans import inputs
 from clickpath.plans.core import JOURNEYS_CTE
@@ -34,6 +35,16 @@ def stitched_customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
                                       inputs.ad_impressions(spark, data_dir), persons)
 
 
+def stitched_campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign report over stitched journeys: compared with the plain
+    report, it shows how credit moves once logins no longer split visits."""
+    persons = identity_stitching(spark, data_dir)
+    sessions = S.build_sessions(inputs.web_events(spark, data_dir))
+    journeys = J.build_journeys_by_person(inputs.conversions(spark, data_dir), sessions,
+                                          inputs.ad_impressions(spark, data_dir), persons)
+    return R.build_campaign_roi(journeys, sessions)
+
+
 # Reference SQL (DuckDB) for the cookie-to-user links.
 IDENTITY_LINK_PAIRS_SQL = """WITH l AS (
   SELECT anonymous_id, user_id, event_id, NULL::VARCHAR AS conversion_id, event_timestamp AS ts FROM web_events

@@ -131,3 +131,25 @@ def test_canonical_report_merges_spelling_variants(spark):
     assert len(rows) == 1 and rows[0].campaign_name == "spring"
     assert rows[0].total_conversions == 3 and rows[0].total_sessions == 3
     assert float(rows[0].total_ad_spend) == 30 and float(rows[0].linear_attribution_revenue) == 300
+
+
+def test_stitching_changes_nothing_when_every_linked_cookie_already_matches(spark, golden):
+    from pyspark.sql import functions as F
+
+    from clickpath.operators import identity as I
+
+    events, sessions, journeys = golden
+    conv = feed(spark, "conversions", [
+        dict(conversion_id="c1", user_id="u1", anonymous_id="a1", conversion_timestamp="2024-03-11 10:00:00",
+             conversion_value=100, loaded_at="2024-04-01 00:00:00"),
+        dict(conversion_id="c2", anonymous_id="a2", conversion_timestamp="2024-03-03 12:00:00",
+             conversion_value=50, loaded_at="2024-04-01 00:00:00"),
+    ])
+    imps = feed(spark, "ad_impressions", [])
+    persons = I.identity_stitching(events, conv)
+    assert {(r.id_type, r.id, r.person_id) for r in persons.collect()} == {("anonymous", "a1", "u1"), ("user", "u1", "u1")}
+    plain = J.build_journeys(conv, sessions, imps)
+    stitched = J.build_journeys_by_person(conv, sessions, imps, persons)
+    cols = ["conversion_id", "session_id", "touchpoint_position", "linear_attribution_value"]
+    assert sorted(map(tuple, plain.select(*cols).collect())) == sorted(map(tuple, stitched.select(*cols).collect()))
+    assert stitched.filter(F.col("conversion_id") == "c1").count() == 3
