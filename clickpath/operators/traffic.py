@@ -232,3 +232,27 @@ def session_duration_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> D
         )
         .select("campaign_name", "sessions", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p90_seconds"))
     )
+
+
+def daily_spend_pacing(impressions: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Per campaign and day: what the platforms billed for impressions shown
+    that day beside the linear revenue credited to the campaign by
+    conversions of that day.  ``impressions`` must hold one row per
+    impression; campaign texts compare exactly, NULL and empty are left out."""
+    billed = (
+        impressions.filter(_named("campaign_id") & F.col("impression_timestamp").isNotNull())
+        .groupBy(F.col("campaign_id").alias("campaign_name"), F.to_date("impression_timestamp").alias("day"))
+        .agg(F.sum(F.col("impression_cost").cast("double")).alias("billed_spend"),
+             F.count(F.lit(1)).alias("impressions"))
+    )
+    credited = (
+        journeys.filter(_named("touchpoint_campaign"))
+        .groupBy(F.col("touchpoint_campaign").alias("campaign_name"), F.to_date("conversion_timestamp").alias("day"))
+        .agg(F.sum("linear_attribution_value").alias("linear_revenue"),
+             F.countDistinct("conversion_id").alias("conversions"))
+    )
+    return billed.join(credited, ["campaign_name", "day"], "full").select(
+        "campaign_name", "day",
+        F.coalesce(F.col("impressions"), F.lit(0)).cast("long").alias("impressions"), "billed_spend",
+        F.coalesce(F.col("conversions"), F.lit(0)).cast("long").alias("conversions"), "linear_revenue",
+    )

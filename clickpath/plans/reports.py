@@ -122,6 +122,13 @@ def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.spend_reconciliation(imps, sessions, journeys_of(spark, data_dir, sessions))
 
 
+def daily_spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed spend per campaign and day beside the linear revenue of that
+    day's conversions."""
+    imps = J.clean_impressions(inputs.ad_impressions(spark, data_dir), J.IMPRESSION_INPUTS + ("campaign_id",))
+    return T.daily_spend_pacing(imps, journeys_of(spark, data_dir))
+
+
 def approx_campaign_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per first-touch campaign."""
     return T.approx_campaign_visitors(sessions_of(spark, data_dir))
@@ -314,3 +321,15 @@ j AS (SELECT touchpoint_campaign AS campaign_name, sum(ad_cost_at_touchpoint)::D
       FROM journeys WHERE {NAMED} GROUP BY 1)
 SELECT campaign_name, b.billed_spend, s.session_spend, j.journey_spend
 FROM b FULL JOIN s USING (campaign_name) FULL JOIN j USING (campaign_name)"""
+
+DAILY_SPEND_PACING_SQL = f"""WITH {JOURNEYS_CTE},
+b AS (SELECT campaign_id AS campaign_name, impression_timestamp::DATE AS day, count(*) AS impressions,
+        sum(impression_cost)::DOUBLE AS billed_spend
+      FROM imp WHERE campaign_id IS NOT NULL AND campaign_id <> '' AND impression_timestamp IS NOT NULL
+      GROUP BY 1, 2),
+r AS (SELECT touchpoint_campaign AS campaign_name, conversion_timestamp::DATE AS day,
+        count(DISTINCT conversion_id) AS conversions, sum(linear_attribution_value) AS linear_revenue
+      FROM journeys WHERE {NAMED} GROUP BY 1, 2)
+SELECT campaign_name, day, coalesce(b.impressions, 0) AS impressions, b.billed_spend,
+  coalesce(r.conversions, 0) AS conversions, r.linear_revenue
+FROM b FULL JOIN r USING (campaign_name, day)"""

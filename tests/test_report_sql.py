@@ -28,6 +28,7 @@ CASES = {
     "tracker_session_agreement": (reports.tracker_session_agreement, reports.TRACKER_SESSION_AGREEMENT_SQL),
     "impressions_outside_sessions": (reports.impressions_outside_sessions, reports.IMPRESSIONS_OUTSIDE_SESSIONS_SQL),
     "spend_reconciliation": (reports.spend_reconciliation, reports.SPEND_RECONCILIATION_SQL),
+    "daily_spend_pacing": (reports.daily_spend_pacing, reports.DAILY_SPEND_PACING_SQL),
     "audit_web_events_constraints": (feeds.audit_web_events_constraints, feeds.AUDIT_WEB_EVENTS_SQL),
     "audit_ad_impressions_constraints": (feeds.audit_ad_impressions_constraints, feeds.AUDIT_AD_IMPRESSIONS_SQL),
     "audit_conversions_constraints": (feeds.audit_conversions_constraints, feeds.AUDIT_CONVERSIONS_SQL),
