@@ -147,7 +147,10 @@ def test_approx_reports_within_stated_error(spark, sf001):
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= math.ceil(0.01 * n)
 
 
-@pytest.mark.parametrize("job", [core.journeys_of, core.sessions_of])
+@pytest.mark.parametrize("job", [core.journeys_of, core.sessions_of, core.conversion_session_match,
+                                 reports.unattributed_conversions, reports.spend_reconciliation,
+                                 reports.daily_spend_pacing, reports.impressions_outside_sessions,
+                                 reports.cohort_conversion_by_first_week, identity.stitched_customer_journeys])
 def test_plans_have_no_nested_loops_or_python(spark, sf001, job):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
