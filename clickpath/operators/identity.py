@@ -2,14 +2,9 @@
 
 A link is a (cookie, user id) pair seen on one event or conversion.  Persons
 are the connected components of the graph whose nodes are cookies and user
-ids and whose edges are links.  Components are found by min-label
-propagation over DataFrames: each round, every node takes the smallest label
-among itself and its neighbours, then the label of that label (pointer
-jumping), until no label changes.  The label orders
-user ids before cookies, so a component's final label is its smallest user id,
-or its smallest cookie if it has no user.  Each round's labels are
-checkpointed to the shared folder, so lineage stays short and a lost
-executor costs at most one round.
+ids and whose edges are links.  Nodes order user ids before cookies, so a
+person is named by its smallest user id, or by its smallest cookie if it has
+no user.
 """
 
 from __future__ import annotations
@@ -17,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.session import checkpoint_root
+from clickpath.operators.components import connected_components
 
 USER = "user"
 COOKIE = "anonymous"
-MAX_ROUNDS = 100
 
 
 def link_rows(events: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -54,36 +48,6 @@ def _node(kind: str, col: str):
     return F.struct(F.lit(0 if kind == USER else 1).alias("rank"), F.col(col).alias("id"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest reachable node per node.
-
-    ``edges`` has struct columns ``src`` and ``dst``; the graph is undirected.
-    Returns ``node`` and ``label`` (both structs).
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adj = both.distinct().checkpoint()
-    labels = adj.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.select("node", F.least("label", "node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = adj.join(labels, adj["dst"] == labels["node"]).select(F.col("src").alias("node"), "label")
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jumping: also take the label of one's label.  Labels stay
-        # within the component and only decrease, and a long chain of links
-        # collapses in logarithmically many rounds instead of its length.
-        hop = spread.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
-        new = (
-            spread.join(hop, spread["label"] == hop["_via"], "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old"))
-        labels = new
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def identity_stitching(events: DataFrame, conversions: DataFrame) -> DataFrame:
     """One row per linked cookie or user id with its person key and the size
     of its component."""

@@ -215,7 +215,7 @@ def test_stitched_journeys_match_sql_over_union_find_persons(spark, sf001):
 
 
 def test_connected_components_on_a_long_chain(spark):
-    from clickpath.operators.identity import connected_components
+    from clickpath.operators.components import connected_components
 
     # a path 0-1-2-...-63 plus a separate pair; node ids are made up
     def node(i):
@@ -223,6 +223,6 @@ def test_connected_components_on_a_long_chain(spark):
 
     edges = [(node(i), node(i + 1)) for i in range(63)] + [(node(900), node(901))]
     df = spark.createDataFrame(edges, "src struct<rank:int,id:string>, dst struct<rank:int,id:string>")
-    labels = {r.node.id: r.label.id for r in connected_components(df, max_rounds=20).collect()}
+    labels = {r.node.id: r.label.id for r in connected_components(df).collect()}
     assert all(labels[f"n{i:03d}"] == "n000" for i in range(64))
     assert labels["n900"] == labels["n901"] == "n900"
