@@ -8,7 +8,8 @@ rounds in the logarithm of its length and a hub collapses at once.  The
 representatives of each round are then followed back from the last round to
 the first.  Every round is checkpointed to the shared folder, and edges that
 become equal are merged before the next shuffle, so a giant component thins
-out instead of gathering in one task.
+out instead of gathering in one task.  What is left once the graph is small is
+worked off without shuffles.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 from clickpath.session import checkpoint_root
 
+#: Edges up to which a round runs in one task, as starting more would take longer.
+SMALL = 200_000
+
 
 def _in_round(col: str, seed: int):
     return F.struct(F.xxhash64(F.col(col), F.lit(seed)).alias("h"), F.col(col).alias("node"))
@@ -36,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     loops = live.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), F.col("src").alias("rep"))
     live = live.filter(F.col("src") != F.col("dst"))
     steps = []
-    while not live.isEmpty():
+    while size := live.count():
+        if size <= SMALL:
+            live = live.coalesce(1)
         seed = len(steps)
         ends = live.unionByName(live.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         step = (
