@@ -8,8 +8,9 @@ worker packs its own share.
 To leave little padding, documents are first cut: full sequences off the front,
 then powers of two, down to a short tail.  Such pieces fill their class's
 sequences exactly.  Only tails leave gaps, of less than one piece in a sequence
-that holds dozens.  The last, incomplete sequence of a class is split into
-power-of-two groups, which need no padding as such lengths are allowed.
+that holds dozens.  A power-of-two class splits its last, incomplete sequence
+into power-of-two groups, which need no padding as such lengths are allowed; the
+tails left over from all classes share sequences.
 """
 
 from __future__ import annotations
@@ -149,14 +150,19 @@ def pack(pieces: DataFrame, id_col: str = "doc_id", capacity: int = CAPACITY) ->
         inside = (F.shiftright(rest, digit) % 2 == 1) & (at >= above) & (at < above + (1 << digit))
         group = F.when(inside, F.lit(digit)).otherwise(group)
     exact = F.col("_fits") * F.col("length") == capacity
-    sequence = F.when(at < 0, F.floor(F.col("_row") / F.col("_fits"))).otherwise(
-        full + F.when(exact, group).otherwise(F.lit(0)))
-    # Share, class and running number side by side in one long.
-    number = ((F.col("_share") * (capacity + 1) + F.col("_fits")) * F.lit(1 << 24) + sequence).cast("long")
-    placed = ranked.withColumn("sequence_id", number)
-    before = Window.partitionBy("_share", "_fits", "sequence_id").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranked.withColumn("_loose", (at >= 0) & ~exact)
+    # Tails left over follow each other.  A new sequence starts often enough that
+    # the one before has room for the tail that crosses into it.
+    stream = Window.partitionBy("_share", "_loose").orderBy("_fits", "_row").rowsBetween(Window.unboundedPreceding, -1)
+    longest = F.max(F.when(F.col("_loose"), F.col("length"))).over(Window.partitionBy("_share", "_loose"))
+    strides = F.floor(F.coalesce(F.sum("length").over(stream), F.lit(0)) / (capacity - longest + 1))
+    sequence = F.when(F.col("_loose"), strides).when(at < 0, F.floor(F.col("_row") / F.col("_fits"))).otherwise(full + group)
+    # Share, class (0 for left-over tails) and running number side by side in one long.
+    number = (F.col("_share") * (capacity + 1) + F.when(F.col("_loose"), 0).otherwise(F.col("_fits"))) * F.lit(1 << 24) + sequence
+    placed = ranked.withColumn("sequence_id", number.cast("long"))
+    before = Window.partitionBy("_share", "sequence_id").orderBy("_fits", "_row").rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long")).drop(
-        "_fits", "_share", "_row", "_all")
+        "_fits", "_share", "_row", "_all", "_loose")
 
 
 def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
