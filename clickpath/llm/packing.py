@@ -150,19 +150,19 @@ def pack(pieces: DataFrame, id_col: str = "doc_id", capacity: int = CAPACITY) ->
         inside = (F.shiftright(rest, digit) % 2 == 1) & (at >= above) & (at < above + (1 << digit))
         group = F.when(inside, F.lit(digit)).otherwise(group)
     exact = F.col("_fits") * F.col("length") == capacity
-    ranked = ranked.withColumn("_loose", (at >= 0) & ~exact)
+    ranked = ranked.withColumn("_loose", (at >= 0) & ~exact).withColumn("_class", F.when(F.col("_loose"), 0).otherwise(fits))
     # Tails left over follow each other.  A new sequence starts often enough that
     # the one before has room for the tail that crosses into it.
-    stream = Window.partitionBy("_share", "_loose").orderBy("_fits", "_row").rowsBetween(Window.unboundedPreceding, -1)
-    longest = F.max(F.when(F.col("_loose"), F.col("length"))).over(Window.partitionBy("_share", "_loose"))
+    stream = Window.partitionBy("_share", "_class").orderBy("_fits", "_row").rowsBetween(Window.unboundedPreceding, -1)
+    longest = F.max(F.when(F.col("_loose"), F.col("length"))).over(Window.partitionBy("_share", "_class"))
     strides = F.floor(F.coalesce(F.sum("length").over(stream), F.lit(0)) / (capacity - longest + 1))
     sequence = F.when(F.col("_loose"), strides).when(at < 0, F.floor(F.col("_row") / F.col("_fits"))).otherwise(full + group)
     # Share, class (0 for left-over tails) and running number side by side in one long.
-    number = (F.col("_share") * (capacity + 1) + F.when(F.col("_loose"), 0).otherwise(F.col("_fits"))) * F.lit(1 << 24) + sequence
+    number = (F.col("_share") * (capacity + 1) + F.col("_class")) * F.lit(1 << 24) + sequence
     placed = ranked.withColumn("sequence_id", number.cast("long"))
-    before = Window.partitionBy("_share", "sequence_id").orderBy("_fits", "_row").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_share", "_class", "sequence_id").orderBy("_fits", "_row").rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long")).drop(
-        "_fits", "_share", "_row", "_all", "_loose")
+        "_fits", "_share", "_row", "_all", "_loose", "_class")
 
 
 def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",

@@ -115,7 +115,7 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) ->
     enough of them to connect every pair that the full set connects."""
     # Each fingerprint becomes dozens of rows, so they are spread out before.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = _variants(distinct.repartition(tasks, "bits"), max_bits)
+    variants = _variants(distinct.repartition(tasks), max_bits)
     shared = variants.groupBy("variant", "place").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("bits"), blocks.cast("long")).cast("int")

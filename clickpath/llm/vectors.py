@@ -192,7 +192,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
     norm = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda s, x: s + x * x))
     groups = _stored(known.filter("raw is not null").groupBy("raw").agg(
         F.min("row").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    nodes = groups.withColumn("norm", norm).select("id", F.transform("raw", lambda x: (x / F.col("norm")).cast("float")).alias("v"))
+    nodes = _stored(groups.withColumn("norm", norm).select(
+        "id", F.transform("raw", lambda x: (x / F.col("norm")).cast("float")).alias("v")), "unit-vectors")
     size = groups.count()
     graph = first_graph(nodes, size, neighbours)
     recall, before = 0.0, None
