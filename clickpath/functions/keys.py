@@ -10,25 +10,18 @@ def latest_per_key(df: DataFrame, key: str, order_col: str = "loaded_at", priori
     """One row per ``key``: the row with the greatest ``order_col``.
 
     NULL in ``order_col`` counts as oldest.  ``priority`` (a numeric column,
-    higher wins) breaks ties between rows of equal ``order_col``; rows still
-    tied are equivalent for the caller and any one is kept.  Rows with a NULL
-    key form one group.  The aggregate combines map-side, so exact repeats
-    collapse before the shuffle.
+    higher wins) breaks ties between rows of equal ``order_col``, and all other
+    columns in turn break the ties that remain.  So the same rows always leave
+    the same winner, however often and in whatever order they are read.  Rows
+    with a NULL key form one group.  The aggregate combines map-side, so exact
+    repeats collapse before the shuffle.
     """
-    others = [c for c in df.columns if c != key]
-    ordering = [F.col(order_col)] + ([F.col(priority)] if priority else [])
-    picked = (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*others), F.struct(*ordering)).alias("_row"))
-        .select(key, "_row.*")
-    )
+    first = [order_col] + ([priority] if priority else [])
+    others = [c for c in df.columns if c != key and c not in first]
+    picked = df.groupBy(key).agg(F.max(F.struct(*first, *others)).alias("_row")).select(key, "_row.*")
     return picked.select(*df.columns)
 
 
 def once_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` for feeds whose repeated keys are exact copies."""
     return df.dropDuplicates([key])
-
-
-def with_priority(df: DataFrame, value: int, name: str = "_priority") -> DataFrame:
-    return df.withColumn(name, F.lit(value))

@@ -36,10 +36,6 @@ def micros_between(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
 
 
-def seconds_between(start, end) -> Column:
-    return micros_between(start, end) / float(MICROS_PER_SECOND)
-
-
 def days_between(start, end) -> Column:
     return micros_between(start, end) / float(MICROS_PER_DAY)
 

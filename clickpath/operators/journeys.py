@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clickpath.functions.keys import latest_per_key, once_per_key
 from clickpath.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, days_between, epoch_micros
 from clickpath.schemas import JOURNEY_COLUMNS
+from clickpath.session import checkpoint_root
 
 LOOKBACK_DAYS = 90
 GRACE_MINUTES = 5
@@ -142,7 +143,34 @@ def touchpoints(conversions: DataFrame, sessions: DataFrame, lookback_days: int
     )
 
 
-def credit(touches: DataFrame, decay_rate: float = DECAY_RATE, weights=POSITION_WEIGHTS) -> DataFrame:
+def _ranked(staged: DataFrame) -> DataFrame:
+    journey = Window.partitionBy("conversion_id")
+    return staged.withColumns({
+        "touchpoint_position": F.row_number().over(journey.orderBy("session_start", "session_id")).cast("long"),
+        "total_touchpoints": F.count(F.lit(1)).over(journey).cast("long"),
+        "_wsum": F.sum("_w").over(journey),
+    })
+
+
+def _ranked_by_day(staged: DataFrame) -> DataFrame:
+    in_day = Window.partitionBy("conversion_id", "_day").orderBy("session_start", "session_id")
+    per_conversion = Window.partitionBy("conversion_id")
+    staged = staged.withColumn("_day", _day("session_start")).withColumn("_local", F.row_number().over(in_day))
+    days = (
+        staged.groupBy("conversion_id", "_day")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_wday"))
+        .withColumn("_offset", F.sum("_n").over(per_conversion.orderBy("_day")) - F.col("_n"))
+        .withColumn("total_touchpoints", F.sum("_n").over(per_conversion).cast("long"))
+        .withColumn("_wsum", F.sum("_wday").over(per_conversion))
+        .select("conversion_id", "_day", "_offset", "total_touchpoints", "_wsum")
+    )
+    return staged.join(days, ["conversion_id", "_day"]).withColumn(
+        "touchpoint_position", (F.col("_offset") + F.col("_local")).cast("long")
+    ).drop("_day", "_local", "_offset")
+
+
+def credit(touches: DataFrame, decay_rate: float = DECAY_RATE, weights=POSITION_WEIGHTS,
+           by_day: bool = False) -> DataFrame:
     """Positions, journey length, recency and the five attribution models.
 
     Needs ``conversion_id``, ``conversion_timestamp``, ``conversion_value``,
@@ -152,11 +180,12 @@ def credit(touches: DataFrame, decay_rate: float = DECAY_RATE, weights=POSITION_
     touchpoints, position-based gives each ``weights[0]`` / ``weights[2]`` and
     the middle share goes to nobody.
 
-    Scale: a conversion whose identity has a great many sessions must not be
-    ranked in one task.  Touchpoints are ranked within (conversion, day of
-    session start); a small per-day summary, windowed per conversion, gives
-    each day's offset, the journey length and the decay-weight total, and is
-    merge-joined back on the same partitioning.
+    A conversion has at most two ids, and sessions of one id start over 30
+    minutes apart, so a journey is small enough to rank in one window.  Where
+    a conversion may reach the sessions of very many ids, ``by_day`` ranks
+    within (conversion, day of session start) instead, and a small per-day
+    summary gives each day's offset and the totals.  It reads the touchpoints
+    twice, so they should be stored first.
     """
     v = F.col("conversion_value")
     vd = v.cast("double")
@@ -164,25 +193,12 @@ def credit(touches: DataFrame, decay_rate: float = DECAY_RATE, weights=POSITION_
     n = F.col("total_touchpoints")
     zero = F.lit(0).cast("decimal(10,2)")
     first_w, middle_w, last_w = weights
-    in_day = Window.partitionBy("conversion_id", "_day").orderBy("session_start", "session_id")
     days_before = days_between("session_start", "conversion_timestamp")
     staged = touches.withColumns({
-        "_day": _day("session_start"),
         "days_before_conversion": days_before,
         "_w": F.exp(F.lit(-decay_rate) * days_before),
-    }).withColumn("_local", F.row_number().over(in_day))
-    per_conversion = Window.partitionBy("conversion_id")
-    days = (
-        staged.groupBy("conversion_id", "_day")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_wday"))
-        .withColumn("_offset", F.sum("_n").over(per_conversion.orderBy("_day")) - F.col("_n"))
-        .withColumn("total_touchpoints", F.sum("_n").over(per_conversion).cast("long"))
-        .withColumn("_wsum", F.sum("_wday").over(per_conversion))
-        .select("conversion_id", "_day", "_offset", "total_touchpoints", "_wsum")
-    )
-    ranked = staged.join(days, ["conversion_id", "_day"]).withColumn(
-        "touchpoint_position", (F.col("_offset") + F.col("_local")).cast("long")
-    )
+    })
+    ranked = _ranked_by_day(staged) if by_day else _ranked(staged)
     return ranked.withColumns({
         "first_touch_value": F.when(p == 1, v).otherwise(zero),
         "last_touch_value": F.when(p == n, v).otherwise(zero),
@@ -192,7 +208,7 @@ def credit(touches: DataFrame, decay_rate: float = DECAY_RATE, weights=POSITION_
             F.when(n == 1, vd).when(p == 1, vd * first_w).when(p == n, vd * last_w).otherwise(vd * middle_w / (n - 2))
         ),
         "touchpoint_role": F.when(p == 1, "acquisition").when(p == n, "conversion").otherwise("nurture"),
-    }).drop("_w", "_wsum", "_day", "_local", "_offset")
+    }).drop("_w", "_wsum")
 
 
 def build_journeys(conversions: DataFrame, sessions: DataFrame, impressions: DataFrame,
@@ -345,4 +361,5 @@ def build_journeys_by_person(conversions: DataFrame, sessions: DataFrame, impres
         F.col("visitor_id").alias("i"),
     )
     pairs = touchpoints_on_key(with_person(conv, conv_node), with_person(sess, sess_node), "_person", lookback_days)
-    return credit(pairs, decay_rate, weights).select(*JOURNEY_COLUMNS)
+    checkpoint_root(pairs.sparkSession)
+    return credit(pairs.checkpoint(), decay_rate, weights, by_day=True).select(*JOURNEY_COLUMNS)

@@ -78,7 +78,7 @@ def batch_clashes(batch: DataFrame, target: DataFrame, table: str = "web_events"
         keys.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > 1)
         .select(key, F.lit("repeated").alias("problem"))
     )
-    null_key = keys.filter(F.col(key).isNull()).select(key, F.lit("null_key").alias("problem")).limit(1)
+    null_key = keys.filter(F.col(key).isNull()).select(key, F.lit("null_key").alias("problem")).distinct()
     null_ts = keys.filter(F.col(ts).isNull()).select(key, F.lit("null_timestamp").alias("problem"))
     return exists.unionByName(repeated).unionByName(null_key).unionByName(null_ts)
 
@@ -153,7 +153,7 @@ def upsert_batch(batch: DataFrame, layer_root: str, table: str = "web_events") -
     spark = batch.sparkSession
     key = schemas.KEYS[table]
     checkpoint_root(spark)
-    target = layers.read_layer(spark, layer_root, schemas.column_names(table))
+    target = layers.read_layer(spark, layer_root, schemas.column_names(table), schemas.struct_type(table))
     merged = merge_latest(target, conform(batch, table, by="name"), table).checkpoint()
     known = target.select(key).distinct().withColumn("_known", F.lit(True))
     stats = (

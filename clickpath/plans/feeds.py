@@ -87,7 +87,7 @@ def materialize_layer_if_absent(spark: SparkSession, data_dir: str, out_path: st
     layout = dict(date_col="event_date", date_of="event_timestamp", sort_by=(visitor, F.col("event_timestamp")))
     layers.materialize(inputs.web_events(spark, data_dir), path, **layout)
     layers.materialize(inputs.web_events_late(spark, data_dir), path, **layout)
-    return layers.read_parquet(spark, path, schemas.column_names("web_events"), schemas.struct_type("web_events"))
+    return layers.read_layer(spark, path, schemas.column_names("web_events"), schemas.struct_type("web_events"))
 
 
 def latest_conversion_per_id(spark: SparkSession, data_dir: str) -> DataFrame:

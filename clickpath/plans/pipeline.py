@@ -59,7 +59,8 @@ class PipelineRun:
         path = layers.current_version(spark, f"{self.root}/{name}", tag=self.run_id)
         if path is None:
             raise FileNotFoundError(f"{name} not written by run {self.run_id}")
-        return spark.read.parquet(path)
+        schema = layers.stored_schema(spark, path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
     def report(self, spark: SparkSession) -> DataFrame:
         return self.layer(spark, "reporting/campaign_roi").select(*REPORT_COLUMNS).orderBy(
@@ -114,8 +115,13 @@ def run_pipeline(events: DataFrame, impressions: DataFrame, conversions: DataFra
 
 
 def feeds_as_of(events: DataFrame) -> dt.date | None:
-    """The date of the latest delivery in a feed: the day the feed was current."""
-    return events.agg(F.max(F.to_date("loaded_at"))).first()[0]
+    """The day a feed was current: the date by which 99% of its rows were delivered.
+
+    The latest date would let one row with a clock far ahead move the retention
+    window past everything else.  None for a feed without delivery times.
+    """
+    day = F.percentile_approx(F.unix_date(F.to_date("loaded_at")), 0.99)
+    return events.agg(F.date_from_unix_date(day)).first()[0]
 
 
 def run_attribution_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

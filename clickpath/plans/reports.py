@@ -65,9 +65,10 @@ def attribution_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_linear_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear credit per product and campaign."""
-    conv = J.clean_conversions(inputs.conversions(spark, data_dir),
-                               ("conversion_id", "conversion_timestamp", "product_ids", "loaded_at"))
-    return P.product_linear_revenue(journeys_of(spark, data_dir), conv)
+    # Reduced once with all columns, so value and products come from the same delivery.
+    conv = J.clean_conversions(inputs.conversions(spark, data_dir), (*J.CONVERSION_INPUTS, "product_ids"))
+    journeys = J.build_journeys(conv, sessions_of(spark, data_dir), inputs.ad_impressions(spark, data_dir))
+    return P.product_linear_revenue(journeys, conv)
 
 
 def approx_days_to_conversion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,20 @@ version, so a rerun or an upsert replaces the visible table without deleting
 anything, and a write cut off half-way is never read: the next attempt takes
 a new number.
 
-:func:`materialize` is the create-if-absent write used for a single table
-path: when the target exists the request is skipped and nothing changes.
+Each version's schema is stored beside it, so a layer without rows reads back
+as an empty table.
+
+:func:`materialize` is the create-if-absent write: when the layer has a
+complete version the request is skipped and nothing changes.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v"
 
@@ -65,16 +71,14 @@ def laid_out(df: DataFrame, date_col: str | None = None, date_of: str | None = N
              sort_by: tuple = ()) -> DataFrame:
     """Arrange rows for a layout partitioned by a date and sorted within files.
 
-    Rows are range-partitioned on (date, sort keys), so each task writes a
-    contiguous slice: a busy date is split over several tasks and a task
-    touches few date folders.  Sort keys are column names or expressions.
+    Rows are gathered by date, and a busy date is split over several tasks by
+    its measured size, so the input is read once and a task touches few date
+    folders.  Sort keys are column names or expressions.
     """
     if date_col:
-        df = df.withColumn(date_col, F.to_date(F.col(date_of)))
+        df = df.withColumn(date_col, F.to_date(F.col(date_of))).hint("rebalance", date_col)
     keys = ([date_col] if date_col else []) + list(sort_by)
-    if keys:
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return df
+    return df.sortWithinPartitions(*keys) if keys else df
 
 
 def write_parquet(df: DataFrame, path: str, date_col: str | None = None, date_of: str | None = None,
@@ -100,12 +104,33 @@ def store_and_read(df: DataFrame, path: str, date_col: str | None = None, date_o
     return read_parquet(df.sparkSession, path, df.columns, df.schema)
 
 
+def _schema_file(version: str) -> str:
+    root, _, name = version.rpartition("/")
+    return f"{root}/schemas/{name}.json"
+
+
+def stored_schema(spark: SparkSession, version: str) -> StructType | None:
+    """The schema a version was written with, if it was stored."""
+    fs, p, jvm = _fs(spark, _schema_file(version))
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return StructType.fromJson(json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+    finally:
+        stream.close()
+
+
 def publish(df: DataFrame, root: str, date_col: str | None = None, date_of: str | None = None,
             sort_by: tuple[str, ...] = (), tag: str = "") -> str:
     """Write ``df`` as the next version of the layer at ``root``; return its path."""
     spark = df.sparkSession
     taken = [n for n, _, _ in _versions(spark, root)]
     path = version_path(root, (taken[-1] + 1) if taken else 1, tag)
+    fs, p, _ = _fs(spark, _schema_file(path))
+    out = fs.create(p)
+    out.write(df.schema.json().encode())
+    out.close()
     write_parquet(df, path, date_col, date_of, sort_by)
     return path
 
@@ -114,17 +139,17 @@ def read_layer(spark: SparkSession, root: str, columns: list[str], schema=None,
     path = current_version(spark, root, tag)
     if path is None:
         raise FileNotFoundError(f"no complete version under {root}")
-    return read_parquet(spark, path, columns, schema)
+    return read_parquet(spark, path, columns, schema or stored_schema(spark, path))
 
 
-def materialize(df: DataFrame, path: str, date_col: str | None = None, date_of: str | None = None,
+def materialize(df: DataFrame, root: str, date_col: str | None = None, date_of: str | None = None,
                 sort_by: tuple[str, ...] = ()) -> bool:
-    """Store ``df`` at ``path`` unless something is already there.
+    """Store ``df`` as the layer at ``root`` unless it is stored already.
 
-    Returns True when written.  An existing target is left untouched, so a
-    rerun keeps earlier results.
+    Returns True when written.  A complete version is left untouched, so a
+    rerun keeps earlier results; what a stopped write left does not count.
     """
-    if exists(df.sparkSession, path):
+    if current_version(df.sparkSession, root) is not None:
         return False
-    write_parquet(df, path, date_col, date_of, sort_by, mode="ignore")
+    publish(df, root, date_col, date_of, sort_by)
     return True
