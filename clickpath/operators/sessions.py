@@ -9,7 +9,7 @@ share of all events, so a single window per visitor would put them in one
 task.  Instead events are windowed per (visitor, time bucket).  A small
 per-bucket summary, windowed per visitor, carries the session count and the
 last timestamp across bucket boundaries, and is joined back on the same
-(visitor, bucket) partitioning, so the events shuffle once.  The per-session
+(visitor, bucket) partitioning.  The per-session
 aggregate then combines map-side before its shuffle.
 """
 
