@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.time import MICROS_PER_DAY, epoch_micros, week_start
 from clickpath.operators.journeys import session_ad_cost
+from clickpath.operators.quality import canonical_campaign
 
 COHORT_DAYS = 30
 
@@ -212,6 +213,41 @@ def spend_reconciliation(impressions: DataFrame, sessions: DataFrame, journeys:
     )
 
 
+def spend_by_canonical_campaign(impressions: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Billed spend beside journey spend, with spellings of a campaign that differ in
+    case or surrounding white space as one.
+
+    ``impressions`` must hold one row per impression.  Campaigns without text are left out.
+    """
+    def total(rows: DataFrame, campaign: str, cost: str, name: str) -> DataFrame:
+        named = rows.select(canonical_campaign(campaign).alias("canonical_campaign"), cost)
+        return named.filter(_named("canonical_campaign")).groupBy("canonical_campaign").agg(
+            F.sum(cost).cast("decimal(20,4)").alias(name))
+
+    return total(impressions, "campaign_id", "impression_cost", "billed_spend").join(
+        total(journeys, "touchpoint_campaign", "ad_cost_at_touchpoint", "journey_spend"), "canonical_campaign", "full")
+
+
+def ad_frequency_response(impressions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Cookies per campaign and number of exposures, with the share that converted.
+
+    Exposures count up to a cookie's first conversion, or all if it never converts.
+    ``impressions`` and ``conversions`` must hold one row per key; rows without a cookie
+    or a time are left out.
+    """
+    first = conversions.filter("anonymous_id is not null and conversion_timestamp is not null").groupBy("anonymous_id").agg(
+        F.min("conversion_timestamp").alias("_converted"))
+    shown = impressions.filter("anonymous_id is not null and impression_timestamp is not null").join(first, "anonymous_id", "left")
+    exposures = (
+        shown.filter(F.col("_converted").isNull() | (F.col("impression_timestamp") <= F.col("_converted")))
+        .groupBy("campaign_id", "anonymous_id")
+        .agg(F.count(F.lit(1)).alias("exposures"), F.max(F.col("_converted").isNotNull()).alias("_converts"))
+    )
+    return exposures.groupBy("campaign_id", "exposures").agg(
+        F.count(F.lit(1)).alias("cookies"), F.count_if("_converts").alias("converted_cookies")
+    ).withColumn("conversion_share", F.col("converted_cookies") / F.col("cookies"))
+
+
 def approx_campaign_visitors(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct visitors per first-touch campaign from a HyperLogLog++ sketch."""
     return (

@@ -123,6 +123,19 @@ def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.spend_reconciliation(imps, sessions, journeys_of(spark, data_dir, sessions))
 
 
+def spend_by_canonical_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed spend against journey spend per campaign, whatever its spelling."""
+    imps = J.clean_impressions(inputs.ad_impressions(spark, data_dir), ("impression_id", "campaign_id", "impression_cost"))
+    return T.spend_by_canonical_campaign(imps, journeys_of(spark, data_dir))
+
+
+def ad_frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cookies each campaign reached how often, and what share of them converted."""
+    imps = J.clean_impressions(inputs.ad_impressions(spark, data_dir),
+                               ("impression_id", "anonymous_id", "campaign_id", "impression_timestamp"))
+    return T.ad_frequency_response(imps, J.clean_conversions(inputs.conversions(spark, data_dir), J.CONVERSION_INPUTS))
+
+
 def daily_spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed spend per campaign and day beside the linear revenue of that
     day's conversions."""
@@ -323,6 +336,27 @@ j AS (SELECT touchpoint_campaign AS campaign_name, sum(ad_cost_at_touchpoint)::D
 SELECT campaign_name, b.billed_spend, s.session_spend, j.journey_spend
 FROM b FULL JOIN s USING (campaign_name) FULL JOIN j USING (campaign_name)"""
 
+SPEND_BY_CANONICAL_CAMPAIGN_SQL = f"""WITH {JOURNEYS_CTE},
+b AS (SELECT lower(trim(campaign_id)) AS canonical_campaign, sum(impression_cost)::DECIMAL(20,4) AS billed_spend FROM imp
+      WHERE trim(campaign_id) <> '' GROUP BY 1),
+j AS (SELECT lower(trim(touchpoint_campaign)) AS canonical_campaign, sum(ad_cost_at_touchpoint)::DECIMAL(20,4) AS journey_spend
+      FROM journeys WHERE trim(touchpoint_campaign) <> '' GROUP BY 1)
+SELECT canonical_campaign, b.billed_spend, j.journey_spend FROM b FULL JOIN j USING (canonical_campaign)"""
+
+AD_FREQUENCY_RESPONSE_SQL = """WITH i AS (
+  SELECT DISTINCT ON (impression_id) * FROM ad_impressions),
+c AS (SELECT anonymous_id, min(conversion_timestamp) AS converted FROM (
+        SELECT * FROM conversions
+        QUALIFY row_number() OVER (PARTITION BY conversion_id ORDER BY loaded_at DESC NULLS LAST) = 1)
+      WHERE anonymous_id IS NOT NULL AND conversion_timestamp IS NOT NULL GROUP BY 1),
+e AS (SELECT i.campaign_id, i.anonymous_id, count(*) AS exposures, bool_or(c.converted IS NOT NULL) AS converts
+      FROM i LEFT JOIN c USING (anonymous_id)
+      WHERE i.anonymous_id IS NOT NULL AND i.impression_timestamp IS NOT NULL
+        AND (c.converted IS NULL OR i.impression_timestamp <= c.converted) GROUP BY 1, 2)
+SELECT campaign_id, exposures, count(*) AS cookies, count(*) FILTER (converts) AS converted_cookies,
+       count(*) FILTER (converts) / count(*) AS conversion_share
+FROM e GROUP BY 1, 2"""
+
 DAILY_SPEND_PACING_SQL = f"""WITH {JOURNEYS_CTE},
 b AS (SELECT campaign_id AS campaign_name, impression_timestamp::DATE AS day, count(*) AS impressions,
         sum(impression_cost)::DOUBLE AS billed_spend

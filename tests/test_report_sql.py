@@ -28,6 +28,8 @@ CASES = {
     "tracker_session_agreement": (reports.tracker_session_agreement, reports.TRACKER_SESSION_AGREEMENT_SQL),
     "impressions_outside_sessions": (reports.impressions_outside_sessions, reports.IMPRESSIONS_OUTSIDE_SESSIONS_SQL),
     "spend_reconciliation": (reports.spend_reconciliation, reports.SPEND_RECONCILIATION_SQL),
+    "spend_by_canonical_campaign": (reports.spend_by_canonical_campaign, reports.SPEND_BY_CANONICAL_CAMPAIGN_SQL),
+    "ad_frequency_response": (reports.ad_frequency_response, reports.AD_FREQUENCY_RESPONSE_SQL),
     "daily_spend_pacing": (reports.daily_spend_pacing, reports.DAILY_SPEND_PACING_SQL),
     "audit_web_events_constraints": (feeds.audit_web_events_constraints, feeds.AUDIT_WEB_EVENTS_SQL),
     "audit_ad_impressions_constraints": (feeds.audit_ad_impressions_constraints, feeds.AUDIT_AD_IMPRESSIONS_SQL),
