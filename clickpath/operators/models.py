@@ -2,9 +2,9 @@
 
 * Markov removal effect: a first-order Markov chain over campaign paths
   (start -> campaigns -> conversion or null).  Transition counts are
-  aggregated in Spark; the chain has one state per campaign, so solving it
-  for the conversion probability happens on the driver on a matrix whose
-  size is bounded by the campaign vocabulary, not by the data.
+  aggregated in Spark; the chain has one state per campaign and is solved once,
+  for all campaigns, on the driver.  Memory there grows with the square of the
+  number of campaign tags: 10,000 tags take about 3 GB.
 * Shapley value over the game "conversions whose campaign set lies inside a
   coalition".  That game is a sum of unanimity games, one per observed
   campaign set, so its exact Shapley value gives each campaign of a set an
@@ -21,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,28 +75,30 @@ def transition_counts(steps: DataFrame) -> DataFrame:
     return inner.unionByName(starts).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _conversion_probability(states: list[str], counts: dict[tuple[str, str], float], removed: str | None) -> float:
-    """Probability of reaching conversion from start; a removed state sends
-    its incoming transitions to null."""
+def conversion_probabilities(counts: dict[tuple[str, str], float]) -> tuple[float, dict[str, float]]:
+    """Probability of reaching conversion from start, and the same with each
+    campaign removed, so that its incoming transitions end in null.
+
+    A path that converts either avoids a campaign or visits it and converts
+    from there.  One matrix inverse holds the expected visits between all
+    states, which gives both parts for every campaign at once.
+    """
+    if not counts:
+        return 0.0, {}
+    states = [START] + sorted({src for src, _ in counts} - {START})
     index = {s: i for i, s in enumerate(states)}
-    k = len(states)
-    q = np.zeros((k, k))
-    b = np.zeros(k)
-    totals: dict[str, float] = {}
-    for (src, _), n in counts.items():
-        totals[src] = totals.get(src, 0.0) + n
+    steps, converts = np.zeros((len(states), len(states))), np.zeros(len(states))
+    totals = np.zeros(len(states))
     for (src, dst), n in counts.items():
-        if src == removed or src not in index:
-            continue
-        p = n / totals[src]
+        totals[index[src]] += n
         if dst == CONVERSION:
-            b[index[src]] += p
-        elif dst == NULL or dst == removed:
-            continue
-        else:
-            q[index[src], index[dst]] += p
-    x = np.linalg.solve(np.eye(k) - q, b)
-    return float(x[index[START]])
+            converts[index[src]] += n
+        elif dst != NULL:
+            steps[index[src], index[dst]] += n
+    visits = np.linalg.inv(np.eye(len(states)) - steps / totals[:, None])
+    reaches = visits @ (converts / totals)
+    without = reaches[0] - visits[0] / np.diag(visits) * reaches
+    return float(reaches[0]), dict(zip(states[1:], np.clip(without[1:], 0.0, None).tolist()))
 
 
 def markov_removal_attribution(journeys: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -108,11 +110,8 @@ def markov_removal_attribution(journeys: DataFrame, sessions: DataFrame) -> Data
     totals = journeys.filter(F.col("touchpoint_position") == 1).agg(
         F.count(F.lit(1)).alias("c"), F.sum(F.col("conversion_value").cast("double")).alias("v")
     ).first()
-    states = [START] + sorted({s for s, _ in counts} - {START})
-    base = _conversion_probability(states, counts, None) if counts else 0.0
-    effects = {}
-    for s in states[1:]:
-        effects[s] = (1.0 - _conversion_probability(states, counts, s) / base) if base > 0 else 0.0
+    base, without = conversion_probabilities(counts)
+    effects = {s: 1.0 - p / base if base > 0 else 0.0 for s, p in without.items()}
     total_effect = sum(effects.values())
     rows = [
         (s, e, (totals["c"] or 0) * e / total_effect if total_effect else 0.0,
@@ -144,6 +143,8 @@ def shapley_attribution(journeys: DataFrame) -> DataFrame:
 
 
 CATEGORICAL = ["device_type", "engagement_level", "source", "medium", "campaign"]
+#: Model inputs that the text columns are hashed to, however many values they hold.
+HASHED_FEATURES = 1 << 14
 
 
 def _category(col: str):
@@ -173,13 +174,11 @@ def session_features(sessions: DataFrame) -> DataFrame:
 
 
 def _logistic_pipeline(label: str) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
-                            handleInvalid="keep")
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="hashed", numFeatures=HASHED_FEATURES)
     numeric = ["log_events", "log_duration", "log_pages", "log_session_number", "logged_in", "hour"]
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in CATEGORICAL], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*numeric, "hashed"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.001)
-    return Pipeline(stages=indexers + [encoder, assembler, model])
+    return Pipeline(stages=[hasher, assembler, model])
 
 
 def session_conversion_propensity(sessions: DataFrame, matches: DataFrame) -> DataFrame:

@@ -96,12 +96,33 @@ def test_markov_removal_on_a_tiny_chain(spark):
     steps = spark.createDataFrame([("p1", 1, "a", True), ("p1", 2, "b", True), ("p2", 1, "b", True),
                                    ("p3", 1, "a", False)], "path_id string, step bigint, label string, converted boolean")
     counts = {(r.src, r.dst): float(r.n) for r in M.transition_counts(steps).collect()}
-    states = [M.START] + sorted({s for s, _ in counts} - {M.START})
-    base = M._conversion_probability(states, counts, None)
+    base, without = M.conversion_probabilities(counts)
     # start->a 2/3, start->b 1/3; a->b 1/2, a->null 1/2; b->conv 1
     assert math.isclose(base, 2 / 3 * 1 / 2 + 1 / 3)
-    assert math.isclose(M._conversion_probability(states, counts, "b"), 0.0)
-    assert math.isclose(M._conversion_probability(states, counts, "a"), 1 / 3)
+    assert math.isclose(without["b"], 0.0, abs_tol=1e-12)
+    assert math.isclose(without["a"], 1 / 3)
+
+
+def test_markov_removal_with_returns_matches_absorption_without_the_state():
+    # Made-up transition counts with loops between a, b and c.
+    counts = {(M.START, "a"): 5, (M.START, "b"): 3, ("a", "a"): 2, ("a", "b"): 4, ("a", M.CONVERSION): 1, ("b", "a"): 3,
+              ("b", "c"): 2, ("b", M.NULL): 4, ("c", "b"): 1, ("c", M.CONVERSION): 2}
+    base, without = M.conversion_probabilities(counts)
+    for removed, got in [(None, base), *without.items()]:
+        reached = dict.fromkeys({s for s, _ in counts}, 0.0)
+        for _ in range(2000):  # repeated steps settle at the probability of conversion
+            reached = {s: 0.0 if s == removed else sum(
+                n * (1.0 if d == M.CONVERSION else reached.get(d, 0.0)) for (x, d), n in counts.items() if x == s)
+                / sum(n for (x, _), n in counts.items() if x == s) for s in reached}
+        assert math.isclose(got, reached[M.START], rel_tol=1e-9), removed
+
+
+def test_markov_removal_with_thousands_of_campaigns():
+    names = [f"campaign {i}" for i in range(3000)]
+    counts = {(M.START, n): 1.0 for n in names} | {(n, M.CONVERSION): 1.0 for n in names}
+    base, without = M.conversion_probabilities(counts)
+    assert math.isclose(base, 1.0)
+    assert all(math.isclose(without[n], 1 - 1 / len(names)) for n in names)
 
 
 def test_markov_credit_sums_to_conversions(spark, sf001):
