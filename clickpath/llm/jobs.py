@@ -35,10 +35,18 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned on three of four folds of the labels."""
     docs = table(spark, data_dir, "documents")
     held_out = _fold(4) == 2
-    model = quality.learn(labelled(docs.filter(~held_out), table(spark, data_dir, "labels")))
+    model = quality_model(docs.filter(~held_out), table(spark, data_dir, "labels"))
     return quality.score(docs.withColumn("held_out", held_out), model, keep=("doc_id", "held_out"))
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Learn from the documents that have a quality label.
+
+    Texts are measured before the join, so only their statistics are shuffled.
+    """
+    return quality.fit(quality.measure(docs).join(labels.select("doc_id", "quality").dropna(), "doc_id"))
+
+
 def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with their quality label."""
     return docs.select("doc_id", "text").join(labels.select("doc_id", "quality").dropna(), "doc_id")

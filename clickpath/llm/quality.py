@@ -105,8 +105,24 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(gap, -500, 500)))
 
 
+def measure(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keep`` columns with the ``statistics`` of every row's whole text."""
+    kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+
+    def of(texts, *others):
+        for text, *rest in zip(texts, *others):
+            yield *rest, statistics(text).tolist()
+
+    return map_rows(docs.select(text_col, *keep), of, f"{kept}, statistics array<double>")
+
+
 def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", shrinkage: float = SHRINKAGE) -> QualityModel:
-    """Fit on every row with label 0 or 1.
+    """Fit on every text with label 0 or 1; see :func:`fit`."""
+    return fit(measure(labelled.filter(F.col(label_col).isin(0, 1)), text_col, (label_col,)), label_col, shrinkage)
+
+
+def fit(measured: DataFrame, label_col: str = "quality", shrinkage: float = SHRINKAGE) -> QualityModel:
+    """Fit on the ``statistics`` of every row with label 0 or 1.
 
     Tasks reduce their rows to class moments, which Spark adds up; only the
     sums reach the driver.  Rows with another or no label are ignored.  With
@@ -114,15 +130,14 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
     """
     d = len(FEATURES)
 
-    def moments(labels, texts):
-        x = np.array([statistics(t) for t in texts])
-        y = np.array(labels)
+    def moments(labels, stats):
+        x, y = np.array(stats), np.array(labels)
         for c in (0, 1):
             own = x[y == c]
             if len(own):
                 yield c, [float(len(own)), *own.sum(0).tolist(), *(own.T @ own).ravel().tolist()]
 
-    rows = labelled.filter(F.col(label_col).isin(0, 1)).select(F.col(label_col).cast("int"), text_col)
+    rows = measured.filter(F.col(label_col).isin(0, 1)).select(F.col(label_col).cast("int"), "statistics")
     width = 1 + d + d * d
     sums = map_rows(rows, moments, "class int, m array<double>").groupBy("class").agg(
         *(F.sum(F.col("m")[i]).alias(f"m{i}") for i in range(width)))
