@@ -25,7 +25,7 @@ def _keep(docs: DataFrame, scored: DataFrame) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on their labels, rejects."""
-    model = quality.learn(jobs.labelled(docs, jobs.table(spark, sf_dir, "labels")))
+    model = jobs.quality_model(docs, jobs.table(spark, sf_dir, "labels"))
     return _keep(docs, quality.score(docs, model, keep=tuple(docs.columns)).filter("predicted = 1"))
 
 
