@@ -47,11 +47,6 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     return quality.fit(quality.measure(docs).join(labels.select("doc_id", "quality").dropna(), "doc_id"))
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their quality label."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality").dropna(), "doc_id")
-
-
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus with sources brought closer together: shares follow the square
     root of their sizes, and the size of the corpus stays the same in expectation."""
