@@ -2,10 +2,12 @@
 
 import pytest
 
-from clickpath.plans import feeds, identity, reports
+from clickpath.plans import ads, feeds, identity, reports
 from tests.compare import assert_same, duckdb_frame
 
 CASES = {
+    "ad_creative_return": (ads.ad_creative_return, ads.AD_CREATIVE_RETURN_SQL),
+    "checkout_funnel_by_campaign": (ads.checkout_funnel_by_campaign, ads.CHECKOUT_FUNNEL_SQL),
     "channel_performance": (reports.channel_performance, reports.CHANNEL_PERFORMANCE_SQL),
     "daily_campaign_traffic": (reports.daily_campaign_traffic, reports.DAILY_CAMPAIGN_TRAFFIC_SQL),
     "weekly_campaign_revenue": (reports.weekly_campaign_revenue, reports.WEEKLY_CAMPAIGN_REVENUE_SQL),
