@@ -109,28 +109,50 @@ def _schema_file(version: str) -> str:
     return f"{root}/schemas/{name}.json"
 
 
-def stored_schema(spark: SparkSession, version: str) -> StructType | None:
-    """The schema a version was written with, if it was stored."""
-    fs, p, jvm = _fs(spark, _schema_file(version))
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if there is none."""
+    fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
     try:
-        return StructType.fromJson(json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p, _ = _fs(spark, path)
+    out = fs.create(p)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``."""
+    fs, p, _ = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+
+
+def stored_schema(spark: SparkSession, version: str) -> StructType | None:
+    """The schema a version was written with, if it was stored."""
+    text = read_text(spark, _schema_file(version))
+    return StructType.fromJson(json.loads(text)) if text else None
+
+
+def next_version(spark: SparkSession, root: str, tag: str = "") -> str:
+    """The path of a layer's next version, which no earlier write has used."""
+    taken = [n for n, _, _ in _versions(spark, root)]
+    return version_path(root, (taken[-1] + 1) if taken else 1, tag)
+
+
 def publish(df: DataFrame, root: str, date_col: str | None = None, date_of: str | None = None,
             sort_by: tuple[str, ...] = (), tag: str = "") -> str:
     """Write ``df`` as the next version of the layer at ``root``; return its path."""
-    spark = df.sparkSession
-    taken = [n for n, _, _ in _versions(spark, root)]
-    path = version_path(root, (taken[-1] + 1) if taken else 1, tag)
-    fs, p, _ = _fs(spark, _schema_file(path))
-    out = fs.create(p)
-    out.write(df.schema.json().encode())
-    out.close()
+    path = next_version(df.sparkSession, root, tag)
+    write_text(df.sparkSession, _schema_file(path), df.schema.json())
     write_parquet(df, path, date_col, date_of, sort_by)
     return path
 

@@ -1,0 +1,72 @@
+"""Stored tables split by a hash of a key, of which an update rewrites only the parts it touches.
+
+Each update adds a version that holds the touched parts alone, and a small manifest naming, for
+every part, the version with its current rows.  Readers follow the manifest of the newest
+complete version, so a write cut off half-way is never seen and nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clickpath.sources import layers
+
+#: Parts of a new table.  Choose more for large tables: a part is the least that an update rewrites.
+PARTS = 64
+PART = "state_part"
+
+
+class PartedTable:
+    """A table at ``root`` with ``schema``, split by the hash of the expression ``key``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Column, parts: int = PARTS):
+        self.spark, self.root, self.schema, self.key, self.parts = spark, root.rstrip("/"), schema, key, parts
+
+    def _part(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.parts)).cast("int")
+
+    def parts_of(self, rows: DataFrame, key: Column | None = None) -> list[int]:
+        """The parts that hold the keys of ``rows``: at most as many numbers as the table has parts."""
+        part = self._part(self.key if key is None else key)
+        return sorted(r[0] for r in rows.select(part.alias(PART)).distinct().collect())
+
+    def has(self, tag: str) -> bool:
+        """Whether the update named ``tag`` is stored."""
+        return layers.current_version(self.spark, self.root, tag=tag) is not None
+
+    def _manifest(self, version: str | None) -> dict[int, str]:
+        text = layers.read_text(self.spark, self._manifest_path(version)) if version else None
+        if text is None:
+            return {}
+        stored = json.loads(text)
+        if stored["parts"] != self.parts:
+            raise ValueError(f"{self.root} is split into {stored['parts']} parts, not {self.parts}")
+        return {int(part): name for part, name in stored["versions"].items()}
+
+    def _manifest_path(self, version: str) -> str:
+        return f"{self.root}/manifests/{version.rpartition('/')[2]}.json"
+
+    def read(self, only: Iterable[int] | None = None, tag: str | None = None, before: str | None = None) -> DataFrame:
+        """The current rows, or those of the parts ``only``; ``tag`` and ``before`` pick an earlier state."""
+        current = self._manifest(layers.current_version(self.spark, self.root, tag=tag, before=before))
+        wanted = current if only is None else {p: current[p] for p in only if p in current}
+        stored = {v: set(layers.folders(self.spark, f"{self.root}/{v}")) for v in set(wanted.values())}
+        # A part that lost all its rows has no folder.
+        paths = [f"{self.root}/{v}/{PART}={p}" for p, v in sorted(wanted.items()) if f"{PART}={p}" in stored[v]]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, parts: Iterable[int], tag: str, before: str | None = None) -> None:
+        """Make ``rows`` the whole content of ``parts``; the other parts stay as they were ``before``."""
+        current = self._manifest(layers.current_version(self.spark, self.root, before=before))
+        path = layers.next_version(self.spark, self.root, tag)
+        current |= dict.fromkeys(parts, path.rpartition("/")[2])
+        layers.write_text(self.spark, self._manifest_path(path), json.dumps({"parts": self.parts, "versions": current}))
+        rows.select(*self.schema.fieldNames()).withColumn(PART, self._part(self.key)) \
+            .hint("rebalance", PART).write.partitionBy(PART).parquet(path)

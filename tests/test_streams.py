@@ -13,6 +13,15 @@ def test_sessions_over_both_deliveries(spark, sf001, job):
     assert_same(job(spark, sf001), duckdb_frame(sf001, streams.SESSIONS_OVER_BOTH_SQL))
 
 
+def test_a_file_at_a_time_gives_the_same_sessions(spark, sf001):
+    assert_same(streams.stream_sessions(spark, sf001, files_per_batch=1), duckdb_frame(sf001, streams.SESSIONS_OVER_BOTH_SQL))
+
+
+def test_stream_conversion_landing(spark, sf001, odd_untied):
+    for folder in (sf001, odd_untied):
+        assert_same(streams.stream_conversion_landing(spark, folder), duckdb_frame(folder, streams.STREAMED_CONVERSIONS_SQL))
+
+
 def test_stream_campaign_traffic(spark, sf001):
     assert_same(streams.stream_campaign_traffic(spark, sf001),
                 duckdb_frame(sf001, streams.CAMPAIGN_TRAFFIC_OVER_BOTH_SQL))
@@ -20,7 +29,7 @@ def test_stream_campaign_traffic(spark, sf001):
 
 def test_stream_landing_keeps_latest_delivery(spark, sf001):
     as_of = dt.date(2026, 9, 1)
-    got = streams.stream_land_web_events(spark, sf001, as_of=as_of)
+    got = streams.stream_land_web_events(spark, sf001, as_of=as_of, files_per_batch=1)
     assert_same(got, duckdb_frame(sf001, streams.landed_over_both_sql(as_of)))
 
 
@@ -58,5 +67,5 @@ def test_sessions_over_both_deliveries_on_odd_rows(spark, odd_untied, job):
 
 
 def test_stream_journeys_on_odd_rows(spark, odd_untied):
-    assert_same(streams.stream_journey_attribution(spark, odd_untied),
+    assert_same(streams.stream_journey_attribution(spark, odd_untied, files_per_batch=1),
                 duckdb_frame(odd_untied, streams.JOURNEYS_OVER_BOTH_SQL))
