@@ -1,0 +1,24 @@
+"""Tables of which an update rewrites only the parts it touches."""
+
+from pyspark.sql import functions as F
+
+from clickpath.sources.parts import PartedTable
+
+
+def test_an_update_leaves_other_parts_alone(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id", "id % 7 as value")
+    table = PartedTable(spark, str(tmp_path / "t"), rows.schema, F.col("id"), parts=8)
+    assert table.read().count() == 0
+    table.replace(rows, range(8), "a")
+    files = set(table.read().inputFiles())
+    change = spark.createDataFrame([(5, 100)], rows.schema)
+    touched = table.parts_of(change)
+    assert len(touched) == 1
+    table.replace(table.read(touched).filter("id <> 5").unionByName(change), touched, "b")
+    assert len(files & set(table.read().inputFiles())) >= 7
+    got = {r["id"]: r["value"] for r in table.read().collect()}
+    assert got == {i: 100 if i == 5 else i % 7 for i in range(200)}
+    assert {r["value"] for r in table.read(before="b").filter("id = 5").collect()} == {5}
+    # A part that loses all its rows reads back as empty.
+    table.replace(spark.createDataFrame([], rows.schema), touched, "c")
+    assert table.read(touched).count() == 0 and table.read().count() < 200
