@@ -3,14 +3,16 @@
 1. Equal vectors are merged.
 2. Random hyperplanes sort the rest into buckets; comparing neighbours in that
    order gives every vector a first list of near ones.
-3. Rounds of NN-descent compare the neighbours of each vector with each other,
-   as neighbours of neighbours tend to be near, and keep the best few per vector.
+3. NN-descent compares the neighbours of each vector with each other, as
+   neighbours of neighbours tend to be near, and keeps the best few per vector.
 4. Pairs of at least the threshold become links, linked vectors components.
-   A list that is full of links is saturated: more may exist than it can hold.  So
-   lists are enlarged to the whole component, whose members are compared in
-   blocks that spread over tasks.  Every link within a component is found.
-5. An audit compares a random sample with all vectors.  While links between
-   different components come up, refinement goes on.
+   Links that join components are kept whatever their place in a list.  A list
+   that is full of links is saturated: more may exist than it can hold.  So it is
+   enlarged by as many places for vectors outside the component, and members of a
+   component are compared in blocks that spread over tasks.  Every link within a
+   component is found.
+5. An audit compares a random sample with all vectors.  Until it finds nearly all
+   links within components, the work goes on with new hyperplanes.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.llm.batches import runs
@@ -33,7 +35,10 @@ BUCKET = 256
 BLOCK = 2048
 AUDITED = 1000
 LEAST_RECALL = 0.99
-PAIR = "id long, other long, cosine double"
+#: Cosines this near to the threshold are decided in double precision.
+CLOSE = 1e-6
+#: ``outside``: not known to be in one component.  ``joins``: a link between components.
+PAIR = "id long, other long, cosine double, outside boolean, joins boolean"
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -43,40 +48,75 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _pairs(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(others), pa.array(cosines.astype(np.float64))],
-                                      ["id", "other", "cosine"])
+def _pairs(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray, outside: np.ndarray, joins: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids), pa.array(others), pa.array(cosines.astype(np.float64)), pa.array(outside), pa.array(joins)],
+        ["id", "other", "cosine", "outside", "joins"])
 
 
-def _best(ids: np.ndarray, unit: np.ndarray, k: int) -> pa.RecordBatch:
-    """The ``k`` nearest of a small group for each of its members."""
+def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links (two arrays of places) that hold together all that ``linked`` joins, and the group of each place."""
+    group, ends = np.arange(len(linked)), [np.zeros((2, 0), np.int64)]
+    while True:
+        across = linked & (group[:, None] != group)
+        a = np.flatnonzero(across.any(axis=1))
+        if not len(a):
+            return *np.concatenate(ends, axis=1), group
+        b = across[a].argmax(axis=1)
+        ends.append(np.stack([a, b]))
+        while (group[a] != group[b]).any():
+            low = np.minimum(group[a], group[b])
+            np.minimum.at(group, group[a], low)
+            np.minimum.at(group, group[b], low)
+            while (group != group[group]).any():
+                group = group[group]
+
+
+def _best(ids: np.ndarray, unit: np.ndarray, k: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The ``k`` nearest of a small group for each of its members, both among those it
+    is linked with, directly or not, and among the others; and links that join them."""
     near = unit @ unit.T
     np.fill_diagonal(near, -2)
+    a, b, group = _forest(near >= threshold + CLOSE)
+    apart = group[:, None] != group
+    unsure = np.nonzero((np.abs(near - threshold) < CLOSE) & apart)
+    a, b = np.concatenate([a, unsure[0]]), np.concatenate([b, unsure[1]])
+    yield _pairs(ids[a], ids[b], near[a, b], apart[a, b], np.full(len(a), True))
     k = min(k, len(ids) - 1)
-    top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    return _pairs(np.repeat(ids, k), ids[top].ravel(), np.take_along_axis(near, top, 1).ravel())
+    for outside in (True, False) if len(a) else (True,):
+        part = np.where(apart == outside, near, -2)
+        top = np.argpartition(-part, k - 1, axis=1)[:, :k]
+        a, i = np.nonzero(np.take_along_axis(part, top, 1) > -2)
+        b = top[a, i]
+        yield _pairs(ids[a], ids[b], near[a, b], np.full(len(a), outside), np.full(len(a), False))
 
 
 def _keep_best(pairs: DataFrame, k: int) -> DataFrame:
-    once = pairs.groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cosine"), "other"))
-    return once.withColumn("place", place).filter(F.col("place") <= k)
+    """Lists of the ``k`` best inside and outside the component, and all pairs that join components."""
+    once = pairs.groupBy("id", "other").agg(
+        F.max("cosine").alias("cosine"), F.min("outside").alias("outside"), F.max("joins").alias("joins"))
+    place = F.row_number().over(Window.partitionBy("id", "outside").orderBy(F.desc("cosine"), "other"))
+    return once.withColumn("place", place).filter((F.col("place") <= k) | F.col("joins")).drop("place")
+
 
+def hashed(nodes: DataFrame, size: int, threshold: float, seed: int = 0, k: int = NEIGHBOURS, tables: int = TABLES) -> DataFrame:
+    """Neighbour lists from comparing vectors that fall on the same side of random planes.
 
-def first_graph(nodes: DataFrame, size: int, k: int = NEIGHBOURS, tables: int = TABLES) -> DataFrame:
-    """Neighbour lists from comparing vectors that fall on the same side of random planes."""
+    Large buckets are cut along one more random direction, so that each table cuts them elsewhere.
+    """
     bits = max(1, (size // BUCKET).bit_length())
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 unit = matrix(batch.column("v"))
-                planes = np.random.default_rng(7).standard_normal((unit.shape[1], tables * bits)).astype(np.float32)
-                sides = (unit @ planes > 0).reshape(len(unit), tables, bits) @ (1 << np.arange(bits))
+                planes = np.random.default_rng([7, seed]).standard_normal((unit.shape[1], tables * (bits + 1))).astype(np.float32)
+                along = (unit @ planes).reshape(len(unit), tables, bits + 1)
+                sides = (along[:, :, :bits] > 0) @ (1 << np.arange(bits))
                 for t in range(tables):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(unit), t)), pa.array(sides[:, t]), batch.column("id"), batch.column("v")],
-                        ["t", "code", "id", "v"])
+                        [pa.array(np.full(len(unit), t)), pa.array(sides[:, t]), pa.array(along[:, t, bits]),
+                         batch.column("id"), batch.column("v")], ["t", "code", "along", "id", "v"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,62 +128,85 @@ def first_graph(nodes: DataFrame, size: int, k: int = NEIGHBOURS, tables: int =
                     for s in range(start, end, 4 * BUCKET):
                         e = min(end, s + 4 * BUCKET)
                         if e - s > 1:
-                            yield _best(ids[s:e], unit[s:e], k)
+                            yield from _best(ids[s:e], unit[s:e], k, threshold)
 
-    order = ["t", "code", "id"]
-    pairs = nodes.mapInArrow(codes, "t long, code long, id long, v array<float>").repartitionByRange(*order) \
+    order = ["t", "code", "along", "id"]
+    pairs = nodes.mapInArrow(codes, "t long, code long, along float, id long, v array<float>").repartitionByRange(*order) \
         .sortWithinPartitions(*order).mapInArrow(compare, PAIR)
     return _stored(_keep_best(pairs, k), "neighbours")
 
 
-def refined(graph: DataFrame, nodes: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """One round of NN-descent: compare the neighbours of each vector with each other."""
-    back = Window.partitionBy("other").orderBy(F.xxhash64("id", "other"))
+def refined(graph: DataFrame, nodes: DataFrame, threshold: float, k: int = NEIGHBOURS) -> DataFrame:
+    """One round of NN-descent: compare the neighbours of each vector with each other.
+
+    ``nodes`` has the ``label`` of each vector's component.
+    """
+    own, theirs = nodes.select("id", "label"), nodes.select(F.col("id").alias("other"), F.col("label").alias("theirs"))
+    graph = _stored(_keep_best(graph.join(own, "id").join(theirs, "other").select(
+        "id", "other", "cosine", (F.col("label") != F.col("theirs")).alias("outside"), F.lit(False).alias("joins")), k), "neighbours")
+    back = Window.partitionBy("other", "outside").orderBy(F.xxhash64("id", "other"))
     reverse = graph.withColumn("n", F.row_number().over(back)).filter(F.col("n") <= k).select(
         F.col("other").alias("centre"), F.col("id").alias("id"))
     members = graph.select(F.col("id").alias("centre"), F.col("other").alias("id")).unionByName(reverse) \
         .unionByName(graph.select(F.col("id").alias("centre"), "id")).distinct()
-    worst = graph.groupBy("id").agg(F.when(F.count(F.lit(1)) >= k, F.min("cosine")).otherwise(F.lit(-1.0)).alias("worst"))
-    known = nodes.join(worst, "id", "left").select("id", "v", F.coalesce("worst", F.lit(-1.0)).alias("worst"))
+
+    def worst(of: Column) -> Column:
+        return F.when(F.count_if(of) >= k, F.min(F.when(of, F.col("cosine")))).otherwise(F.lit(-1.0))
+
+    bars = graph.groupBy("id").agg(worst(~F.col("outside")).alias("inner"), worst(F.col("outside")).alias("outer"))
+    known = nodes.join(bars, "id", "left").select(
+        "id", "v", "label", F.coalesce("inner", F.lit(-1.0)).alias("inner"), F.coalesce("outer", F.lit(-1.0)).alias("outer"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, ["centre"]):
-            centre, ids, worst = (table.column(c).to_numpy() for c in ("centre", "id", "worst"))
+            centre, ids, label, inner, outer = (table.column(c).to_numpy() for c in ("centre", "id", "label", "inner", "outer"))
             unit = matrix(table.column("v"))
             edges = [0, *(np.flatnonzero(centre[1:] != centre[:-1]) + 1), len(ids)]
             found = []
             for s, e in zip(edges, edges[1:]):
                 near = unit[s:e] @ unit[s:e].T
                 np.fill_diagonal(near, -2)
-                a, b = np.nonzero(near > worst[s:e, None])
-                found.append((ids[s + a], ids[s + b], near[a, b]))
+                outside = label[s:e, None] != label[s:e]
+                joins = outside & (near >= threshold - CLOSE)
+                a, b = np.nonzero(joins | (near > np.where(outside, outer[s:e, None], inner[s:e, None])))
+                found.append((ids[s + a], ids[s + b], near[a, b], outside[a, b], joins[a, b]))
             yield _pairs(*(np.concatenate(c) for c in zip(*found)))
 
     pairs = members.join(known, "id").repartition("centre").sortWithinPartitions("centre").mapInArrow(compare, PAIR)
-    return _stored(_keep_best(pairs.unionByName(graph.select("id", "other", "cosine")), k), "neighbours")
+    return _stored(_keep_best(pairs.unionByName(graph), k), "neighbours")
 
 
-def _audit(nodes: DataFrame, labels: DataFrame, threshold: float, sample: int) -> float:
-    """Share of a random sample's links, found by comparing it with all vectors, that
-    lie within one component."""
-    asked = nodes.orderBy(F.xxhash64("id", F.lit("audit"))).limit(sample).toArrow()
-    if not asked.num_rows:
-        return 1.0
-    held = nodes.sparkSession.sparkContext.broadcast((asked.column("id").to_numpy(), matrix(asked.column("v"))))
+def _audit(nodes: DataFrame, threshold: float, sample: int, seed: int) -> tuple[float, DataFrame]:
+    """Share of a random sample's links, found by comparing it with all vectors, that lie
+    within one component; and the nearest link of each sampled vector to each other component."""
+    asked = nodes.orderBy(F.xxhash64("id", F.lit(f"audit {seed}"))).limit(sample).toArrow()
+    held = nodes.sparkSession.sparkContext.broadcast(
+        (asked.column("id").to_numpy(), asked.column("label").to_numpy(), matrix(asked.column("v")) if asked.num_rows else None))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked_ids, asked_unit = held.value
+        asked_ids, asked_label, asked_unit = held.value
         for batch in batches:
             if batch.num_rows:
+                ids, label = batch.column("id").to_numpy(), batch.column("label").to_numpy()
                 near = asked_unit @ matrix(batch.column("v")).T
-                a, b = np.nonzero(near >= threshold)
-                yield _pairs(asked_ids[a], batch.column("id").to_numpy()[b], near[a, b])
-
-    links = nodes.mapInArrow(compare, PAIR).filter("id != other")
-    other = labels.select(F.col("node").alias("other"), F.col("label").alias("other_label"))
-    seen = links.join(labels, links["id"] == labels["node"], "left").join(other, "other", "left").agg(
-        F.count(F.lit(1)), F.count_if(F.col("label") == F.col("other_label"))).first()
-    return seen[1] / seen[0] if seen[0] else 1.0
+                near[asked_ids[:, None] == ids] = -2
+                sure, same = near >= threshold + CLOSE, asked_label[:, None] == label
+                a, b = np.nonzero(~same & (near >= threshold - CLOSE))
+                order = np.lexsort((-near[a, b], label[b], a))
+                a, b = a[order], b[order]
+                first = np.ones(len(a), bool)
+                first[1:] = (a[1:] != a[:-1]) | (label[b[1:]] != label[b[:-1]])
+                a, b = a[first], b[first]
+                links, within = sure.sum(axis=1), (sure & same).sum(axis=1)
+                none = np.zeros(len(a), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(c)) for c in (
+                        (asked_ids, asked_ids[a]), (asked_ids, ids[b]), (np.ones(len(asked_ids)), near[a, b].astype(np.float64)),
+                        (links, none), (within, none))], ["id", "other", "cosine", "links", "within"])
+
+    seen = _stored(nodes.mapInArrow(compare, "id long, other long, cosine double, links long, within long"), "audit")
+    total = seen.agg(F.sum("links"), F.sum("within")).first()
+    return total[1] / total[0] if total[0] else 1.0, seen.filter("id != other").select("id", "other", "cosine")
 
 
 def _links_within(members: DataFrame, threshold: float, block: int) -> DataFrame:
@@ -195,17 +258,30 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
     nodes = _stored(groups.withColumn("norm", norm).select(
         "id", F.transform("raw", lambda x: (x / F.col("norm")).cast("float")).alias("v")), "unit-vectors")
     size = groups.count()
-    graph = first_graph(nodes, size, neighbours)
-    recall, before = 0.0, None
-    while True:
-        graph = refined(graph, nodes, neighbours)
-        now = graph.agg(F.sum("cosine")).first()[0]
-        links = graph.filter(F.col("cosine") >= threshold + 1e-6).select(F.col("id").alias("src"), F.col("other").alias("dst"))
-        labels = connected_components(_sure(graph, groups, threshold).unionByName(links))
-        recall = _audit(nodes, labels, threshold, AUDITED)
-        if recall >= least_recall or now == before:
+    labels = nodes.select(F.col("id").alias("node"), F.col("id").alias("label"))
+    graph, recall, turn = None, 0.0, 0
+
+    def joined(pairs: DataFrame) -> DataFrame:
+        """Components after adding the links among ``pairs``."""
+        links = pairs.filter(F.col("cosine") >= threshold + CLOSE).select(F.col("id").alias("src"), F.col("other").alias("dst"))
+        known = labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))
+        return _stored(connected_components(known.unionByName(links).unionByName(_sure(pairs, groups, threshold))), "components")
+
+    def labelled() -> DataFrame:
+        return nodes.join(labels.withColumnRenamed("node", "id"), "id")
+
+    while size and recall < least_recall:
+        found = hashed(nodes, size, threshold, turn, neighbours)
+        graph = graph.unionByName(found) if graph else found
+        labels = joined(graph)
+        graph = refined(graph, labelled(), threshold, neighbours)
+        labels = joined(graph)
+        recall, missed = _audit(labelled(), threshold, AUDITED, turn)
+        if missed.take(1):
+            labels = joined(missed)
+        if size <= AUDITED:  # every vector was in the sample
             break
-        before = now
+        turn += 1
     members = groups.join(labels, groups["id"] == labels["node"]).select("label", "id", "raw", "copies")
     counts = _links_within(members, threshold, block)
     found = groups.join(labels, groups["id"] == labels["node"], "left").join(counts, "id", "left").select(
@@ -219,7 +295,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
 
 def _sure(graph: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """Pairs too close to the threshold for single precision, decided in double."""
-    close = graph.filter(F.abs(F.col("cosine") - threshold) < 1e-6)
+    close = graph.filter(F.abs(F.col("cosine") - threshold) <= CLOSE)
     dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     a, b = groups.select("id", F.col("raw").alias("a")), groups.select(F.col("id").alias("other"), F.col("raw").alias("b"))
     pairs = close.join(a, "id").join(b, "other")

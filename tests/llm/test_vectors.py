@@ -62,5 +62,17 @@ def test_near_duplicates_match_full_product(spark):
     assert all((r.n_links, r.component_id) == (0, i) for i, r in rows.items() if i >= 10_000)
 
 
+def test_links_between_tight_groups(spark):
+    """Every vector has more links in its own group than a neighbour list holds."""
+    rng = np.random.default_rng(3)
+    centres = np.zeros((2, 16))
+    centres[:, 0], centres[1, 1] = 1, math.tan(math.acos(0.93))
+    x = np.repeat(centres / np.linalg.norm(centres, axis=1, keepdims=True), 12, axis=0) + 0.01 * rng.standard_normal((24, 16))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert (unit @ unit.T).min() > 0.9
+    rows = vectors.near_duplicates(frame(spark, x).filter("v = 'v'")).collect()
+    assert [(r.n_links, r.component_id) for r in rows] == [(23, 0)] * 24
+
+
 def test_no_vectors(spark):
     assert vectors.near_duplicates(frame(spark, made()[:2]).limit(0)).count() == 0
