@@ -2,7 +2,8 @@
 
 1. Equal vectors are merged.
 2. Random hyperplanes sort the rest into buckets; comparing neighbours in that
-   order gives every vector a first list of near ones.
+   order gives every vector a first list of near ones.  The more planes a bucket
+   takes, the more often this is repeated with others.
 3. NN-descent compares the neighbours of each vector with each other, as
    neighbours of neighbours tend to be near, and keeps the best few per vector.
 4. Pairs of at least the threshold become links, linked vectors components.
@@ -11,12 +12,13 @@
    enlarged by as many places for vectors outside the component, and members of a
    component are compared in blocks that spread over tasks.  Every link within a
    component is found.
-5. An audit compares a random sample with all vectors.  Until it finds nearly all
-   links within components, the work goes on with new hyperplanes.
+5. An audit compares a random sample with all vectors.  Until vectors have nearly
+   all their links within their component, the work goes on with new hyperplanes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +32,8 @@ from clickpath.operators.components import connected_components
 from clickpath.session import scratch_path
 
 NEIGHBOURS = 8
-TABLES = 4
+#: Hash tables of one round; more of them follow with the next.
+LEAST_TABLES, MOST_TABLES = 4, 64
 BUCKET = 256
 BLOCK = 2048
 AUDITED = 1000
@@ -99,12 +102,23 @@ def _keep_best(pairs: DataFrame, k: int) -> DataFrame:
     return once.withColumn("place", place).filter((F.col("place") <= k) | F.col("joins")).drop("place")
 
 
-def hashed(nodes: DataFrame, size: int, threshold: float, seed: int = 0, k: int = NEIGHBOURS, tables: int = TABLES) -> DataFrame:
+def tables_for(bits: int, threshold: float, chance: float = LEAST_RECALL) -> int:
+    """Hash tables after which a pair at the threshold has shared a bucket with the given ``chance``."""
+    together = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** bits
+    if together >= chance:
+        return LEAST_TABLES
+    if together <= 0:
+        return MOST_TABLES
+    return min(MOST_TABLES, max(LEAST_TABLES, math.ceil(math.log1p(-chance) / math.log1p(-together))))
+
+
+def hashed(nodes: DataFrame, size: int, threshold: float, seed: int = 0, k: int = NEIGHBOURS) -> DataFrame:
     """Neighbour lists from comparing vectors that fall on the same side of random planes.
 
     Large buckets are cut along one more random direction, so that each table cuts them elsewhere.
     """
     bits = max(1, (size // BUCKET).bit_length())
+    tables = tables_for(bits, threshold)
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,8 +191,12 @@ def refined(graph: DataFrame, nodes: DataFrame, threshold: float, k: int = NEIGH
 
 
 def _audit(nodes: DataFrame, threshold: float, sample: int, seed: int) -> tuple[float, DataFrame]:
-    """Share of a random sample's links, found by comparing it with all vectors, that lie
-    within one component; and the nearest link of each sampled vector to each other component."""
+    """Share of a vector's links that lie within its component, averaged over a random sample
+    of vectors with links; and the nearest link of each to each other component.
+
+    The sample is compared with all vectors.  Each vector counts the same, so a large
+    group with its many links can't hide what others lack.
+    """
     asked = nodes.orderBy(F.xxhash64("id", F.lit(f"audit {seed}"))).limit(sample).toArrow()
     held = nodes.sparkSession.sparkContext.broadcast(
         (asked.column("id").to_numpy(), asked.column("label").to_numpy(), matrix(asked.column("v")) if asked.num_rows else None))
@@ -205,8 +223,9 @@ def _audit(nodes: DataFrame, threshold: float, sample: int, seed: int) -> tuple[
                         (links, none), (within, none))], ["id", "other", "cosine", "links", "within"])
 
     seen = _stored(nodes.mapInArrow(compare, "id long, other long, cosine double, links long, within long"), "audit")
-    total = seen.agg(F.sum("links"), F.sum("within")).first()
-    return total[1] / total[0] if total[0] else 1.0, seen.filter("id != other").select("id", "other", "cosine")
+    share = seen.groupBy("id").agg((F.sum("within") / F.nullif(F.sum("links"), F.lit(0))).alias("share"))
+    recall = share.agg(F.avg("share")).first()[0]
+    return 1.0 if recall is None else recall, seen.filter("id != other").select("id", "other", "cosine")
 
 
 def _links_within(members: DataFrame, threshold: float, block: int) -> DataFrame:

@@ -74,5 +74,20 @@ def test_links_between_tight_groups(spark):
     assert [(r.n_links, r.component_id) for r in rows] == [(23, 0)] * 24
 
 
+def test_pairs_beside_a_large_group(spark):
+    """Nearly all links lie in one group; the pairs must be found all the same."""
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[4000:] = x[4000] + 0.01 * rng.standard_normal((2000, 64))
+    x[1:4000:2] = x[:4000:2] + 0.46 * x[1:4000:2]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    pairs = [i for i in range(0, 4000, 2) if unit[i] @ unit[i + 1] > 0.901]
+    rows = {r.vec_id: r for r in vectors.near_duplicates(frame(spark, x)).collect()}
+    assert len(pairs) > 1000
+    assert np.mean([rows[i + 1].component_id == i for i in pairs]) >= 0.98
+    assert all(rows[i].n_links == 1999 for i in range(4000, 6000))
+
+
 def test_no_vectors(spark):
     assert vectors.near_duplicates(frame(spark, made()[:2]).limit(0)).count() == 0
