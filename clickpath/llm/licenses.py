@@ -43,16 +43,16 @@ PHRASES = (
 #: Licence label: (pattern of its name in words, keyword).
 NAMES = {
     "0bsd": ("zero clause bsd", "bsd"),
-    "afl-3.0": ("academic free(?: license)?(?: version| v)? ?3(?: 0)?", "academic"),
-    "agpl-3.0": (r"(?:gnu )?(?:affero general public license|agpl)(?: version| v)? ?3(?: 0)?", "agpl|affero"),
-    "apache-1.1": ("apache(?: software)?(?: license)?(?: version| v)? ?1 1", "apache"),
-    "apache-2.0": ("apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?", "apache"),
-    "artistic-2.0": ("artistic(?: license)?(?: version| v)? ?2(?: 0)?", "artistic"),
+    "afl-3.0": ("academic free(?: license)?(?: version| ?v)? ?3(?: 0)?", "academic"),
+    "agpl-3.0": (r"(?:gnu )?(?:affero general public license|agpl)(?: version| ?v)? ?3(?: 0)?", "agpl|affero|agplv3|agpl3"),
+    "apache-1.1": ("apache(?: software)?(?: license)?(?: version| ?v)? ?1 1", "apache|apachev1"),
+    "apache-2.0": ("apache(?: software)?(?: license)?(?: version| ?v)? ?2(?: 0)?", "apache|apachev2|apache2"),
+    "artistic-2.0": ("artistic(?: license)?(?: version| ?v)? ?2(?: 0)?", "artistic"),
     "beerware": ("beer ?ware", "beerware|beer"),
     "bsd-2-clause": ("(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)", "bsd|freebsd"),
     "bsd-3-clause": ("(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)", "bsd"),
     "bsd-4-clause": ("(?:original bsd|bsd 4 clause|4 clause bsd)", "bsd"),
-    "bsl-1.0": ("boost software(?: license)?(?: version| v)?(?: 1 0)?", "boost"),
+    "bsl-1.0": ("boost software(?: license)?(?: version| ?v)?(?: 1 0)?", "boost"),
     "busl-1.1": ("business source license(?: 1 1)?", "business"),
     "cc0-1.0": ("(?:cc0|creative commons zero)(?: 1 0)?", "cc0|commons"),
     "cc-by-4.0": ("(?:cc by|creative commons attribution) 4 0", "cc|commons"),
@@ -65,27 +65,27 @@ NAMES = {
     "cecill-2.1": ("cecill(?: free software)?(?: license)?(?: 2 1)?", "cecill"),
     "cpl-1.0": ("common public license(?: 1 0)?", "common"),
     "ecl-2.0": ("educational community(?: license)?(?: 2 0)?", "educational"),
-    "epl-1.0": ("eclipse public(?: license)?(?: version| v)? ?1(?: 0)?", "eclipse"),
-    "epl-2.0": ("eclipse public(?: license)?(?: version| v)? ?2(?: 0)?", "eclipse"),
-    "eupl-1.2": ("(?:european union public licen[cs]e|eupl)(?: version| v)?(?: ?1 2)?", "eupl|european"),
+    "epl-1.0": ("eclipse public(?: license)?(?: version| ?v)? ?1(?: 0)?", "eclipse"),
+    "epl-2.0": ("eclipse public(?: license)?(?: version| ?v)? ?2(?: 0)?", "eclipse"),
+    "eupl-1.2": ("(?:european union public licen[cs]e|eupl)(?: version| ?v)?(?: ?1 2)?", "eupl|european|euplv1"),
     "gfdl-1.3": ("gnu free documentation(?: license)?(?: 1 3)?", "documentation"),
-    "gpl-2.0": ("(?:gnu )?(?:general public license|gpl)(?: version| v)? ?2(?: 0)?", "gpl|public|gplv2"),
-    "gpl-3.0": ("(?:gnu )?(?:general public license|gpl)(?: version| v)? ?3(?: 0)?", "gpl|public|gplv3"),
+    "gpl-2.0": ("(?:gnu )?(?:general public license|gpl)(?: version| ?v)? ?2(?: 0)?", "gpl|public|gplv2|gpl2"),
+    "gpl-3.0": ("(?:gnu )?(?:general public license|gpl)(?: version| ?v)? ?3(?: 0)?", "gpl|public|gplv3|gpl3"),
     "isc": ("isc", "isc"),
-    "lgpl-2.1": ("(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?: version| v)? ?2(?: 1)?", "lgpl|lesser|library"),
-    "lgpl-3.0": ("(?:gnu )?(?:lesser general public license|lgpl)(?: version| v)? ?3(?: 0)?", "lgpl|lesser"),
+    "lgpl-2.1": ("(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?: version| ?v)? ?2(?: 1)?", "lgpl|lesser|library|lgplv2|lgpl2"),
+    "lgpl-3.0": ("(?:gnu )?(?:lesser general public license|lgpl)(?: version| ?v)? ?3(?: 0)?", "lgpl|lesser|lgplv3|lgpl3"),
     "lppl-1.3": ("latex project public(?: license)?(?: 1 3)?", "latex"),
     "mit": ("(?:mit|expat|x11)", "mit|expat|x11"),
     "mit-0": ("mit no attribution", "mit"),
-    "mpl-1.1": ("mozilla public(?: license)?(?: version| v)? ?1 1", "mozilla"),
-    "mpl-2.0": ("(?:mozilla public(?: license)?|mpl)(?: version| v)? ?2(?: 0)?", "mozilla|mpl"),
+    "mpl-1.1": ("mozilla public(?: license)?(?: version| ?v)? ?1 1", "mozilla"),
+    "mpl-2.0": ("(?:mozilla public(?: license)?|mpl)(?: version| ?v)? ?2(?: 0)?", "mozilla|mpl|mplv2|mpl2"),
     "ms-pl": ("microsoft public", "microsoft"),
     "ms-rl": ("microsoft reciprocal", "microsoft"),
     "ncsa": ("(?:university of illinois|ncsa)(?: open source)?", "ncsa|illinois"),
     "odbl-1.0": ("(?:open database|odbl)", "odbl|database"),
     "ofl-1.1": ("(?:sil )?open font(?: license)?(?: 1 1)?", "font"),
     "openssl": ("openssl", "openssl"),
-    "osl-3.0": ("open software(?: license)?(?: version| v)? ?3(?: 0)?", "software"),
+    "osl-3.0": ("open software(?: license)?(?: version| ?v)? ?3(?: 0)?", "software"),
     "php-3.01": ("php(?: license)? 3 01", "php"),
     "postgresql": ("postgresql", "postgresql"),
     "psf-2.0": ("python software foundation(?: license)?(?: 2 0)?", "python"),
@@ -96,6 +96,42 @@ NAMES = {
     "zpl-2.1": ("zope public(?: license)?(?: 2 1)?", "zope"),
 }
 
+
+
+def _versioned(full: str, major: str, minor: str = "0", short: str = "") -> str:
+    """A licence's full name with its version, or its short name with one that can't be a mere number."""
+    number = f"{major}(?: {minor})?" if minor == "0" or short else f"{major} {minor}"
+    publisher = "(?: as published by the free software foundation)?(?: either)?"
+    forms = [f"{full}{publisher}(?: version| ?v)? ?{number}", f"version {number} of the {full}"]
+    if short:
+        forms.append(f"{short}(?:(?: version| ?v) ?{number}| ?{major} {minor})")
+    return f"(?:{'|'.join(forms)})"
+
+
+#: Names that state a licence without any words around them.
+ALONE = {
+    "afl-3.0": _versioned("academic free license", "3"),
+    "agpl-3.0": _versioned("(?:gnu )?affero general public license", "3", short="agpl"),
+    "apache-1.1": _versioned("apache(?: software)? license", "1", "1"),
+    "apache-2.0": _versioned("apache(?: software)? license", "2"),
+    "artistic-2.0": _versioned("artistic license", "2"),
+    "bsd-2-clause": "(?:bsd 2 clause|2 clause bsd)",
+    "bsd-3-clause": "(?:bsd 3 clause|3 clause bsd)",
+    "bsd-4-clause": "(?:bsd 4 clause|4 clause bsd)",
+    "epl-1.0": _versioned("eclipse public license", "1"),
+    "epl-2.0": _versioned("eclipse public license", "2"),
+    "gpl-2.0": _versioned("(?:gnu )?general public license", "2", short="(?:gnu )?gpl"),
+    "gpl-3.0": _versioned("(?:gnu )?general public license", "3", short="(?:gnu )?gpl"),
+    "lgpl-2.1": _versioned("(?:gnu )?(?:lesser|library) general public license", "2", "1", short="(?:gnu )?lgpl"),
+    "lgpl-3.0": _versioned("(?:gnu )?lesser general public license", "3", short="(?:gnu )?lgpl"),
+    "mpl-1.1": _versioned("mozilla public license", "1", "1"),
+    "mpl-2.0": _versioned("mozilla public license", "2", short="mpl"),
+    "osl-3.0": _versioned("open software license", "3"),
+    "php-3.01": _versioned("php license", "3", "01"),
+} | {label: NAMES[label][0] for label in (
+    "0bsd", "busl-1.1", "cc0-1.0", "cc-by-4.0", "cc-by-sa-4.0", "cc-by-nc-4.0", "cc-by-nd-4.0", "cc-by-nc-sa-4.0",
+    "cc-by-nc-nd-4.0", "cddl-1.0", "cpl-1.0", "eupl-1.2", "unlicense", "wtfpl")}
+
 #: How a notice names its licence: (words before, words after, priority).
 NOTICES = (
     ("spdx license identifier ", "", 6),
@@ -119,10 +155,11 @@ OTHERS = (
 
 
 def rules() -> tuple[Rule, ...]:
-    """Phrases, then every licence name in every form of notice, then other notices."""
+    """Phrases, then every licence name in every form of notice, then names alone, then other notices."""
     named = (Rule(label, f"{before}{name}{after}", keyword, priority)
              for label, (name, keyword) in NAMES.items() for before, after, priority in NOTICES)
-    return (*PHRASES, *named, *OTHERS)
+    alone = (Rule(label, pattern, NAMES[label][1], 4) for label, pattern in ALONE.items())
+    return (*PHRASES, *named, *alone, *OTHERS)
 
 
 _SEPARATORS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))

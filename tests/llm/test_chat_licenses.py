@@ -62,3 +62,23 @@ def test_contained_notices_are_suppressed():
     assert labels("the MIT License; SPDX-License-Identifier: BSD-3-Clause") == ["mit", "bsd-3-clause"]
     assert sorted(labels("under the GNU General Public License version 3 license")) == ["gpl", "gpl-3.0"]
     assert labels("he committed to the limit") == []
+
+
+def test_standard_headers_name_their_licence():
+    for text, label in {
+        "Apache License 2.0": "apache-2.0",
+        "Apache License\n Version 2.0, January 2004": "apache-2.0",
+        "Eclipse Public License - v 2.0": "epl-2.0",
+        "Mozilla Public License, v. 2.0": "mpl-2.0",
+        "modify it under the terms of the GNU General Public License version 3": "gpl-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991": "gpl-2.0",
+        "the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": "gpl-3.0",
+        "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1": "lgpl-2.1",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3": "agpl-3.0",
+        "under version 2 of the GNU General Public License": "gpl-2.0",
+        "GPLv2": "gpl-2.0", "licensed under GPLv3": "gpl-3.0", "GPL-3.0-or-later": "gpl-3.0", "LGPLv2.1": "lgpl-2.1",
+        "Creative Commons Attribution 4.0 International": "cc-by-4.0",
+    }.items():
+        found = licenses.Scanner().detect(licenses.words_of(text))
+        assert [d.rule.label for d in found if not d.rule.always] == [label], text
+    assert not licenses.Scanner().detect(licenses.words_of("apache 2 times, the gpl 3 times"))
