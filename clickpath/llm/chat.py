@@ -2,7 +2,8 @@
 
 Records come as variants, from JSON or from typed columns.  The nested field paths
 that a record has are hashed to a fingerprint, and the fingerprint selects the
-declared mapping that turns the record into (role, text) turns.  Turns are then
+declared mapping that turns the record into (role, text) turns.  A record with the
+fields of several layouts takes the first of them that it has in full.  Turns are then
 written with a template that marks roles.  Control strings inside texts are
 escaped, so a text can neither end its turn nor start another, and reading the
 result back gives the texts unchanged.  All of it runs as built-in functions.
@@ -10,6 +11,8 @@ result back gives the texts unchanged.  All of it runs as built-in functions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,16 +32,17 @@ class Layout(NamedTuple):
     each: tuple[str, str, str] | None = None
 
 
+#: In order of preference, for records that have the fields of several.
 LAYOUTS = (
-    Layout("turn", ("$.role", "$.text"), (("$.role", "$.text"),)),
     Layout("messages", ("$.messages[0].role", "$.messages[0].content"), each=("$.messages", "role", "content")),
     Layout("conversations", ("$.conversations[0].from", "$.conversations[0].value"), each=("$.conversations", "from", "value")),
+    Layout("instruction with input", ("$.instruction", "$.input", "$.output"),
+           (("system", "$.instruction"), ("user", "$.input"), ("assistant", "$.output"))),
+    Layout("instruction", ("$.instruction", "$.output"), (("user", "$.instruction"), ("assistant", "$.output"))),
     Layout("prompt and response", ("$.prompt", "$.response"), (("user", "$.prompt"), ("assistant", "$.response"))),
     Layout("prompt and completion", ("$.prompt", "$.completion"), (("user", "$.prompt"), ("assistant", "$.completion"))),
     Layout("question and answer", ("$.question", "$.answer"), (("user", "$.question"), ("assistant", "$.answer"))),
-    Layout("instruction", ("$.instruction", "$.output"), (("user", "$.instruction"), ("assistant", "$.output"))),
-    Layout("instruction with input", ("$.instruction", "$.input", "$.output"),
-           (("system", "$.instruction"), ("user", "$.input"), ("assistant", "$.output"))),
+    Layout("turn", ("$.role", "$.text"), (("$.role", "$.text"),)),
 )
 #: Other names for roles, in lists of messages.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -79,22 +83,34 @@ def _turns(record: Column, layout: Layout) -> Column:
 
 
 def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """The turns of a record as an array of (role, text); NULL if no layout fits."""
+    """The turns of a record as an array of (role, text); NULL if no layout fits.
+
+    A layout whose fields are all the known ones of the record comes first, then the
+    first layout whose fields the record has among others.
+    """
     found = schema_fingerprint(record, layouts)
     out = F.lit(None).cast(f"array<{TURN}>")
+    for layout in reversed(layouts):
+        has = reduce(and_, (F.variant_get(record, p, "variant").isNotNull() for p in layout.paths))
+        out = F.when(has, _turns(record, layout)).otherwise(out)
     for layout in layouts:
         own = F.xxhash64(F.lit(",".join(sorted(layout.paths))))
         out = F.when(found == own, _turns(record, layout)).otherwise(out)
     return out
 
 
+def unrecognised(records: DataFrame, record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
+    """The rows of ``records`` that fit no layout, which :func:`conversations` has no turns of."""
+    return records.filter(canonical_turns(record, layouts).isNull())
+
+
 def conversations(records: DataFrame, record: Column, id_col: str = "conv_id", order_col: str = "turn",
                   layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """(id, ``turns``): all records of an id, in the order of ``order_col``, as one conversation.
 
     Rows that tie in ``order_col`` are ordered by role and text.  NULL texts and
     roles are empty.  A record that fits no layout adds no turns, and a
-    conversation of only such records has none.  NULL ids form one conversation.
+    conversation of only such records has none; :func:`unrecognised` returns them.  NULL ids form one conversation.
     """
     parts = records.select(F.col(id_col), F.col(order_col).alias("at"), canonical_turns(record, layouts).alias("turns"))
     together = F.array_sort(F.collect_list(F.struct("at", F.coalesce("turns", F.array().cast(f"array<{TURN}>")).alias("turns"))))

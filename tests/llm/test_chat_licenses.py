@@ -41,6 +41,20 @@ def test_layouts_become_the_same_turns(spark):
     assert [f and [tuple(t) for t in f] for f in found] == [None, None, [("user", ""), ("assistant", "a")], None]
 
 
+def test_records_with_fields_of_several_layouts(spark):
+    records = [  # made up for the test
+        '{"messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}], "prompt": "q"}',
+        '{"instruction": "s", "input": "q", "output": "a", "text": "s q a"}',
+        '{"prompt": "q", "response": "a", "question": "other"}',
+        '{"prompt": "q", "text": "t"}',
+    ]
+    df = spark.createDataFrame(list(enumerate(records)), "conv_id long, j string").withColumn("turn", F.lit(0))
+    found = {r.conv_id: [tuple(t) for t in r.turns] for r in chat.conversations(df, F.parse_json("j")).collect()}
+    both = [("user", "q"), ("assistant", "a")]
+    assert found == {0: both, 1: [("system", "s"), *both], 2: both, 3: []}
+    assert [r.conv_id for r in chat.unrecognised(df, F.parse_json("j")).collect()] == [3]
+
+
 def test_phrases_at_every_place(spark):
     rng = random.Random(2)
     pool = "cc by CC-BY, general public license all rights reserved. é x1 the".split()
