@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import chat, language, licenses, mixing, nearest, packing, quality, simhash, vectors, warc
+from clickpath.llm import (
+    chat,
+    language,
+    licenses,
+    mixing,
+    nearest,
+    negatives,
+    packing,
+    phrases,
+    quality,
+    simhash,
+    tokens,
+    vectors,
+    warc,
+)
 from clickpath.session import scratch_path
 
 
@@ -106,3 +120,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of vectors with a cosine of 0.9 or more."""
     return vectors.near_duplicates(table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def hard_negatives(rows: DataFrame) -> DataFrame:
+    """Up to five hard negatives for each of the five best matches of every hundredth vector."""
+    return negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
+    return tokens.count_tokens(table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
