@@ -7,11 +7,13 @@ tells how often the best longer phrase occurs, and shorter stripes hold the coun
 a phrase's parts.
 
 Mappers build stripes over a few MB of text; Spark merges them as rows of prefix, next
-word and count, so the stripe of a very common word is spread over many tasks.  A phrase
-can't be more frequent than its parts.  Words are therefore counted first, then pairs of
-frequent words, then longer phrases of frequent pairs.  What is frequent reaches
-the mappers as a bitmap of fixed size.  A phrase that it lets through by mistake is counted
-and then found to be rare, so results are exact, whatever the size of the corpus.
+word and count, so the stripe of a very common word is spread over many tasks.  Nearly
+all phrases are rare, and those never enter a stripe: a first pass counts the codes of pairs
+and triples of words, which take two to four bytes each, and leaves a bitmap of fixed size that
+marks the frequent ones.  A longer phrase can't be more frequent than its parts, so
+only phrases of marked pairs and triples are counted.  A rare phrase that shares a code or a bit
+with a frequent one is counted too, and then found to be rare, so results are exact,
+whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpath.llm.batches import runs
 from clickpath.session import scratch_path
 
 LONGEST = 5
@@ -41,7 +44,11 @@ BYTES_AT_ONCE = 1 << 22
 ENTRIES_HELD = 400_000
 #: Bits of the bitmap of frequent phrases.
 BITS = 1 << 26
-MIX = 1_000_003
+#: Codes counted by one task, and codes that a mapper holds before it passes them on.
+CODES_PER_SHARE = 1 << 23
+CODES_HELD = 1 << 23
+#: Odd numbers by which the words of a pair or triple are weighed in its code.
+WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 STRIPE = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("next", pa.list_(pa.string())),
                     ("times", pa.list_(pa.int64()))])
 
@@ -68,22 +75,32 @@ def _count_words(stripes: dict, words: list[bytes], seen: int) -> None:
     stripes[b""][None] += new.total()
 
 
-def _count_phrases(stripes: dict, words: list[bytes], seen: int, lang: bytes, sizes: range, bitmap: np.ndarray) -> None:
-    """Count phrases of ``sizes`` words all of whose parts, of one word less than the shortest, are in ``bitmap``."""
-    code = np.fromiter(map(crc32, words, repeat(crc32(lang + b" "))), np.int64, len(words))
+def codes_of(words: list[bytes], lang: bytes) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Codes of the pairs and triples that start at each word, and which of them hold no mark."""
+    code = np.fromiter(map(crc32, words, repeat(crc32(lang + b" "))), np.uint64, len(words))
     word = ~np.fromiter(map(MARK.__eq__, words), bool, len(words))
-    part = sizes[0] - 1
-    if part == 2:
-        code, word = code[:-1] * MIX + code[1:], word[:-1] & word[1:]
-    at = code % (8 * len(bitmap))
-    known = word & ((bitmap[at >> 3] >> (at & 7)) & 1).astype(bool)
-    for size in sizes:
-        last = len(known) - (size - part)
-        if last <= 0:
-            return
-        run = known[:last].copy()
-        for shift in range(1, size - part + 1):
-            run &= known[shift:last + shift]
+    out = {}
+    for size in (2, 3):
+        count = max(len(words) - size + 1, 0)
+        total, whole = np.full(count, size, np.uint64), np.ones(count, bool)
+        for i in range(size):
+            total += code[i:count + i] * WEIGHTS[i]
+            whole &= word[i:count + i]
+        out[size] = total ^ (total >> np.uint64(29)), whole
+    return out
+
+
+def _count_phrases(stripes: dict, words: list[bytes], seen: int, lang: bytes, bitmap: np.ndarray) -> None:
+    """Count the phrases of which every pair and triple is in ``bitmap``."""
+    known = {}
+    for size, (code, whole) in codes_of(words, lang).items():
+        at = code % np.uint64(8 * len(bitmap))
+        known[size] = whole & ((bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+    run = known[2]
+    for size in range(2, LONGEST + 1):
+        if size > 2:  # a phrase is frequent only if the one without its last word and its last triple are
+            count = max(len(words) - size + 1, 0)
+            run = run[:count] & known[3][size - 3:size - 3 + count]
         for i in np.flatnonzero(run).tolist():
             if i + size > seen:
                 stripes[b" ".join(words[i:i + size - 1])][words[i + size - 1]] += 1
@@ -99,26 +116,33 @@ def _emit(lang: str, stripes: dict) -> pa.RecordBatch:
          pa.ListArray.from_arrays(edges, pa.array(times, pa.int64()))], schema=STRIPE)
 
 
-def stripes_of(texts: DataFrame, sizes: range, bitmap: np.ndarray | None = None) -> DataFrame:
+def parts_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes], int]]:
+    """The words of a batch of ``lang`` and ``text``, a few MB of one language at a time."""
+    by_lang = defaultdict(list)
+    for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+        by_lang[lang].append(text)
+    for lang, found in by_lang.items():
+        for words, seen in words_of("\n".join(found).encode().translate(PLAIN)):
+            yield lang, words, seen
+
+
+def stripes_of(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
     """Merged stripes of ``texts`` (``lang``, ``text``): ``lang``, ``prefix``, ``next`` and ``f``.
 
-    For single words the prefix is empty, and a row without a next word has their total.
+    With a bitmap, of the phrases that it lets through; else of single words, whose
+    prefix is empty.  Their row without a next word has their total.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, dict] = defaultdict(lambda: defaultdict(Counter))
         for batch in batches:
-            by_lang = defaultdict(list)
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                by_lang[lang].append(text)
-            for lang, found in by_lang.items():
-                for words, seen in words_of("\n".join(found).encode().translate(PLAIN)):
-                    stripes = held[lang]
-                    if bitmap is None:
-                        _count_words(stripes, words, seen)
-                    else:
-                        _count_phrases(stripes, words, seen, lang.encode(), sizes, bitmap)
-                    if sum(map(len, stripes.values())) > ENTRIES_HELD:
-                        yield _emit(lang, held.pop(lang))
+            for lang, words, seen in parts_by_language(batch):
+                stripes = held[lang]
+                if bitmap is None:
+                    _count_words(stripes, words, seen)
+                else:
+                    _count_phrases(stripes, words, seen, lang.encode(), bitmap)
+                if sum(map(len, stripes.values())) > ENTRIES_HELD:
+                    yield _emit(lang, held.pop(lang))
         for lang, stripes in held.items():
             if stripes:
                 yield _emit(lang, stripes)
@@ -128,16 +152,65 @@ def stripes_of(texts: DataFrame, sizes: range, bitmap: np.ndarray | None = None)
     return entries.groupBy("lang", "prefix", "next").agg(F.sum("times").alias("f"))
 
 
-def bitmap_of(stripes: DataFrame) -> np.ndarray:
-    """The words or pairs of ``stripes`` as a bitmap of ``BITS`` bits, whatever their number."""
-    def code(word: str) -> Column:
-        return F.crc32(F.concat_ws(" ", "lang", word))
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, first bytes first: mostly small ones leave long runs of zeros, which shuffles compress."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def frequent_codes(texts: DataFrame, least: int, shares: int) -> np.ndarray:
+    """A bitmap that marks the code of every pair and triple with ``least`` occurrences or more.
 
-    at = (F.when(F.col("prefix") == "", F.lit(0)).otherwise(code("prefix")) * MIX + code("next")) % BITS
-    packed = stripes.filter(F.col("next").isNotNull()).select((at / 8).cast("int").alias("byte"), (at % 8).cast("int").alias("bit")) \
-        .groupBy("byte").agg(F.expr("bit_or(shiftleft(1, bit))").alias("bits")).toArrow()
+    Codes are dealt over ``shares`` by their upper half.  Mappers sort and count them, and send the gaps
+    between them.
+    """
+    def send(held: list[np.ndarray]) -> pa.RecordBatch:
+        codes = np.concatenate(held)
+        keys, times = np.unique(((codes >> np.uint64(32)) % np.uint64(shares) << np.uint64(32)) | (codes & np.uint64(0xFFFFFFFF)),
+                                return_counts=True)
+        share = (keys >> np.uint64(32)).astype(np.int32)
+        edges = np.r_[0, np.flatnonzero(np.diff(share)) + 1, len(keys)]
+        rows = [(share[s], packed(np.diff(keys[s:e] & np.uint64(0xFFFFFFFF), prepend=np.uint64(0))), packed(times[s:e]))
+                for s, e in zip(edges, edges[1:]) if e > s]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                                          ["share", "gaps", "times"])
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for lang, words, seen in parts_by_language(batch):
+                for length, (codes, whole) in codes_of(words, lang.encode()).items():
+                    first = max(seen - length + 1, 0)  # earlier ones ended in the part before
+                    held.append(codes[first:][whole[first:]])
+                    size += len(held[-1])
+                if size > CODES_HELD:
+                    yield send(held)
+                    held, size = [], 0
+        if size:
+            yield send(held)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, ["share"]):
+            share = table.column("share").to_numpy()
+            edges = np.r_[0, np.flatnonzero(np.diff(share)) + 1, len(share)]
+            for s, e in zip(edges, edges[1:]):
+                own = table.slice(s, e - s)
+                codes = np.concatenate([np.cumsum(unpacked(g.as_py()), dtype=np.uint32) for g in own.column("gaps")])
+                times = np.concatenate([unpacked(t.as_py()) for t in own.column("times")]).astype(np.int64)
+                order = np.argsort(codes, kind="stable")
+                codes, times = codes[order], times[order]
+                starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+                at = codes[starts][np.add.reduceat(times, starts) >= least] % BITS
+                yield pa.RecordBatch.from_arrays([pa.array((at >> 3).astype(np.int32)), pa.array((1 << (at & 7)).astype(np.int32))],
+                                                 ["byte", "bits"])
+
+    marked = texts.mapInArrow(code, "share int, gaps binary, times binary").repartition("share").sortWithinPartitions("share") \
+        .mapInArrow(count, "byte int, bits int").groupBy("byte").agg(F.bit_or("bits").alias("bits")).toArrow()
     bitmap = np.zeros(BITS // 8, np.uint8)
-    bitmap[packed.column("byte").to_numpy()] = packed.column("bits").to_numpy()
+    bitmap[marked.column("byte").to_numpy()] = marked.column("bits").to_numpy()
     return bitmap
 
 
@@ -165,14 +238,14 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
         stripes.filter((F.col("f") >= least) | F.col("next").isNull()).write.parquet(path)
         return spark.read.schema(stripes.schema).parquet(path)
 
-    words = stored("words", stripes_of(texts, range(1, 2)))
-    pairs = stored("pairs", stripes_of(texts, range(2, 3), bitmap_of(words)))
-    longer = stored("longer", stripes_of(texts, range(3, LONGEST + 1), bitmap_of(pairs)))
-
+    words = stored("words", stripes_of(texts))
     totals = words.filter(F.col("next").isNull()).select("lang", F.col("f").alias("n"))
+    shares = 1 + 2 * (totals.agg(F.sum("n")).first()[0] or 0) // CODES_PER_SHARE
+    longer = stored("phrases", stripes_of(texts, frequent_codes(texts, least, shares)))
+
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
     singles = words.filter(F.col("next").isNotNull())
-    counted = singles.unionByName(pairs).unionByName(longer).withColumn("phrase", phrase)
+    counted = singles.unionByName(longer).withColumn("phrase", phrase)
     candidates = counted.filter(F.col("prefix") != "")
 
     # What a phrase's stripe, and the stripes that end in it, say about longer phrases.

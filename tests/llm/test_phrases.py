@@ -61,8 +61,7 @@ def test_text_in_parts_gives_the_same_stripes(monkeypatch, part):
         found = defaultdict(Counter)
         for words, seen in phrases.words_of(data):
             phrases._count_words(found, words, seen)
-            phrases._count_phrases(found, words, seen, b"en", range(2, 3), everything)
-            phrases._count_phrases(found, words, seen, b"en", range(3, 6), everything)
+            phrases._count_phrases(found, words, seen, b"en", everything)
         return found
 
     whole = stripes()
