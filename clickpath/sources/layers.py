@@ -37,7 +37,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
+def versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
     """(number, tag, complete) of each version folder, oldest first."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
@@ -62,7 +62,7 @@ def current_version(spark: SparkSession, root: str, tag: str | None = None,
     """Path of the newest complete version of a layer, or None.  ``tag``
     keeps only versions with that tag; ``before`` only versions whose tag
     sorts before it."""
-    done = [(n, t) for n, t, ok in _versions(spark, root)
+    done = [(n, t) for n, t, ok in versions(spark, root)
             if ok and (tag is None or t == tag) and (before is None or t < before)]
     return version_path(root, *done[-1]) if done else None
 
@@ -136,6 +136,12 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p, _ = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def stored_schema(spark: SparkSession, version: str) -> StructType | None:
     """The schema a version was written with, if it was stored."""
     text = read_text(spark, _schema_file(version))
@@ -144,7 +150,7 @@ def stored_schema(spark: SparkSession, version: str) -> StructType | None:
 
 def next_version(spark: SparkSession, root: str, tag: str = "") -> str:
     """The path of a layer's next version, which no earlier write has used."""
-    taken = [n for n, _, _ in _versions(spark, root)]
+    taken = [n for n, _, _ in versions(spark, root)]
     return version_path(root, (taken[-1] + 1) if taken else 1, tag)
 
 
