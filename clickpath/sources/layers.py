@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v"
+#: Versions written by this process, which alone it may delete.
+_written: set[str] = set()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -159,10 +161,27 @@ def publish(df: DataFrame, root: str, date_col: str | None = None, date_of: str
     """Write ``df`` as the next version of the layer at ``root``; return its path."""
     path = next_version(df.sparkSession, root, tag)
     write_text(df.sparkSession, _schema_file(path), df.schema.json())
+    _written.add(path)
     write_parquet(df, path, date_col, date_of, sort_by)
     return path
 
 
+def drop_older(spark: SparkSession, root: str) -> list[str]:
+    """Delete all versions of a layer but the newest complete one.
+
+    Only versions that this process wrote are deleted; the paths of others are returned.
+    """
+    current = current_version(spark, root)
+    older = [version_path(root, number, tag) for number, tag, _ in versions(spark, root)]
+    older = [path for path in older if path != current]
+    for path in _written.intersection(older):
+        for made in (path, _schema_file(path)):
+            fs, p, _ = _fs(spark, made)
+            fs.delete(p, True)
+        _written.discard(path)
+    return [path for path in older if exists(spark, path)]
+
+
 def read_layer(spark: SparkSession, root: str, columns: list[str], schema=None, tag: str | None = None) -> DataFrame:
     path = current_version(spark, root, tag)
     if path is None:
