@@ -139,9 +139,9 @@ def folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """Bytes of all files under ``path``."""
+    """Bytes of all files under ``path``; 0 if there is nothing."""
     fs, p, _ = _fs(spark, path)
-    return fs.getContentSummary(p).getLength()
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
 
 
 def stored_schema(spark: SparkSession, version: str) -> StructType | None:
