@@ -100,18 +100,16 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     """Fit a model on rows with a text and a language.
 
     About ``sample_per_language`` rows of each language are used, drawn by a
-    hash of the id; languages with fewer rows use them all.  With no usable row
-    the model knows no language; with one language it always answers that.
+    hash of the id; languages with fewer rows use them all.  Letterless texts
+    teach nothing and are left out first.  With no usable row the model knows
+    no language; with one language it always answers that.
     """
-    known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
-    names = sorted(sizes)
-    families = sorted({family_of(n) for n in names})
-    languages = {f: [n for n in names if family_of(n) == f] for f in families}
-    if len(names) < 2:
-        return LanguageModel(families, languages, np.zeros((len(families), BUCKETS)), np.zeros(len(families)))
+    if not sizes:
+        return LanguageModel([], {}, np.zeros((0, BUCKETS)), np.zeros(0))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("language sample")), F.lit(1_000_000)) / 1e6
-    rate = F.coalesce(*(F.when(F.col(lang_col) == n, F.lit(min(1.0, sample_per_language / sizes[n]))) for n in names))
+    rate = F.coalesce(*(F.when(F.col(lang_col) == n, F.lit(min(1.0, sample_per_language / size))) for n, size in sorted(sizes.items())))
     sample = map_rows(
         known.filter(draw < rate).select(lang_col, text_col),
         lambda langs, texts: ((n, trigram_shares(t).tolist()) for n, t in zip(langs, texts) if _LETTER.search(t)),
@@ -119,10 +117,12 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     ).select("lang", array_to_vector("x").alias("features"))
     sample = sample.repartition(2).persist()
     try:
-        number = {n: float(families.index(family_of(n))) for n in names}
-        to_family = F.coalesce(*(F.when(F.col("lang") == n, F.lit(k)) for n, k in number.items()))
+        names = sorted(r[0] for r in sample.select("lang").distinct().collect())
+        families = sorted({family_of(n) for n in names})
+        languages = {f: [n for n in names if family_of(n) == f] for f in families}
         weights, bias = np.zeros((len(families), BUCKETS)), np.zeros(len(families))
         if len(families) > 1:
+            to_family = F.coalesce(*(F.when(F.col("lang") == n, F.lit(float(families.index(family_of(n))))) for n in names))
             fit = LogisticRegression(regParam=1e-3, maxIter=15, family="multinomial", standardization=False).fit(
                 sample.select("features", to_family.alias("label")))
             weights, bias = fit.coefficientMatrix.toArray(), fit.interceptVector.toArray()

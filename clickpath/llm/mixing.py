@@ -67,7 +67,8 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, id_col:
     """Repeat documents so that sources reach their target shares, in random order.
 
     Returns the columns of ``docs`` plus ``copy``, which counts a document's
-    copies from 0; documents that draw 0 copies are absent.  Draws depend on the
+    copies from 0 and takes the place of a column of that name; documents that draw 0
+    copies are absent.  Draws depend on the
     id, the source and the seed, so rows that repeat an id in one source repeat
     its count too.  No documents, or no weight on any source present, give no
     rows.  See :func:`source_rates` for the weights.

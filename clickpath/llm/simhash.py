@@ -173,10 +173,15 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Columns stay as they are.  Ids are taken to be unique: rows that repeat a
-    kept id all stay, and so do rows with a NULL id, which no group can name.
+    Columns stay as they are.  Of rows that repeat a kept id one stays, any of them if
+    they differ.  Rows with a NULL id all stay, as no group can name them.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
     kept = groups.filter(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept")).distinct()
     nameless = docs.sparkSession.range(1).select(F.lit(None).cast(docs.schema[id_col].dataType).alias("_kept"))
-    return docs.join(kept.unionByName(nameless), docs[id_col].eqNullSafe(F.col("_kept")), "left_semi")
+    single = docs.join(kept.unionByName(nameless), docs[id_col].eqNullSafe(F.col("_kept")), "left_semi")
+    again = docs.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_again")).count().filter("count > 1").select("_again")
+    if again.isEmpty():  # as a rule; texts then needn't be shuffled by id
+        return single
+    return single.join(again, single[id_col].eqNullSafe(F.col("_again")), "left_anti").unionByName(
+        single.join(again, single[id_col] == F.col("_again"), "left_semi").dropDuplicates([id_col]))

@@ -31,7 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.batches import map_rows
+from clickpath.sources import layers
 
+#: Bytes of an archive that one task reads.
+BYTES_PER_TASK = 1 << 24
 LINES_PER_BLOCK = 3000
 CAPTURE = "key string, page_id long, file string, offset long, length long"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string"
@@ -173,9 +176,15 @@ def _block(path: str, offset: int, length: int) -> list[list]:
     return [json.loads(x) for x in gzip.decompress(_opened(f"{path}.gz").read_at(length, offset)).split(b"\n")]
 
 
-def _records(captures: DataFrame) -> DataFrame:
-    """Read the records that captures name, each by its range."""
-    places = captures.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+def _records(captures: DataFrame, archive_bytes: int | None = None) -> DataFrame:
+    """Read the records that captures name, each by its range.
+
+    Captures are tiny beside their records, so the number of tasks for a whole
+    archive follows its bytes.
+    """
+    stretch = F.floor(F.col("offset") / BYTES_PER_TASK)
+    tasks = [] if archive_bytes is None else [1 + archive_bytes // BYTES_PER_TASK]
+    places = captures.select("file", "offset", "length").repartition(*tasks, "file", stretch).sortWithinPartitions("file", "offset")
     return map_rows(places, lambda files, offsets, lengths: (
         parse_record(_opened(f).read_at(n, at)) for f, at, n in zip(files, offsets, lengths)), RECORD)
 
@@ -185,7 +194,7 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.schema("key string, page_id long, path string").parquet(f"{root}/files").select("path")
     captures = map_rows(files, lambda paths: (
         line for p in paths for _, _, at, n in _directory(p) for line in _block(p, at, n)), CAPTURE)
-    return _records(captures)
+    return _records(captures, layers.size(spark, f"{root}/records"))
 
 
 def find(urls: DataFrame, root: str, url_col: str = "url") -> DataFrame:

@@ -40,6 +40,16 @@ def test_language_learned_from_little(spark):
     assert one.predict("some text")[0] == "en" and one.predict("--")[0] == "und"
 
 
+def test_letterless_texts_teach_nothing(spark):
+    schema = "doc_id long, text string, lang string"
+    rows = [(i, t, lang) for i, (lang, t) in enumerate((lang, t) for lang in ("fr", "es") for t in sentences(lang, 5, "few"))]
+    digits = [(100 + i, "12 34 !", lang) for i, lang in enumerate(["en", "de", "xx"])]
+    model = language.learn(spark.createDataFrame(rows + digits, schema))
+    found = [model.predict(t) for _, t, _ in rows + digits] + [model.predict("the water")]
+    assert {lang for lang, _ in found} == {"fr", "es", "und"} and all(0 <= score <= 1 for _, score in found)
+    assert language.learn(spark.createDataFrame(digits, schema)).predict("some text") == ("und", 0.0)
+
+
 def test_quality_on_unseen_texts(spark):
     rng = random.Random(1)
 
@@ -68,6 +78,24 @@ def test_quality_moments_match_numpy(spark):
     assert np.allclose(model.means, [x[y == 0].mean(0), x[y == 1].mean(0)])
 
 
+def test_quality_scores_match_plain_densities(spark):
+    """Scores against Gaussian densities computed with plain inverses and determinants."""
+    texts = [t if i % 3 else t.upper() + "!" * i for i, t in enumerate(t for lang in WORDS for t in sentences(lang, 15, "density"))]
+    labels = [int(i % 3 > 0) for i in range(len(texts))]
+    x, y = np.array([quality.statistics(t) for t in texts]), np.array(labels)
+    model = quality.learn(spark.createDataFrame(list(zip(texts, labels)), "text string, quality int"))
+    groups = [x[y == c] for c in (0, 1)]
+    shared = np.diag(sum(len(g) * g.var(axis=0) for g in groups) / len(x) + 1e-4)
+    logs = []
+    for g in groups:
+        weight = quality.SHRINKAGE + (1 - quality.SHRINKAGE) * x.shape[1] / (x.shape[1] + len(g))
+        spread = (1 - weight) * np.cov(g.T, bias=True) + weight * shared
+        apart = x - g.mean(axis=0)
+        logs.append(-0.5 * (np.einsum("ij,jk,ik->i", apart, np.linalg.inv(spread), apart) + np.log(np.linalg.det(spread))))
+    odds = (logs[1] - logs[0]) / quality.TEMPERATURE + np.log((len(groups[1]) + 1) / (len(groups[0]) + 1))
+    assert np.allclose(model.score(x), 1 / (1 + np.exp(-odds)), atol=1e-6)
+
+
 def test_quality_learned_from_one_class_or_none(spark):
     for rows in ([], [("some text", 1), ("more text", 1)]):
         model = quality.learn(spark.createDataFrame(rows, "text string, quality int"))

@@ -39,6 +39,21 @@ def test_sources_reach_their_weights(spark):
     assert abs(big_rate - 150_000) < 2500
 
 
+def test_copies_invert_the_poisson_distribution(spark):
+    """Every document's copies against sums of probabilities up to its uniform number."""
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "a").alias("source"))
+    rates = {r.source: r.rate for r in mixing.source_rates(docs, {"a": 1.0, None: 3.0}).collect()}
+    got = Counter(r.doc_id for r in mixing.mix(docs, {"a": 1.0, None: 3.0}, seed=4).collect())
+    for r in docs.select("*", mixing.uniform(F.col("doc_id"), F.col("source"), F.lit(4), F.lit(1)).alias("u")).collect():
+        copies, p = 0, math.exp(-rates[r.source])
+        total = p
+        while total <= r.u:
+            copies += 1
+            p *= rates[r.source] / copies
+            total += p
+        assert got[r.doc_id] == copies
+
+
 def test_mixing_nothing(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, source string")
     assert mixing.mix(docs.limit(0)).count() == 0

@@ -49,6 +49,14 @@ def test_lookup_over_many_blocks(spark, tmp_path, monkeypatch):
     assert sorted(r.page_id for r in got) == [i for i, u, _ in pages if warc.url_key(u) in keys]
 
 
+def test_tasks_follow_the_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BYTES_PER_TASK", 1000)
+    root = archive(spark, tmp_path, [(i, f"http://h{i}.example.org/", f"{i} " * 9) for i in range(300)])
+    rows = warc.read_archive(spark, root)
+    used = rows.withColumn("task", F.spark_partition_id()).select("task").distinct().count()
+    assert rows.count() == 300 and used > 10
+
+
 def test_empty_archive(spark, tmp_path):
     root = archive(spark, tmp_path, [])
     assert warc.read_archive(spark, root).count() == 0
