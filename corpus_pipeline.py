@@ -8,6 +8,8 @@ a lost executor never costs more than the stage at work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,36 +20,64 @@ from clickpath.session import scratch_path
 LEAST_CONFIDENCE = 0.25
 
 
-def _keep(docs: DataFrame, scored: DataFrame) -> DataFrame:
-    """``scored`` holds the columns of ``docs`` and its scores; only the former leave the stage."""
-    return scored.select(*docs.columns)
+def _under_plain_names(docs: DataFrame, work: Callable[..., DataFrame]) -> DataFrame:
+    """Apply ``work`` to ``docs`` with its columns numbered, so that none clashes with what the work adds.
+
+    ``work`` also gets the new name of every column.  The result has the columns of ``docs``.
+    """
+    names = {name: f"_{i}" for i, name in enumerate(docs.columns)}
+    return work(docs.toDF(*names.values()), names).select(*names.values()).toDF(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, fitted on their labels, rejects."""
+    """Drop documents that the quality classifier, fitted on their labels, rejects.
+
+    NULL and empty texts are scored like any other; repeated rows share their fate.
+    A document without a label, or with one of several, is judged by its text alone.
+    """
     model = jobs.quality_model(docs, jobs.table(spark, sf_dir, "labels"))
-    return _keep(docs, quality.score(docs, model, keep=tuple(docs.columns)).filter("predicted = 1"))
+    return _under_plain_names(docs, lambda plain, names: quality.score(
+        plain, model, names["text"], keep=tuple(names.values())).filter("predicted = 1"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
-    scored = language.identify(docs, language.learn(docs), keep=tuple(docs.columns))
-    return _keep(docs, scored.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CONFIDENCE)))
+    """Drop documents whose language can't be told.
+
+    Those are texts that are NULL or have no letter, and texts that fit no language better
+    than a guess.  Rows with a NULL ``lang`` teach nothing but are judged; repeated rows share their fate.
+    """
+    model = language.learn(docs)
+    told = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CONFIDENCE)
+    return _under_plain_names(docs, lambda plain, names: language.identify(
+        plain, model, names["text"], keep=tuple(names.values())).filter(told))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=3)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Wordless and NULL texts are one group.  Of rows that repeat an id one stays; rows
+    without an id all stay.
+    """
+    return _under_plain_names(docs, lambda plain, names: simhash.drop_near_duplicates(
+        plain, names["doc_id"], names["text"], shingle_words=3, max_bits=3))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that large sources outweigh small ones less; shuffle."""
-    return mixing.mix(docs, temperature=0.5).select(*docs.columns)
+    """Repeat documents so that large sources outweigh small ones less; shuffle.
+
+    A NULL source is a source of its own.  Texts play no part, so empty ones are mixed like others.
+    """
+    return _under_plain_names(docs, lambda plain, names: mixing.mix(
+        plain, id_col=names["doc_id"], source_col=names["source"], temperature=0.5))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences."""
-    return packing.pack_documents(docs)
+    """Tokenize the documents and pack them into sequences.
+
+    A NULL or empty text is a document of one token.  Repeated rows are packed as often
+    as they come.  Only ids and places leave this stage.
+    """
+    return packing.pack_documents(docs.select("doc_id", "text"))
 
 
 STAGES = [
