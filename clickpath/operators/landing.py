@@ -149,18 +149,12 @@ def merge_latest(target: DataFrame, batch: DataFrame, table: str = "web_events")
 
 def upsert_batch(batch: DataFrame, layer_root: str, table: str = "web_events") -> UpsertReport:
     """Merge ``batch`` into the landing layer at ``layer_root`` and publish the
-    result as the layer's new version."""
+    result as the layer's new version, which is written once."""
     spark = batch.sparkSession
     key = schemas.KEYS[table]
-    checkpoint_root(spark)
     target = layers.read_layer(spark, layer_root, schemas.column_names(table), schemas.struct_type(table))
-    merged = merge_latest(target, conform(batch, table, by="name"), table).checkpoint()
-    known = target.select(key).distinct().withColumn("_known", F.lit(True))
-    stats = (
-        merged.filter(F.col("_from_batch") == 1)
-        .join(known, key, "left")
-        .agg(F.count_if(F.col("_known").isNull()).alias("ins"), F.count_if(F.col("_known")).alias("upd"))
-        .first()
-    )
-    path = layers.publish(merged.drop("_from_batch"), layer_root, **LAYOUTS[table])
-    return UpsertReport(int(stats["ins"] or 0), int(stats["upd"] or 0), path)
+    path = layers.publish(merge_latest(target, conform(batch, table, by="name"), table), layer_root, **LAYOUTS[table])
+    # The new version says which rows came from the batch, so only their keys are looked up in the old one.
+    taken = spark.read.schema(layers.stored_schema(spark, path)).parquet(path).filter("_from_batch = 1").select(key)
+    updated = taken.join(target.select(key), key, "left_semi").count()
+    return UpsertReport(taken.count() - updated, updated, path)

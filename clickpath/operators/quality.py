@@ -7,7 +7,7 @@ enforced row by row; they are counted here, or used to set bad rows aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickpath import schemas
@@ -22,6 +22,32 @@ def _too_long(col: str, limit: int):
     return F.coalesce(F.length(F.col(col)) > limit, F.lit(False))
 
 
+def column_checks(table: str) -> list[tuple[str, str, Column]]:
+    """(rule, column, count of violating rows) of every landing constraint that a single row can break."""
+    cols = schemas.LANDING[table]
+    checks = [("not_null", c.name, F.count_if(F.col(c.name).isNull())) for c in cols if c.not_null]
+    return checks + [("too_long", c.name, F.count_if(_too_long(c.name, c.max_length))) for c in cols if c.max_length]
+
+
+class ObservedConstraints:
+    """Counts constraint violations of rows on their way into a table, without a scan of its own.
+
+    Repeated keys need a shuffle and stay with :func:`constraint_violations`.
+    """
+
+    def __init__(self, table: str):
+        self._checks = column_checks(table)
+        self._seen = Observation()
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        """``df``, counted when it is written."""
+        return df.observe(self._seen, *[count.alias(f"{rule} {column}") for rule, column, count in self._checks])
+
+    def counts(self) -> dict[tuple[str, str], int]:
+        """Violating rows per (rule, column); waits for the write."""
+        return {tuple(name.split(" ")): n for name, n in self._seen.get.items()}
+
+
 def constraint_violations(df: DataFrame, table: str) -> DataFrame:
     """Rows breaking each landing constraint of ``table``, one row per
     (rule, column_name), zero counts included.
@@ -30,10 +56,8 @@ def constraint_violations(df: DataFrame, table: str) -> DataFrame:
     rows; ``not_null`` counts NULLs in the NOT NULL columns; ``too_long`` counts
     values over the declared length.
     """
-    cols = schemas.LANDING[table]
     key = schemas.KEYS[table]
-    checks = [("not_null", c.name, F.count_if(F.col(c.name).isNull())) for c in cols if c.not_null]
-    checks += [("too_long", c.name, F.count_if(_too_long(c.name, c.max_length))) for c in cols if c.max_length]
+    checks = column_checks(table)
     singles = df.agg(*[expr.alias(f"c{i}") for i, (_, _, expr) in enumerate(checks)])
     rows = F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"c{i}").alias("violations"))

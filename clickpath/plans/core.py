@@ -26,9 +26,16 @@ def sessions_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.build_sessions(inputs.web_events(spark, data_dir))
 
 
+def stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions kept in the shared folder, for jobs that read them several times: events are
+    grouped once, and each use reads only the columns it needs."""
+    return layers.store_and_read(sessions_of(spark, data_dir), scratch_path(spark, "shared-sessions"))
+
+
 def journeys_of(spark: SparkSession, data_dir: str, sessions: DataFrame | None = None) -> DataFrame:
-    """Customer journeys computed from the feeds (not stored)."""
-    sessions = sessions if sessions is not None else sessions_of(spark, data_dir)
+    """Customer journeys computed from the feeds (not stored).  They use sessions twice, for ad
+    cost and as touchpoints."""
+    sessions = sessions if sessions is not None else stored_sessions(spark, data_dir)
     return J.build_journeys(inputs.conversions(spark, data_dir), sessions, inputs.ad_impressions(spark, data_dir))
 
 
@@ -74,13 +81,13 @@ def conversion_session_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign report with traffic, spend, revenue, ROI and tier."""
-    sessions = sessions_of(spark, data_dir)
+    sessions = stored_sessions(spark, data_dir)
     return R.build_campaign_roi(journeys_of(spark, data_dir, sessions), sessions)
 
 
 def campaign_roi_by_canonical_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign report with campaign tags folded to one spelling."""
-    sessions = sessions_of(spark, data_dir)
+    sessions = stored_sessions(spark, data_dir)
     return R.build_campaign_roi_canonical(journeys_of(spark, data_dir, sessions), sessions)
 
 

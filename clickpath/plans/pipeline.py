@@ -22,6 +22,7 @@ from clickpath.operators import journeys as J
 from clickpath.operators import landing as L
 from clickpath.operators import reporting as R
 from clickpath.operators import sessions as S
+from clickpath.operators.quality import ObservedConstraints
 from clickpath.plans import inputs
 from clickpath.plans.core import JOURNEY_LAYOUT, SESSION_LAYOUT
 from clickpath.session import scratch_path
@@ -53,6 +54,8 @@ class PipelineRun:
     run_id: str
     written: list[str] = field(default_factory=list)
     skipped: list[str] = field(default_factory=list)
+    #: Per landing table this run wrote: rows breaking each (rule, column), counted during the write.
+    violations: dict[str, dict[tuple[str, str], int]] = field(default_factory=dict)
 
     def layer(self, spark: SparkSession, name: str) -> DataFrame:
         """A layer as this run left it."""
@@ -95,7 +98,12 @@ def run_pipeline(events: DataFrame, impressions: DataFrame, conversions: DataFra
 
     feeds = {"web_events": events, "ad_impressions": impressions, "conversions": conversions}
     for table, feed in feeds.items():
-        if step(f"landing/{table}", lambda t=table, f=feed: L.land(f, t, as_of=as_of, now=now), L.LAYOUTS[table]):
+        watched = ObservedConstraints(table)
+        last = step(f"landing/{table}", lambda t=table, f=feed, w=watched: w.watch(L.land(f, t, as_of=as_of, now=now)), L.LAYOUTS[table])
+        # Spark plans no counting for a feed without rows.
+        if f"landing/{table}" in run.written and not run.layer(spark, f"landing/{table}").isEmpty():
+            run.violations[table] = watched.counts()
+        if last:
             return run
     landed = {t: (lambda t=t: read(f"landing/{t}", schemas.column_names(t))) for t in feeds}
     if step("processed/sessions", lambda: S.build_sessions(landed["web_events"]()), SESSION_LAYOUT):

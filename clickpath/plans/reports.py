@@ -9,8 +9,11 @@ from clickpath.operators import models as M
 from clickpath.operators import paths as P
 from clickpath.operators import sessions as S
 from clickpath.operators import traffic as T
+from clickpath.operators.reach import daily_visitors, trailing_visitors
 from clickpath.plans import inputs
-from clickpath.plans.core import JOURNEYS_CTE, SESSIONS_CTE, journeys_of, sessions_of
+from clickpath.plans.core import JOURNEYS_CTE, SESSIONS_CTE, journeys_of, sessions_of, stored_sessions
+from clickpath.session import scratch_path
+from clickpath.sources import layers
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +70,7 @@ def product_linear_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear credit per product and campaign."""
     # Reduced once with all columns, so value and products come from the same delivery.
     conv = J.clean_conversions(inputs.conversions(spark, data_dir), (*J.CONVERSION_INPUTS, "product_ids"))
-    journeys = J.build_journeys(conv, sessions_of(spark, data_dir), inputs.ad_impressions(spark, data_dir))
+    journeys = J.build_journeys(conv, stored_sessions(spark, data_dir), inputs.ad_impressions(spark, data_dir))
     return P.product_linear_revenue(journeys, conv)
 
 
@@ -118,7 +121,7 @@ def impressions_outside_sessions(spark: SparkSession, data_dir: str) -> DataFram
 
 def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed spend against session and journey spend per campaign."""
-    sessions = sessions_of(spark, data_dir)
+    sessions = stored_sessions(spark, data_dir)
     imps = J.clean_impressions(inputs.ad_impressions(spark, data_dir), J.IMPRESSION_INPUTS + ("campaign_id",))
     return T.spend_reconciliation(imps, sessions, journeys_of(spark, data_dir, sessions))
 
@@ -148,6 +151,12 @@ def approx_campaign_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.approx_campaign_visitors(sessions_of(spark, data_dir))
 
 
+def campaign_reach_by_period(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Distinct visitors per campaign over the 7 and 28 days up to each day, answered from stored daily sketches."""
+    daily = layers.store_and_read(daily_visitors(sessions_of(spark, data_dir)), out_path or scratch_path(spark, "daily-visitors"))
+    return trailing_visitors(daily)
+
+
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile session length per campaign."""
     return T.session_duration_quantiles(sessions_of(spark, data_dir))
@@ -161,7 +170,7 @@ def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markov_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign credit from the removal effect in a Markov chain of paths."""
-    sessions = sessions_of(spark, data_dir)
+    sessions = stored_sessions(spark, data_dir)
     return M.markov_removal_attribution(journeys_of(spark, data_dir, sessions), sessions)
 
 
@@ -172,13 +181,13 @@ def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touchpoint credit from learned conversion odds."""
-    sessions = sessions_of(spark, data_dir)
+    sessions = stored_sessions(spark, data_dir)
     return M.data_driven_attribution(journeys_of(spark, data_dir, sessions), sessions)
 
 
 def session_conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion probability of every session from its own features."""
-    sessions = sessions_of(spark, data_dir)
+    sessions = stored_sessions(spark, data_dir)
     matches = J.match_sessions(J.clean_conversions(inputs.conversions(spark, data_dir), J.CONVERSION_INPUTS), sessions)
     return M.session_conversion_propensity(sessions, matches)
 

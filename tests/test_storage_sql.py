@@ -93,3 +93,27 @@ def test_quarantine_laws_on_odd_rows(spark, data_root):
     assert kept.filter("count > 1").count() == 0
     passing = checked.filter(F.col("reason").isNull() | (F.col("reason") == "duplicate_key"))
     assert kept.count() == passing.select("event_id").distinct().count()
+
+
+def test_upsert_writes_one_version_and_counts_keys(spark, sf001, tmp_path):
+    root = str(tmp_path / "events")
+    layers.publish(inputs.web_events(spark, sf001), root, **L.LAYOUTS["web_events"])
+    batch, stored = inputs.web_events_late(spark, sf001), inputs.web_events(spark, sf001).select("event_id").distinct()
+    report = L.upsert_batch(batch, root)
+    known = batch.join(stored, "event_id", "left_semi").count()
+    assert (report.inserted_keys, report.updated_keys) == (batch.count() - known, known)
+    assert [n for n, _, _ in layers.versions(spark, root)] == [1, 2]
+
+
+def test_violations_counted_while_landing(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from clickpath.operators.quality import constraint_violations
+    from clickpath.plans import pipeline
+
+    feeds_ = [f(spark, sf001) for f in (inputs.web_events, inputs.ad_impressions, inputs.conversions)]
+    run = pipeline.run_pipeline(*feeds_, str(tmp_path), as_of=dt.date(2026, 9, 1), until="landing/conversions")
+    for table, counts in run.violations.items():
+        audit = {(r.rule, r.column_name): r.violations for r in constraint_violations(run.layer(spark, f"landing/{table}"), table).collect()}
+        assert counts == {k: n for k, n in audit.items() if k[0] != "duplicate_key"}
+    assert len(run.violations) == 3 and sum(run.violations["web_events"].values()) > 0
