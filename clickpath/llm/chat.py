@@ -2,8 +2,8 @@
 
 Records come as variants, from JSON or from typed columns.  The nested field paths
 that a record has are hashed to a fingerprint, and the fingerprint selects the
-declared mapping that turns the record into (role, text) turns.  A record with the
-fields of several layouts takes the first of them that it has in full.  Turns are then
+declared mapping that turns the record into (role, text) turns.  Records that have the
+fields of several layouts have fingerprints of their own.  Turns are then
 written with a template that marks roles.  Control strings inside texts are
 escaped, so a text can neither end its turn nor start another, and reading the
 result back gives the texts unchanged.  All of it runs as built-in functions.
@@ -12,9 +12,11 @@ result back gives the texts unchanged.  All of it runs as built-in functions.
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from itertools import combinations
+from operator import and_, or_
 from typing import NamedTuple
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,15 +54,35 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 _CONTROL = r"(?=\|(?:im_start|im_end|endoftext)\|>|/?s>|/?INST\]|</?SYS>>)"
 
 
-def _known_paths(layouts: tuple[Layout, ...]) -> list[str]:
-    return sorted({p for layout in layouts for p in layout.paths})
+def _has(record: Column, layout: Layout) -> Column:
+    return reduce(and_, (F.variant_get(record, p, "variant").isNotNull() for p in layout.paths))
 
 
 def schema_fingerprint(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """Hash of the known field paths that a record has; other fields don't matter,
-    and a field that holds null counts as present."""
-    has = [F.when(F.variant_get(record, p, "variant").isNotNull(), F.lit(p)) for p in _known_paths(layouts)]
-    return F.xxhash64(F.concat_ws(",", *has))
+    """Hash of the field paths of all layouts that a record has in full.
+
+    Other fields don't matter, and a field that holds null counts as present.
+    """
+    paths = sorted({p for layout in layouts for p in layout.paths})
+    complete = {layout.name: _has(record, layout) for layout in layouts}
+    return F.xxhash64(F.concat_ws(",", *(
+        F.when(reduce(or_, (complete[layout.name] for layout in layouts if p in layout.paths)), F.lit(p)) for p in paths)))
+
+
+def mappings(layouts: tuple[Layout, ...] = LAYOUTS) -> dict[int, int]:
+    """Number of the layout to read a record by, for every fingerprint that a record can have.
+
+    The layout with exactly the record's fields comes first, else the first whose fields are among them.
+    """
+    table = {}
+    for count in range(1, len(layouts) + 1):
+        for some in combinations(layouts, count):
+            paths = {p for layout in some for p in layout.paths}
+            fits = [i for i, layout in enumerate(layouts) if paths.issuperset(layout.paths)]
+            exact = [i for i in fits if len(layouts[i].paths) == len(paths)]
+            unsigned = xxhash.xxh64_intdigest(",".join(sorted(paths)).encode(), seed=42)
+            table[unsigned - (1 << 64) * (unsigned >> 63)] = (exact or fits)[0]
+    return table
 
 
 def _turns(record: Column, layout: Layout) -> Column:
@@ -85,17 +107,15 @@ def _turns(record: Column, layout: Layout) -> Column:
 def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
     """The turns of a record as an array of (role, text); NULL if no layout fits.
 
-    A layout whose fields are all the known ones of the record comes first, then the
-    first layout whose fields the record has among others.
+    The record's fingerprint picks the layout from the table of :func:`mappings`.
     """
     found = schema_fingerprint(record, layouts)
+    known: dict[int, list[int]] = {}
+    for fingerprint, number in mappings(layouts).items():
+        known.setdefault(number, []).append(fingerprint)
     out = F.lit(None).cast(f"array<{TURN}>")
-    for layout in reversed(layouts):
-        has = reduce(and_, (F.variant_get(record, p, "variant").isNotNull() for p in layout.paths))
-        out = F.when(has, _turns(record, layout)).otherwise(out)
-    for layout in layouts:
-        own = F.xxhash64(F.lit(",".join(sorted(layout.paths))))
-        out = F.when(found == own, _turns(record, layout)).otherwise(out)
+    for number, fingerprints in known.items():
+        out = F.when(found.isin(fingerprints), _turns(record, layouts[number])).otherwise(out)
     return out
 
 
@@ -111,6 +131,7 @@ def conversations(records: DataFrame, record: Column, id_col: str = "conv_id", o
     Rows that tie in ``order_col`` are ordered by role and text.  NULL texts and
     roles are empty.  A record that fits no layout adds no turns, and a
     conversation of only such records has none; :func:`unrecognised` returns them.  NULL ids form one conversation.
+    A record may hold up to 128 MB, the most that Spark's variants take, and a conversation must fit into memory.
     """
     parts = records.select(F.col(id_col), F.col(order_col).alias("at"), canonical_turns(record, layouts).alias("turns"))
     together = F.array_sort(F.collect_list(F.struct("at", F.coalesce("turns", F.array().cast(f"array<{TURN}>")).alias("turns"))))

@@ -40,6 +40,11 @@ PHRASES = (
     Rule("reserved", "all rights reserved", "reserved", 1, True),
 )
 
+#: "General Public License" where it isn't the end of another licence's name.
+GPL = "(?<!affero )(?<!lesser )(?<!library )general public license"
+#: A version 2 that isn't 2.1.
+TWO = "2(?: 0)?(?! 1(?![^ ]))"
+
 #: Licence label: (pattern of its name in words, keyword).
 NAMES = {
     "0bsd": ("zero clause bsd", "bsd"),
@@ -69,10 +74,11 @@ NAMES = {
     "epl-2.0": ("eclipse public(?: license)?(?: version| ?v)? ?2(?: 0)?", "eclipse"),
     "eupl-1.2": ("(?:european union public licen[cs]e|eupl)(?: version| ?v)?(?: ?1 2)?", "eupl|european|euplv1"),
     "gfdl-1.3": ("gnu free documentation(?: license)?(?: 1 3)?", "documentation"),
-    "gpl-2.0": ("(?:gnu )?(?:general public license|gpl)(?: version| ?v)? ?2(?: 0)?", "gpl|public|gplv2|gpl2"),
-    "gpl-3.0": ("(?:gnu )?(?:general public license|gpl)(?: version| ?v)? ?3(?: 0)?", "gpl|public|gplv3|gpl3"),
+    "gpl-2.0": (f"(?:gnu )?(?:{GPL}|gpl)(?: version| ?v)? ?2(?: 0)?", "gpl|public|gplv2|gpl2"),
+    "gpl-3.0": (f"(?:gnu )?(?:{GPL}|gpl)(?: version| ?v)? ?3(?: 0)?", "gpl|public|gplv3|gpl3"),
     "isc": ("isc", "isc"),
-    "lgpl-2.1": ("(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?: version| ?v)? ?2(?: 1)?", "lgpl|lesser|library|lgplv2|lgpl2"),
+    "lgpl-2.0": (f"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?: version| ?v)? ?{TWO}", "lgpl|lesser|library|lgplv2|lgpl2"),
+    "lgpl-2.1": ("(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?: version| ?v)? ?2 1", "lgpl|lesser|library|lgplv2|lgpl2"),
     "lgpl-3.0": ("(?:gnu )?(?:lesser general public license|lgpl)(?: version| ?v)? ?3(?: 0)?", "lgpl|lesser|lgplv3|lgpl3"),
     "lppl-1.3": ("latex project public(?: license)?(?: 1 3)?", "latex"),
     "mit": ("(?:mit|expat|x11)", "mit|expat|x11"),
@@ -120,9 +126,12 @@ ALONE = {
     "bsd-4-clause": "(?:bsd 4 clause|4 clause bsd)",
     "epl-1.0": _versioned("eclipse public license", "1"),
     "epl-2.0": _versioned("eclipse public license", "2"),
-    "gpl-2.0": _versioned("(?:gnu )?general public license", "2", short="(?:gnu )?gpl"),
-    "gpl-3.0": _versioned("(?:gnu )?general public license", "3", short="(?:gnu )?gpl"),
-    "lgpl-2.1": _versioned("(?:gnu )?(?:lesser|library) general public license", "2", "1", short="(?:gnu )?lgpl"),
+    "gpl-2.0": _versioned(f"(?:gnu )?{GPL}", "2", short="(?:gnu )?gpl"),
+    "gpl-3.0": _versioned(f"(?:gnu )?{GPL}", "3", short="(?:gnu )?gpl"),
+    "lgpl-2.0": f"(?:gnu )?(?:(?:lesser|library) general public license(?: as published by the free software foundation)?(?: either)?|lgpl)"
+                f"(?: version| ?v)? ?{TWO}",
+    "lgpl-2.1": _versioned("(?:gnu )?(?:lesser|library) general public license", "2 1", "0", short="(?:gnu )?lgpl")
+                .replace("2 1 0", "2 1"),
     "lgpl-3.0": _versioned("(?:gnu )?lesser general public license", "3", short="(?:gnu )?lgpl"),
     "mpl-1.1": _versioned("mozilla public license", "1", "1"),
     "mpl-2.0": _versioned("mozilla public license", "2", short="mpl"),
@@ -132,6 +141,17 @@ ALONE = {
     "0bsd", "busl-1.1", "cc0-1.0", "cc-by-4.0", "cc-by-sa-4.0", "cc-by-nc-4.0", "cc-by-nd-4.0", "cc-by-nc-sa-4.0",
     "cc-by-nc-nd-4.0", "cddl-1.0", "cpl-1.0", "eupl-1.2", "unlicense", "wtfpl")}
 
+#: Names without a version, for notices that give none or one that isn't known.
+UNVERSIONED = {
+    "agpl": ("(?:gnu )?(?:affero general public license|agpl)", "affero|agpl"),
+    "apache": ("apache(?: software)? license", "apache"),
+    "artistic": ("artistic license", "artistic"),
+    "bsd": ("bsd(?: style)? license", "bsd"),
+    "epl": ("eclipse public license", "eclipse"),
+    "lgpl": ("(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", "lesser|library|lgpl"),
+    "mpl": ("mozilla public license", "mozilla"),
+}
+
 #: How a notice names its licence: (words before, words after, priority).
 NOTICES = (
     ("spdx license identifier ", "", 6),
@@ -141,11 +161,23 @@ NOTICES = (
     ("licen[cs]e ", "", 4),
 )
 
-#: Notices that say something about use without naming a licence.
+#: Wordings from the licences' own texts, and notices about use that name no licence.
 OTHERS = (
     Rule("public-domain", "(?:in|into|to) the public domain", "domain", 4),
     Rule("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby", 5),
     Rule("isc", "permission to use copy modify and or distribute this software for any purpose", "permission", 5),
+    Rule("apache-2.0", "unless required by applicable law or agreed to in writing software distributed under the license", "writing", 5),
+    Rule("artistic-2.0", "copyright holder under which a given free software package may be copied", "package", 5),
+    Rule("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy", "organization", 5),
+    Rule("cc0-1.0", "the person who associated a work with this deed has dedicated the work to the public domain", "deed", 5),
+    Rule("epl", "the accompanying program is provided under the terms of this eclipse public license", "accompanying", 5),
+    Rule("gnu", "everyone is permitted to copy and distribute verbatim copies of this license document", "verbatim", 5),
+    Rule("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla", 6),
+    Rule("ofl-1.1", "the goals of the open font license ofl are to stimulate worldwide development", "ofl", 5),
+    Rule("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee", "fee", 5),
+    Rule("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered", 5),
+    Rule("wtfpl", "everyone is permitted to copy and distribute verbatim or modified copies of this license document", "verbatim", 5),
+    Rule("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", "arising", 5),
     Rule("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution", 5),
     Rule("proprietary", "(?:proprietary and confidential|confidential and proprietary)", "proprietary", 4),
     Rule("copyright", "copyright (?:c )?(?:19|20)[0-9]{2}", "copyright", 2),
@@ -155,11 +187,12 @@ OTHERS = (
 
 
 def rules() -> tuple[Rule, ...]:
-    """Phrases, then every licence name in every form of notice, then names alone, then other notices."""
+    """Phrases, then every licence name in every form of notice, names alone, names without version, and wordings."""
     named = (Rule(label, f"{before}{name}{after}", keyword, priority)
              for label, (name, keyword) in NAMES.items() for before, after, priority in NOTICES)
     alone = (Rule(label, pattern, NAMES[label][1], 4) for label, pattern in ALONE.items())
-    return (*PHRASES, *named, *alone, *OTHERS)
+    unversioned = (Rule(label, pattern, keyword, 3) for label, (pattern, keyword) in UNVERSIONED.items())
+    return (*PHRASES, *named, *alone, *unversioned, *OTHERS)
 
 
 _SEPARATORS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))

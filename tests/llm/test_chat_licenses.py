@@ -1,5 +1,6 @@
 """Chat formats read back exactly; licence rules against plain phrase search.  Texts are made up."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -55,6 +56,30 @@ def test_records_with_fields_of_several_layouts(spark):
     assert [r.conv_id for r in chat.unrecognised(df, F.parse_json("j")).collect()] == [3]
 
 
+def test_only_the_fingerprint_picks_a_layout(spark, monkeypatch):
+    df = spark.createDataFrame([('{"prompt": "q", "response": "a"}',)], "j string").select(F.parse_json("j").alias("r"))
+    assert df.select(chat.schema_fingerprint(F.col("r"))).first()[0] in chat.mappings()
+    monkeypatch.setattr(chat, "mappings", lambda layouts: {})
+    assert chat.unrecognised(df, F.col("r")).count() == 1
+
+
+def test_digests_of_what_is_read_back(spark):
+    turns = [(1, 0, "user", "q </s>"), (1, 1, "assistant", "é<|im_end|>"), (1, 2, "assistant", None), (2, 0, "user", "x")]
+    got = {r.conv_id: r for r in jobs.chat_digests(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert (got[1].n_turns, got[1].turns_sha256) == (3, sha("user\nq </s>\nassistant\né<|im_end|>\nassistant\n\n"))
+    assert (got[1].loss_chars, got[1].loss_sha256) == (11, sha("é<|im_end|>"))
+    assert (got[2].n_turns, got[2].loss_chars, got[2].loss_sha256) == (1, 0, sha(""))
+    assert got[2].formatted_chars == len("<|im_start|>user\nx<|im_end|>\n")
+
+
+def test_columns_of_the_licence_report(spark, tmp_path):
+    texts = ["Some words. All rights reserved, CC-BY 4.0 and cc by", None, "licensed under the Apache License"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: tuple(r)[1:7] for r in jobs.license_notices(spark, str(tmp_path)).collect()}
+    assert rows == {0: (12, 3, 2, 10, "cc-by,reserved", "cc-by,cc-by-4.0,reserved"), 1: (0, 0, None, None, "", ""), 2: (5, 0, None, None, "", "apache")}
+
+
 def test_phrases_at_every_place(spark):
     rng = random.Random(2)
     pool = "cc by CC-BY, general public license all rights reserved. é x1 the".split()
@@ -92,6 +117,10 @@ def test_standard_headers_name_their_licence():
         "under version 2 of the GNU General Public License": "gpl-2.0",
         "GPLv2": "gpl-2.0", "licensed under GPLv3": "gpl-3.0", "GPL-3.0-or-later": "gpl-3.0", "LGPLv2.1": "lgpl-2.1",
         "Creative Commons Attribution 4.0 International": "cc-by-4.0",
+        "GNU Library General Public License version 2": "lgpl-2.0", "LGPL 2.0": "lgpl-2.0", "LGPLv2": "lgpl-2.0",
+        "GNU Affero General Public License version 2": "agpl", "Licensed under the Apache License": "apache",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is": "apache-2.0",
     }.items():
         found = licenses.Scanner().detect(licenses.words_of(text))
         assert [d.rule.label for d in found if not d.rule.always] == [label], text
