@@ -22,9 +22,11 @@ def test_stream_conversion_landing(spark, sf001, odd_untied):
         assert_same(streams.stream_conversion_landing(spark, folder), duckdb_frame(folder, streams.STREAMED_CONVERSIONS_SQL))
 
 
-def test_stream_campaign_traffic(spark, sf001):
-    assert_same(streams.stream_campaign_traffic(spark, sf001),
-                duckdb_frame(sf001, streams.CAMPAIGN_TRAFFIC_OVER_BOTH_SQL))
+def test_stream_campaign_traffic(spark, sf001, odd_untied):
+    """In one batch, and corrected by a second one."""
+    for folder, files in ((sf001, None), (sf001, 1), (odd_untied, 1)):
+        assert_same(streams.stream_campaign_traffic(spark, folder, files_per_batch=files),
+                    duckdb_frame(folder, streams.CAMPAIGN_TRAFFIC_OVER_BOTH_SQL))
 
 
 def test_stream_landing_keeps_latest_delivery(spark, sf001):
