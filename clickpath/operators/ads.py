@@ -35,7 +35,9 @@ def last_ads(impressions: DataFrame, conversions: DataFrame, lookback_days: int
     first_day = F.date_sub(last_day, lookback_days)
     wanted = conversions.filter("anonymous_id is not null and conversion_timestamp is not null").select(
         "anonymous_id", "conversion_id", "conversion_value", "conversion_timestamp")
-    inside = wanted.withColumn("_day", F.explode(F.sequence(F.date_add(first_day, 1), F.date_sub(last_day, 1))))
+    # A span of a day or less has no whole day inside.
+    whole_days = F.when(F.lit(lookback_days > 1), F.sequence(F.date_add(first_day, 1), F.date_sub(last_day, 1)))
+    inside = wanted.withColumn("_day", F.explode(whole_days))
     edges = wanted.withColumn("_day", F.explode(F.array(first_day, last_day)))
     seen = F.col("_ad.impression_timestamp")
     earliest = F.col("conversion_timestamp") - F.make_dt_interval(F.lit(lookback_days))

@@ -28,5 +28,14 @@ def test_mix_model_finds_the_platform_that_drives_revenue(spark):
     assert rows["search"]["r2"] > 0.95
 
 
+@pytest.mark.parametrize("days, earner", [(0, None), (1, "day before"), (2, "click"), (90, "click")])
+def test_only_ads_before_the_conversion_earn_it(spark, days, earner):
+    shown = [("after", "2024-03-05 12:00:01", True), ("day before", "2024-03-04 12:00:00", False), ("click", "2024-03-04 11:00:00", True)]
+    found = ads.last_ads(
+        feed(spark, "ad_impressions", [{"impression_id": i, "anonymous_id": "a", "impression_timestamp": at, "was_clicked": c} for i, at, c in shown]),
+        feed(spark, "conversions", [{"conversion_id": "c", "anonymous_id": "a", "conversion_timestamp": "2024-03-05 12:00:00"}]), days).collect()
+    assert [r["_ad"]["impression_id"] for r in found] == ([earner] if earner else [])
+
+
 def test_mix_model_of_no_impressions_is_empty(spark):
     assert ads.marketing_mix_model(feed(spark, "ad_impressions", []), feed(spark, "conversions", [])).collect() == []
