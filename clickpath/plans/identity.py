@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpath.operators import identity as I
 from clickpath.operators import journeys as J
 from clickpath.operators import reporting as R
-from clickpath.operators import sessions as S
 from clickpath.plans import inputs
-from clickpath.plans.core import JOURNEYS_CTE
+from clickpath.plans.core import JOURNEYS_CTE, stored_sessions
 
 
 def _all_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,7 @@ def stitched_customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys over persons: each conversion pairs with the sessions of all
     cookies and user ids linked to it."""
     persons = identity_stitching(spark, data_dir)
-    sessions = S.build_sessions(inputs.web_events(spark, data_dir))
+    sessions = stored_sessions(spark, data_dir)
     return J.build_journeys_by_person(inputs.conversions(spark, data_dir), sessions,
                                       inputs.ad_impressions(spark, data_dir), persons)
 
@@ -39,7 +38,7 @@ def stitched_campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign report over stitched journeys: compared with the plain
     report, it shows how credit moves once logins no longer split visits."""
     persons = identity_stitching(spark, data_dir)
-    sessions = S.build_sessions(inputs.web_events(spark, data_dir))
+    sessions = stored_sessions(spark, data_dir)
     journeys = J.build_journeys_by_person(inputs.conversions(spark, data_dir), sessions,
                                           inputs.ad_impressions(spark, data_dir), persons)
     return R.build_campaign_roi(journeys, sessions)
