@@ -4,13 +4,16 @@ A visitor's events are ordered by ``(event_timestamp, event_id)``.  The first
 event, and any event more than ``gap`` after the previous one, starts a new
 session; a gap of exactly ``gap`` continues it.
 
+Time is cut into slots as long as the gap.  Events of one slot are never more
+than a gap apart, so all of a visitor's events in a slot belong to one session,
+and sessions can only begin between slots.  A slot's first and last event time
+therefore say all that numbering needs.
+
 Scale: one visitor (a crawler cookie, or the NULL visitor) may hold a large
-share of all events, so a single window per visitor would put them in one
-task.  Instead events are windowed per (visitor, time bucket).  A small
-per-bucket summary, windowed per visitor, carries the session count and the
-last timestamp across bucket boundaries, and is joined back on the same
-(visitor, bucket) partitioning.  The per-session
-aggregate then combines map-side before its shuffle.
+share of all events, so a window over a visitor's events would put them in one
+task.  Here only the slots are windowed, one small row per visitor and slot,
+combined map-side.  Events are joined with their slot's session number, which
+spreads a busy slot over several tasks, and combined into sessions map-side.
 """
 
 from __future__ import annotations
@@ -24,7 +27,6 @@ from clickpath.functions.time import MICROS_PER_MINUTE, epoch_micros, micros_bet
 from clickpath.schemas import SESSION_COLUMNS
 
 GAP_MINUTES = 30
-BUCKET_MINUTES = 60
 # Engagement thresholds: (minimum events, seconds to exceed) for each level.
 HIGH = (10, 300)
 MEDIUM = (5, 120)
@@ -48,16 +50,25 @@ def clean_events(events: DataFrame, columns: tuple[str, ...] | None = None) -> D
     return latest_per_key(events.filter(F.col("event_timestamp").isNotNull()), "event_id")
 
 
-def sessionize(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+def number_slots(keyed: DataFrame, gap_us: int) -> DataFrame:
+    """Session number of every visitor's slot (``_vk``, ``_vn``, ``_slot``), and the last event time before it."""
+    in_order = Window.partitionBy("_vk", "_vn").orderBy("_slot")
+    slots = keyed.groupBy("_vk", "_vn", "_slot").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last")) \
+        .withColumn("_prev_last", F.lag("_last").over(in_order))
+    continues = F.coalesce(F.col("_first") - F.col("_prev_last") <= gap_us, F.lit(False))
+    return slots.select("_vk", "_vn", "_slot", "_prev_last",
+                        F.sum(F.when(continues, 0).otherwise(1)).over(in_order).alias("session_number"))
+
+
+def sessionize(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Tag each event with ``visitor_id``, ``seconds_since_previous``,
     ``session_number`` and ``session_id``.
 
     ``events`` must already hold one row per event with a timestamp (see
     :func:`clean_events`).  All input columns are kept; the tracker's own
-    ``session_id`` is renamed ``tracker_session_id``.
+    ``session_id`` is renamed ``tracker_session_id``.  The gap is a minute or more.
     """
     gap_us = gap_minutes * MICROS_PER_MINUTE
-    bucket_us = bucket_minutes * MICROS_PER_MINUTE
     if "session_id" in events.columns:
         events = events.withColumnRenamed("session_id", "tracker_session_id")
     us = epoch_micros("event_timestamp")
@@ -68,40 +79,17 @@ def sessionize(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_minutes
         "_vk": F.coalesce(visitor_id(), F.lit("")),
         "_vn": visitor_id().isNull(),
         "_us": us,
-        "_bucket": F.floor(us / F.lit(bucket_us)),
+        "_slot": us - F.pmod(us, F.lit(gap_us)),
     })
-    in_bucket = Window.partitionBy("_vk", "_vn", "_bucket").orderBy("event_timestamp", "event_id")
-    gap_col = F.col("_us") - F.lag("_us").over(in_bucket)
-    local = keyed.withColumn("_gap", gap_col).withColumn("_break", F.when(F.col("_gap") > gap_us, 1).otherwise(0)) \
-        .withColumn("_local", F.sum("_break").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    per_bucket = Window.partitionBy("_vk", "_vn").orderBy("_bucket")
-    summary = (
-        local.groupBy("_vk", "_vn", "_bucket")
-        .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.sum("_break").alias("_breaks"))
-        .withColumn("_prev_last", F.lag("_last").over(per_bucket))
-        .withColumn(
-            "_opens",
-            F.when(F.col("_prev_last").isNull() | ((F.col("_first") - F.col("_prev_last")) > gap_us), 1).otherwise(0),
-        )
-        .withColumn(
-            "_base",
-            F.sum(F.col("_opens") + F.col("_breaks")).over(per_bucket.rowsBetween(Window.unboundedPreceding, 0))
-            - F.col("_breaks"),
-        )
-        .select("_vk", "_vn", "_bucket", "_prev_last", "_base")
-    )
-    # The summary grows with the data (one row per visitor-hour).  Spark
-    # broadcasts it only while its measured size is under the broadcast
-    # threshold; beyond that the merge join shuffles only the summary, as the
-    # events are already hash-partitioned on (visitor, bucket) by the window.
-    tagged = local.join(summary, ["_vk", "_vn", "_bucket"])
-    number = (F.col("_base") + F.col("_local")).cast("long")
-    gap = F.coalesce(F.col("_gap"), F.col("_us") - F.col("_prev_last"))
+    # Spark broadcasts the slots only while their measured size is under its threshold.
+    tagged = keyed.join(number_slots(keyed, gap_us), ["_vk", "_vn", "_slot"])
+    # Only jobs that ask for the time since the previous event sort events; else Spark drops this window.
+    in_slot = Window.partitionBy("_vk", "_vn", "_slot").orderBy("event_timestamp", "event_id")
+    previous = F.coalesce(F.lag("_us").over(in_slot), F.col("_prev_last"))
     return tagged.withColumns({
-        "session_number": number,
-        "seconds_since_previous": gap / 1e6,
-        "session_id": session_key(F.col("visitor_id"), number),
-    }).drop("_vk", "_vn", "_us", "_bucket", "_gap", "_break", "_local", "_prev_last", "_base")
+        "seconds_since_previous": (F.col("_us") - previous) / 1e6,
+        "session_id": session_key(F.col("visitor_id"), F.col("session_number")),
+    }).drop("_vk", "_vn", "_us", "_slot", "_prev_last")
 
 
 def engagement_level(event_count, duration_us, high=HIGH, medium=MEDIUM):
@@ -168,10 +156,9 @@ def rollup_sessions(tagged: DataFrame, high=HIGH, medium=MEDIUM) -> DataFrame:
     )
 
 
-def build_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES, high=HIGH, medium=MEDIUM,
-                   bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+def build_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES, high=HIGH, medium=MEDIUM) -> DataFrame:
     """The sessions table (19 columns) from raw tracked events."""
-    tagged = sessionize(clean_events(events, SESSION_INPUTS), gap_minutes, bucket_minutes)
+    tagged = sessionize(clean_events(events, SESSION_INPUTS), gap_minutes)
     return rollup_sessions(tagged, high, medium).select(*SESSION_COLUMNS)
 
 

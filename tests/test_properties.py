@@ -1,7 +1,7 @@
 """Property checks of sessionizing against a brute-force Python version.
 
-Event times are drawn around the 30-minute gap and across hour-bucket
-edges, so the per-bucket windows and the cross-bucket summary are
+Event times are drawn around the 30-minute gap and across slot
+edges, so numbering within and across slots is
 exercised; visitors include the NULL visitor.  All data is made up."""
 
 import datetime as dt
