@@ -2,9 +2,9 @@
 
 * Markov removal effect: a first-order Markov chain over campaign paths
   (start -> campaigns -> conversion or null).  Transition counts are
-  aggregated in Spark; the chain has one state per campaign and is solved once,
-  for all campaigns, on the driver.  Memory there grows with the square of the
-  number of campaign tags: 10,000 tags take about 3 GB.
+  aggregated in Spark; the chain has one state per campaign tag and is solved
+  once, for all campaigns.  Tags are free text: up to ``DENSE_TAGS`` of them are
+  solved as one small matrix, more as a matrix spread over the cluster in blocks.
 * Shapley value over the game "conversions whose campaign set lies inside a
   coalition".  That game is a sum of unanimity games, one per observed
   campaign set, so its exact Shapley value gives each campaign of a set an
@@ -19,6 +19,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -33,6 +34,10 @@ START = "(start)"
 CONVERSION = "(conversion)"
 NULL = "(null)"
 NO_CAMPAIGN = "(none)"
+#: Most campaign tags whose chain is solved in one piece, as a matrix of 8 MB.
+DENSE_TAGS = 1000
+#: Rows and columns of a block of a larger chain's matrix.
+BLOCK = 512
 
 
 def _campaign_label(col: str = "touchpoint_campaign"):
@@ -101,26 +106,102 @@ def conversion_probabilities(counts: dict[tuple[str, str], float]) -> tuple[floa
     return float(reaches[0]), dict(zip(states[1:], np.clip(without[1:], 0.0, None).tolist()))
 
 
-def markov_removal_attribution(journeys: DataFrame, sessions: DataFrame) -> DataFrame:
+def _stored(blocks: RDD) -> RDD:
+    """Blocks computed once and kept in the checkpoint folder, without the steps that led to them."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.count()
+    return blocks.unpersist()
+
+
+def _multiplied(left: RDD, right: RDD) -> RDD:
+    """The product of two matrices of ((row, column), block); blocks of zeros may be missing."""
+    tasks = left.context.defaultParallelism
+    by_inner = left.map(lambda b: (b[0][1], (b[0][0], b[1]))).join(right.map(lambda b: (b[0][0], (b[0][1], b[1]))), tasks)
+    return by_inner.map(lambda b: ((b[1][0][0], b[1][1][0]), b[1][0][1] @ b[1][1][1])).reduceByKey(np.add, tasks)
+
+
+def expected_visits(steps: RDD, states: int, error: float = 1e-12) -> RDD:
+    """How often each state is visited from each, as blocks, given the chances (from, to, chance) of single steps.
+
+    That is the sum of all powers of the steps' matrix.  Each round doubles the number of powers
+    summed, so even chains with very long paths take some tens of rounds.  They end when
+    no state is likelier than ``error`` to still be on its way.
+    """
+    size, tasks = BLOCK, steps.context.defaultParallelism
+
+    def filled(cells) -> np.ndarray:
+        block = np.zeros((size, size))
+        for row, col, chance in cells:
+            block[row, col] = chance
+        return block
+
+    power = _stored(steps.map(lambda s: ((s[0] // size, s[1] // size), (s[0] % size, s[1] % size, s[2]))).groupByKey(tasks).mapValues(filled))
+    visits = steps.context.range(-(-states // size)).map(lambda i: ((i, i), np.eye(size)))
+    while True:
+        visits = _stored(visits.union(_multiplied(visits, power)).reduceByKey(np.add, tasks))
+        under_way = power.map(lambda b: (b[0][0], b[1].sum(axis=1))).reduceByKey(np.add, tasks).map(lambda b: float(b[1].max())).fold(0.0, max)
+        if under_way <= error:
+            return visits
+        power = _stored(_multiplied(power, power))
+
+
+def spread_removal_effects(transitions: DataFrame) -> DataFrame:
+    """``campaign_name`` and ``removal_effect`` of every campaign, solved in blocks over the cluster.
+
+    ``transitions`` must be stored.  Start is state 0, conversion state 1.
+    """
+    spark = transitions.sparkSession
+    tags = transitions.filter(F.col("src") != START).select("src").distinct().checkpoint()
+    states = spark.createDataFrame(tags.rdd.zipWithIndex().map(lambda row: (row[0][0], row[1] + 2)), "label string, state long") \
+        .unionByName(spark.createDataFrame([(START, 0), (CONVERSION, 1)], "label string, state long")).checkpoint()
+    totals = transitions.groupBy("src").agg(F.sum("n").alias("total"))
+    steps = transitions.join(totals, "src") \
+        .join(states.select(F.col("label").alias("src"), F.col("state").alias("i")), "src") \
+        .join(states.select(F.col("label").alias("dst"), F.col("state").alias("j")), "dst") \
+        .select("i", "j", (F.col("n") / F.col("total")).alias("chance"))
+    visits, size = expected_visits(steps.rdd.map(tuple), states.count()), BLOCK
+
+    def wanted(block):
+        """From start to each state, from each state to itself, and from each state to conversion."""
+        (row, col), values = block
+        if row == 0:
+            yield from ((col * size + k, v, None, None) for k, v in enumerate(values[0].tolist()))
+        if row == col:
+            yield from ((row * size + k, None, v, None) for k, v in enumerate(values.diagonal().tolist()))
+        if col == 0:
+            yield from ((row * size + k, None, None, v) for k, v in enumerate(values[:, 1].tolist()))
+
+    found = spark.createDataFrame(visits.flatMap(wanted), "state long, visits double, returns double, converts double") \
+        .groupBy("state").agg(*[F.coalesce(F.max(c), F.lit(0.0)).alias(c) for c in ("visits", "returns", "converts")]).checkpoint()
+    base = found.filter("state = 0").first()["converts"]
+    through = F.col("visits") / F.col("returns") * F.col("converts")
+    effect = F.least(through / F.lit(base), F.lit(1.0)) if base > 0 else F.lit(0.0)
+    return found.filter("state > 1").join(states, "state").select(F.col("label").alias("campaign_name"), effect.alias("removal_effect"))
+
+
+def removal_effects(transitions: DataFrame) -> DataFrame:
+    """As :func:`spread_removal_effects`, for chains small enough to be solved in one piece."""
+    base, without = conversion_probabilities({(r["src"], r["dst"]): float(r["n"]) for r in transitions.collect()})
+    return transitions.sparkSession.createDataFrame(
+        [(tag, 1.0 - p / base if base > 0 else 0.0) for tag, p in sorted(without.items())],
+        "campaign_name string, removal_effect double")
+
+
+def markov_removal_attribution(journeys: DataFrame, sessions: DataFrame, dense_tags: int = DENSE_TAGS) -> DataFrame:
     """Credit per campaign in proportion to its removal effect: the relative
     drop in conversion probability when the campaign's state is removed."""
-    spark = journeys.sparkSession
-    steps = journey_steps(journeys).unionByName(visitor_steps(sessions, journeys))
-    counts = {(r["src"], r["dst"]): float(r["n"]) for r in transition_counts(steps).collect()}
+    checkpoint_root(journeys.sparkSession)
+    transitions = transition_counts(journey_steps(journeys).unionByName(visitor_steps(sessions, journeys))).checkpoint()
+    small = transitions.select("src").distinct().count() <= dense_tags
+    effects = removal_effects(transitions) if small else spread_removal_effects(transitions)
     totals = journeys.filter(F.col("touchpoint_position") == 1).agg(
         F.count(F.lit(1)).alias("c"), F.sum(F.col("conversion_value").cast("double")).alias("v")
     ).first()
-    base, without = conversion_probabilities(counts)
-    effects = {s: 1.0 - p / base if base > 0 else 0.0 for s, p in without.items()}
-    total_effect = sum(effects.values())
-    rows = [
-        (s, e, (totals["c"] or 0) * e / total_effect if total_effect else 0.0,
-         (totals["v"] or 0.0) * e / total_effect if total_effect else 0.0)
-        for s, e in sorted(effects.items())
-    ]
-    return spark.createDataFrame(
-        rows, "campaign_name string, removal_effect double, attributed_conversions double, attributed_value double"
-    )
+    whole = effects.agg(F.sum("removal_effect")).first()[0]
+    share = F.col("removal_effect") / F.lit(whole) if whole else F.lit(0.0)
+    return effects.select("campaign_name", "removal_effect",
+                          (share * F.lit(float(totals["c"] or 0))).alias("attributed_conversions"),
+                          (share * F.lit(float(totals["v"] or 0.0))).alias("attributed_value"))
 
 
 def shapley_attribution(journeys: DataFrame) -> DataFrame:
