@@ -120,7 +120,8 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) ->
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("bits"), blocks.cast("long")).cast("int")
     pairs = (
-        variants.join(shared, ["variant", "place"])
+        # Spark sizes the variants by the fingerprints before they multiplied, and would broadcast them.
+        variants.join(shared.hint("merge"), ["variant", "place"])
         .select("variant", "place", "bits", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .select("variant", "place", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "bits")
     )
