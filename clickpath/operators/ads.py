@@ -41,8 +41,9 @@ def last_ads(impressions: DataFrame, conversions: DataFrame, lookback_days: int
     edges = wanted.withColumn("_day", F.explode(F.array(first_day, last_day)))
     seen = F.col("_ad.impression_timestamp")
     earliest = F.col("conversion_timestamp") - F.make_dt_interval(F.lit(lookback_days))
-    candidates = inside.join(best_of_day, ["anonymous_id", "_day"]).unionByName(
-        edges.join(shown, ["anonymous_id", "_day"]).filter(seen.between(earliest, F.col("conversion_timestamp"))))
+    # A conversion becomes a row for each day, which Spark's size estimate leaves out: it would broadcast them.
+    candidates = inside.hint("merge").join(best_of_day, ["anonymous_id", "_day"]).unionByName(
+        edges.hint("merge").join(shown, ["anonymous_id", "_day"]).filter(seen.between(earliest, F.col("conversion_timestamp"))))
     return candidates.groupBy("conversion_id", "conversion_value").agg(F.max("_ad").alias("_ad"))
 
 

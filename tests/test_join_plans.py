@@ -1,6 +1,8 @@
 """Joins in which one row becomes many: their size is underestimated, so they must never be broadcast."""
 
 from clickpath.llm import simhash
+from clickpath.operators import ads
+from clickpath.sources.feeds import read_table
 from tests.test_session_plans import operators
 
 
@@ -11,3 +13,8 @@ def broadcast_with(df, column: str) -> list[str]:
 def test_variants_of_fingerprints_are_not_broadcast(spark):
     links = simhash.links(spark.range(100).withColumnRenamed("id", "bits"))
     assert operators(links, "SortMergeJoin") and not broadcast_with(links, "variant")
+
+
+def test_days_before_conversions_are_not_broadcast(spark, sf001):
+    found = ads.last_ads(read_table(spark, sf001, "ad_impressions"), read_table(spark, sf001, "conversions"))
+    assert len(operators(found, "SortMergeJoin")) == 2 and not broadcast_with(found, "_day")
