@@ -1,13 +1,11 @@
 """Mining collocations: phrases whose words go together far more often than chance.
 
-Counts are kept as *stripes*: a prefix keys a counter of the words that follow it.
-Stripes merge by adding their counters word by word.  One structure so answers all
-questions: a prefix and a following word give a phrase's count, a stripe's largest entry
-tells how often the best longer phrase occurs, and shorter stripes hold the counts of
-a phrase's parts.
-
-Mappers build stripes over a few MB of text; Spark merges them as rows of prefix, next
-word and count, so the stripe of a very common word is spread over many tasks.  Nearly
+Counts are kept as *stripes*: a phrase's first word keys a counter of the words that follow it.
+Stripes merge by adding their counters entry by entry.  A mapper has no more stripes than
+frequent words, however many phrases those begin.
+
+Mappers build stripes over a few MB of text; Spark merges them as rows of first word, next
+words and count, so the stripe of a very common word is spread over many tasks.  Nearly
 all phrases are rare, and those never enter a stripe: a first pass counts the codes of pairs
 and triples of words, which take two to four bytes each, and leaves a bitmap of fixed size that
 marks the frequent ones.  A longer phrase can't be more frequent than its parts, so
@@ -41,12 +39,13 @@ PLAIN = bytes.maketrans(UPPER + BREAKS + b"\t", UPPER.lower() + MARK * len(BREAK
 SPACING = re.compile(rb"[ \xff]")
 #: Bytes of text worked on at a time, and stripe entries held before they are passed on.
 BYTES_AT_ONCE = 1 << 22
-ENTRIES_HELD = 400_000
+ENTRIES_HELD = 300_000
 #: Bits of the bitmap of frequent phrases.
 BITS = 1 << 26
-#: Codes counted by one task, and codes that a mapper holds before it passes them on.
-CODES_PER_SHARE = 1 << 23
-CODES_HELD = 1 << 23
+#: Codes counted at a time, and codes that a mapper holds before it passes them on.  Sorting them takes
+#: some 60 bytes each.
+CODES_PER_SHARE = 1 << 22
+CODES_HELD = 1 << 21
 #: Odd numbers by which the words of a pair or triple are weighed in its code.
 WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 STRIPE = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("next", pa.list_(pa.string())),
@@ -103,7 +102,7 @@ def _count_phrases(stripes: dict, words: list[bytes], seen: int, lang: bytes, bi
             run = run[:count] & known[3][size - 3:size - 3 + count]
         for i in np.flatnonzero(run).tolist():
             if i + size > seen:
-                stripes[b" ".join(words[i:i + size - 1])][words[i + size - 1]] += 1
+                stripes[words[i]][b" ".join(words[i + 1:i + size])] += 1
 
 
 def _emit(lang: str, stripes: dict) -> pa.RecordBatch:
@@ -248,9 +247,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     counted = singles.unionByName(longer).withColumn("phrase", phrase)
     candidates = counted.filter(F.col("prefix") != "")
 
-    # What a phrase's stripe, and the stripes that end in it, say about longer phrases.
-    longest = candidates.select("lang", F.col("prefix").alias("phrase"), "f").unionByName(
-        candidates.select("lang", F.expr("substring(phrase, instr(phrase, ' ') + 1)").alias("phrase"), "f")
+    # How often a phrase's best extension by a word, after or before it, occurs.
+    longest = candidates.select("lang", F.expr("substring_index(phrase, ' ', size(split(phrase, ' ')) - 1)").alias("phrase"), "f").unionByName(
+        candidates.select("lang", F.col("next").alias("phrase"), "f")
     ).groupBy("lang", "phrase").agg(F.max("f").alias("inside"))
     own = candidates.join(longest, ["lang", "phrase"], "left").filter(F.coalesce("inside", F.lit(0)) < F.col("f"))
 
