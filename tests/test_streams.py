@@ -71,3 +71,11 @@ def test_sessions_over_both_deliveries_on_odd_rows(spark, odd_untied, job):
 def test_stream_journeys_on_odd_rows(spark, odd_untied):
     assert_same(streams.stream_journey_attribution(spark, odd_untied, files_per_batch=1),
                 duckdb_frame(odd_untied, streams.JOURNEYS_OVER_BOTH_SQL))
+
+
+def test_journeys_read_feeds_without_caching_them(spark, sf001, tmp_path, monkeypatch):
+    """A cached batch would be read whole, all three feeds at a time, by every step."""
+    cached = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: cached.append(self.columns) or self)
+    assert streams.stream_journey_attribution(spark, sf001, root=str(tmp_path / "state")).count() > 0
+    assert cached == []
