@@ -8,7 +8,8 @@ from clickpath.session import get_spark
 @pytest.fixture(scope="session")
 def spark():
     return get_spark("local[4]", app="clickpath-tests", shuffle_partitions=4,
-                     extra={"spark.driver.memory": "4g"})
+                     # Tests read whole schemas in the text of plans, which Spark would cut short.
+                     extra={"spark.driver.memory": "4g", "spark.sql.maxMetadataStringLength": "10000"})
 
 
 @pytest.fixture(scope="session")
