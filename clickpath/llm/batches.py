@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,27 @@ def map_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: str) ->
     return df.mapInArrow(run, schema)
 
 
+def with_results(df: DataFrame, column: str, fn: Callable[[list], Iterable[tuple]], schema: str,
+                 keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns of every row and, after them, what ``fn`` makes of ``column``.
+
+    ``fn`` gets the values of a few hundred rows at a time and yields one tuple for each,
+    in the order of ``schema``.  Only ``column`` goes to Python and only the results come
+    back, so kept columns may be long.
+    """
+    out = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(values: pa.Array) -> pa.Array:
+        rows = [row for start in range(0, len(values), ROWS_AT_ONCE)
+                for row in fn(values.slice(start, ROWS_AT_ONCE).to_pylist())]
+        columns = zip(*rows) if rows else [()] * len(out)
+        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, out)], fields=list(out))
+
+    # Spark would run a deterministic function again for every filter on its results.
+    results = F.arrow_udf(run, schema).asNondeterministic()(F.col(column))
+    return df.select(*keep, results.alias("_results")).select(*keep, *(f"_results.{f.name}" for f in out))
+
+
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Tables of consecutive rows in which no run of equal ``keys`` is cut.
 

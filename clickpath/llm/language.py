@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.llm.batches import map_rows
+from clickpath.llm.batches import map_rows, with_results
 
 #: Close relatives by language code.  A language not listed is a family of its own.
 FAMILIES = {
@@ -141,11 +141,9 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns with ``lang_pred`` and ``score`` for every row's whole text."""
     held = docs.sparkSession.sparkContext.broadcast(model)
-    kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
 
-    def of(texts, *others):
+    def of(texts):
         model = held.value
-        for text, *rest in zip(texts, *others):
-            yield *rest, *model.predict(text)
+        return (model.predict(text) for text in texts)
 
-    return map_rows(docs.select(text_col, *keep), of, f"{kept}, lang_pred string, score double")
+    return with_results(docs, text_col, of, "lang_pred string, score double", keep)

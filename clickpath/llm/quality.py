@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.llm.batches import map_rows
+from clickpath.llm.batches import map_rows, with_results
 
 SHRINKAGE = 0.1
 THRESHOLD = 0.7
@@ -164,11 +164,9 @@ def score(docs: DataFrame, model: QualityModel, text_col: str = "text", keep: tu
     """``keep`` columns with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on)
     for every row's whole text; NULL and empty texts are scored like any other."""
     held = docs.sparkSession.sparkContext.broadcast(model)
-    kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
 
-    def of(texts, *others):
-        scores = held.value.score(np.array([statistics(t) for t in texts])).tolist()
-        for s, *rest in zip(scores, *others):
-            yield *rest, s, int(s >= threshold)
+    def of(texts):
+        for s in held.value.score(np.array([statistics(t) for t in texts])).tolist():
+            yield s, int(s >= threshold)
 
-    return map_rows(docs.select(text_col, *keep), of, f"{kept}, score double, predicted int")
+    return with_results(docs, text_col, of, "score double, predicted int", keep)
