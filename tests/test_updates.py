@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from clickpath.operators import erasure, incremental
 from clickpath.plans import inputs, updates
 from clickpath.sources import layers
+from clickpath.sources.changes import ChangeTable
 from clickpath.streaming.journeys import journey_table
 from tests.compare import assert_same, duckdb_frame
+from tests.frames import feed
 
 
 def test_refresh_after_a_late_batch(spark, sf001, odd_untied, tmp_path):
@@ -22,6 +24,23 @@ def test_refresh_after_a_late_batch(spark, sf001, odd_untied, tmp_path):
     assert_same(updates.refresh_attribution_after_late_batch(spark, odd_untied), duckdb_frame(odd_untied, updates.REFRESHED_CAMPAIGNS_SQL))
 
 
+def test_a_first_delivery_is_stored_without_matching(spark, tmp_path, monkeypatch):
+    """All its events are new; those of later deliveries are matched with the stored ones."""
+    plans, put = {}, ChangeTable.put
+
+    def watched(table, rows, tag, gone=None):
+        plans[table.root.rpartition("/")[2], tag] = rows._jdf.queryExecution().optimizedPlan().toString()
+        put(table, rows, tag, gone)
+
+    monkeypatch.setattr(ChangeTable, "put", watched)
+    for tag, visitor in (("1", "a"), ("2", "b")):
+        at = f"2024-03-0{tag} 10:00:00"
+        batch = feed(spark, "web_events", [{"event_id": "e", "anonymous_id": visitor, "event_timestamp": at, "loaded_at": at}])
+        incremental.store_events(spark, str(tmp_path), incremental.with_priority(batch, 0), tag)
+    assert "Join" not in plans["events", "1"] and "Join" in plans["events", "2"]
+    assert [r.anonymous_id for r in incremental.event_table(spark, str(tmp_path)).read().collect()] == ["b"]
+
+
 def test_erased_visitors_are_in_no_stored_file(spark, sf001, tmp_path):
     root = str(tmp_path / "store")
     visitor = inputs.conversions(spark, sf001).filter("user_id is not null").first()["user_id"]
