@@ -72,7 +72,7 @@ def erase(spark: SparkSession, root: str, ids: list[str]) -> Erasure:
     tag = newest.rpartition("/")[2].partition("-")[2]  # runs find their layers by tag
     for table, layer in LANDING.items():
         rows = layers.read_layer(spark, f"{root}/{layer}", schemas.column_names(table), schemas.struct_type(table))
-        layers.publish(without_visitors(rows, ids), f"{root}/{layer}", tag=tag, **LAYOUTS[table])
+        layers.publish(without_visitors(rows, ids), f"{root}/{layer}", tag=tag, gathered=True, **LAYOUTS[table])
     build_derived(spark, root, tag)
     for layer in (*names.values(), REPORT):
         done.left += layers.drop_older(spark, f"{root}/{layer}")

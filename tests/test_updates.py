@@ -57,6 +57,20 @@ def test_erased_visitors_are_in_no_stored_file(spark, sf001, tmp_path):
     assert not again.left and again.rows == {name: (after, after) for name, (_, after) in first.items()}
 
 
+def test_erasing_exchanges_no_stored_feed(spark, sf001, tmp_path, monkeypatch):
+    """Feeds are stored by date already, so erasing filters them where they are."""
+    root, plans, arrange = str(tmp_path / "store"), {}, layers.laid_out
+
+    def watched(df, date_col=None, *rest):
+        arranged = arrange(df, date_col, *rest)
+        plans[date_col] = arranged._jdf.queryExecution().executedPlan().toString()
+        return arranged
+
+    monkeypatch.setattr(layers, "laid_out", watched)
+    updates.erase_visitors(spark, sf001, root=root)
+    assert all("Exchange" not in plans[date] for date in ("event_date", "impression_date"))
+
+
 def test_erasure_counts(spark, sf001):
     assert_same(updates.erase_visitors(spark, sf001), duckdb_frame(sf001, updates.ERASED_VISITORS_SQL))
 
