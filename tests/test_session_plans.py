@@ -26,6 +26,17 @@ def test_events_meet_their_session_numbers_in_one_exchange(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_whole_events_are_sorted_once_between_exchanges(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for slots too many to broadcast
+    try:
+        events = read_table(spark, sf001, "web_events")
+        assert len(operators(S.clean_events(events), "Sort")) == 1
+        by_slot = [node for node in operators(S.build_sessions(events), "Sort") if re.search(r"Arguments: \[[^]]*_slot", node)]
+        assert by_slot and not any("page_url" in node for node in by_slot)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_slots_of_other_lengths_and_times_before_1970(spark):
     rows = spark.createDataFrame(
         [("a", 1, "1969-12-31 23:50:00"), ("a", 2, "1970-01-01 00:05:00"), ("a", 3, "1970-01-01 00:20:00.000001"),
